@@ -16,7 +16,6 @@ from carelake.config import DEFAULT_CONFIG, V2_CONFIG, PipelineConfig
 from carelake.functions.clinical import UNCLASSIFIED, clinical_category
 from carelake.functions.parsing import amount_text_state, parse_lenient_amount, parse_time, time_text_state
 from carelake.operators.cleaning import (
-    CLEANERS,
     LEDGER_AMOUNT_COLUMNS,
     condition_names,
     gates_for,
@@ -298,5 +297,3 @@ def amount_parse_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return _per_column_report(raw(spark, source_dir, "claims_transactions"), LEDGER_AMOUNT_COLUMNS, metrics)
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["CLEANERS"]
