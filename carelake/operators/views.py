@@ -95,6 +95,15 @@ def patient_overview(patients: DataFrame, encounters: DataFrame, conditions: Dat
     )
 
 
+def _exact_mean_2dp(total: Column, count: Column) -> Column:
+    """A decimal sum over a count, rounded half away from zero at two places in decimal arithmetic.
+
+    Dividing in decimal keeps a mean such as 1447.05 / 6 = 241.175 exact, so it
+    rounds to 241.18; the same division in doubles would round down.
+    """
+    return F.round(F.try_divide(total, count.cast("decimal(20,0)")), 2).cast("double")
+
+
 def _claims_per_patient_month(claims: DataFrame) -> DataFrame:
     """Claims per patient, year and month of service: count, balance, unpaid count."""
     return claims.groupBy(
@@ -162,8 +171,8 @@ def department_performance(encounters: DataFrame, claims: DataFrame, fanout: boo
         F.col("_inpatient").cast("bigint").alias("InpatientEncounters"),
         F.col("_outpatient").cast("bigint").alias("OutpatientEncounters"),
         F.col("_cost").cast(SUM_TYPE).alias("TotalClaims"),
-        F.round(F.try_divide(F.col("_hours").cast("double"), F.col("_hours_n")), 2).alias("AvgLengthOfStay"),
-        F.round(F.try_divide(F.col("_cost").cast("double"), F.col("_cost_n")), 2).alias("AvgCostPerEncounter"),
+        _exact_mean_2dp(F.col("_hours"), F.col("_hours_n")).alias("AvgLengthOfStay"),
+        _exact_mean_2dp(F.col("_cost"), F.col("_cost_n")).alias("AvgCostPerEncounter"),
         F.col("_balance").cast(SUM_TYPE).alias("CumulativeUnpaid"),
         unpaid.cast("bigint").alias("ClaimsWithUnpaidBalance"),
         F.round(F.try_divide(unpaid.cast("double"), F.col("_claims")) * 100, 2).alias("UnpaidPercentage"),
