@@ -27,17 +27,18 @@ def raw_stream(spark: SparkSession, source_dir: str, name: str,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a raw table, every column as text.
 
-    ``<source_dir>/<name>`` as a folder is a landing folder of Parquet files;
-    otherwise the single file ``<name>.parquet`` in ``source_dir`` is picked
-    out by name.
+    ``<source_dir>/<name>`` or ``<source_dir>/<name>.parquet`` as a folder is
+    a landing folder of Parquet files; otherwise the single file
+    ``<name>.parquet`` in ``source_dir`` is picked out by name.
     """
     schema = StructType([StructField(c, StringType(), True) for c in RAW_COLUMNS[name]])
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = f"{source_dir.rstrip('/')}/{name}"
-    if os.path.isdir(folder.replace("file:", "", 1)):
-        return reader.parquet(folder)
+    base = source_dir.rstrip("/")
+    for folder in (f"{base}/{name}", f"{base}/{name}.parquet"):
+        if os.path.isdir(folder.replace("file:", "", 1)):
+            return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
 
