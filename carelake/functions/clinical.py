@@ -118,14 +118,33 @@ def encounter_category(c) -> Column:
     return F.try_element_at(F.create_map(*pairs), col_of(c))
 
 
+def _sql_text(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def category_case_sql(column_sql: str, rules: dict[str, list[str]]) -> str:
+    """The ordered keyword rules as one SQL ``CASE`` over ``lower(column)``."""
+    lowered = f"lower({column_sql})"
+    branches = []
+    for category, keywords in rules.items():
+        test = " OR ".join(f"contains({lowered}, {_sql_text(kw)})" for kw in keywords)
+        branches.append(f"WHEN {test} THEN {_sql_text(category)}")
+    return f"coalesce(CASE {' '.join(branches)} ELSE {_sql_text(UNCLASSIFIED)} END, {_sql_text(UNCLASSIFIED)})"
+
+
 def clinical_category(name, rule_set: str | dict[str, list[str]] = "v1") -> Column:
     """First category whose keyword is a substring of the lower-cased name.
 
     Null names and names matching no keyword are ``Unclassified``.  The rules
-    are one ordered ``CASE WHEN`` of ``contains`` tests, evaluated in the JVM.
+    are one ordered ``CASE WHEN`` of ``contains`` tests, evaluated in the JVM
+    and handed over as a single SQL expression, so building the plan costs
+    one call however many keywords there are.
     """
     rules = RULE_SETS[rule_set] if isinstance(rule_set, str) else rule_set
-    lowered = F.lower(col_of(name))
+    if isinstance(name, str):
+        return F.expr(category_case_sql(f"`{name}`", rules))
+    lowered = F.lower(name)
     expr = None
     for category, keywords in rules.items():
         test = None

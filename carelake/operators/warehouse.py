@@ -12,10 +12,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.calendar import ts_literal
 
 MONEY = "decimal(15,2)"
 
@@ -95,32 +94,39 @@ WAREHOUSE: dict[str, TableSpec] = {
 WAREHOUSE_ORDER = ["Patients", "Encounters", "Conditions", "Procedures", "Claims"]
 
 
-def _value(df: DataFrame, col: WColumn) -> Column:
+def _value_sql(df: DataFrame, col: WColumn) -> str:
     src = col.source or col.name
     if src in df.columns:
-        v = F.col(src)
-        v = F.to_date(v) if col.type == "date" else v.try_cast(col.type)
+        v = f"to_date(`{src}`)" if col.type == "date" else f"try_cast(`{src}` AS {col.type})"
     else:
-        v = F.lit(None).cast(col.type)
+        v = f"CAST(NULL AS {col.type})"
     if col.default is not None:
-        v = F.coalesce(v, F.lit(col.default).cast(col.type))
-    return v.alias(col.name)
+        default = "false" if col.default is False else str(col.default)
+        v = f"coalesce({v}, CAST({default} AS {col.type}))"
+    return f"{v} AS `{col.name}`"
+
+
+def _reasons_sql(spec: TableSpec) -> str:
+    checks = []
+    for c in spec.columns:
+        if c.not_null:
+            checks.append(f"CASE WHEN `{c.name}` IS NULL THEN 'not_null:{c.name}' END")
+        if c.max_len is not None:
+            checks.append(f"CASE WHEN length(`{c.name}`) > {c.max_len} THEN 'too_long:{c.name}' END")
+    if not checks:
+        return "CAST(array() AS array<string>) AS _reasons"
+    return f"filter(array({', '.join(checks)}), r -> r IS NOT NULL) AS _reasons"
 
 
 def conform(df: DataFrame, spec: TableSpec, loaded_at: dt.datetime) -> DataFrame:
     """Cast ``df`` to the warehouse table by column name, with defaults and load stamp.
 
     Adds ``_reasons``: the constraints each row breaks (empty when it loads).
+    The projection is handed to Spark as SQL expressions in one call.
     """
-    typed = df.select(*[_value(df, c) for c in spec.columns], ts_literal(loaded_at).alias("LoadedAt"))
-    checks = []
-    for c in spec.columns:
-        if c.not_null:
-            checks.append(F.when(F.col(c.name).isNull(), F.lit(f"not_null:{c.name}")))
-        if c.max_len is not None:
-            checks.append(F.when(F.length(c.name) > c.max_len, F.lit(f"too_long:{c.name}")))
-    reasons = F.filter(F.array(*checks), lambda r: r.isNotNull()) if checks else F.array().cast("array<string>")
-    return typed.withColumn("_reasons", reasons)
+    stamp = loaded_at.strftime("%Y-%m-%d %H:%M:%S.%f")
+    typed = df.selectExpr(*[_value_sql(df, c) for c in spec.columns], f"TIMESTAMP '{stamp}' AS LoadedAt")
+    return typed.selectExpr("*", _reasons_sql(spec))
 
 
 def loaded_rows(conformed: DataFrame) -> DataFrame:

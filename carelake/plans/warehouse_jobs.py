@@ -11,6 +11,7 @@ report reads.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,23 +38,45 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+class LazyTables(Mapping):
+    """Tables built on first access, so a report only plans the tables it reads."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
+def _source(spark: SparkSession, source_dir: str, name: str, config: PipelineConfig) -> DataFrame:
+    src = WAREHOUSE[name].source
+    if src in FACTS:
+        return windowed(spark, source_dir, src, config)
+    return cleaned(spark, source_dir, src, config)
+
+
 def warehouse_sources(spark: SparkSession, source_dir: str,
-                      config: PipelineConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
+                      config: PipelineConfig = DEFAULT_CONFIG) -> Mapping[str, DataFrame]:
     """Cleaned patients and the four windowed facts, keyed by warehouse table."""
-    out = {}
-    for name in WAREHOUSE_ORDER:
-        src = WAREHOUSE[name].source
-        out[name] = (cleaned(spark, source_dir, src, config) if src not in FACTS
-                     else windowed(spark, source_dir, src, config))
-    return out
+    return LazyTables({name: (lambda n=name: _source(spark, source_dir, n, config)) for name in WAREHOUSE_ORDER})
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
-                     loaded_at: dt.datetime | None = None) -> dict[str, DataFrame]:
+                     loaded_at: dt.datetime | None = None) -> Mapping[str, DataFrame]:
     """The rows each warehouse table holds after a load, as lazy DataFrames."""
     stamp = loaded_at or _now()
-    return {name: loaded_rows(conform(df, WAREHOUSE[name], stamp))
-            for name, df in warehouse_sources(spark, source_dir, config).items()}
+    return LazyTables({
+        name: (lambda n=name: loaded_rows(conform(_source(spark, source_dir, n, config), WAREHOUSE[n], stamp)))
+        for name in WAREHOUSE_ORDER})
 
 
 def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:

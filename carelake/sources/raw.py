@@ -72,8 +72,11 @@ def _resolve(source_dir: str, name: str) -> tuple[str, str]:
 def conform_text(df: DataFrame, name: str) -> DataFrame:
     """Cast every column to text and add expected columns the export lacks."""
     present = set(df.columns)
+    missing = [c for c in RAW_COLUMNS.get(name, []) if c not in present]
+    if not missing and all(t == "string" for _, t in df.dtypes):
+        return df
     cols = [F.col(c).cast("string").alias(c) for c in df.columns]
-    cols += [F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS.get(name, []) if c not in present]
+    cols += [F.lit(None).cast("string").alias(c) for c in missing]
     return df.select(*cols)
 
 
