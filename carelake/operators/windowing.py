@@ -37,6 +37,13 @@ def windowed_name(table: str, config: PipelineConfig = DEFAULT_CONFIG) -> str:
     return f"{table}_{config.window_label}"
 
 
+EVENT_YEAR = "event_year"
+
+
 def year_partition(df: DataFrame, table: str) -> DataFrame:
-    """Add an ``event_year`` column from the window column for partitioned layouts."""
-    return df.withColumn("event_year", F.year(WINDOW_COLUMNS[table]))
+    """Add an ``event_year`` column from the window column for partitioned layouts.
+
+    Rows are sorted by it within each task, so a task writes one file per
+    year instead of keeping a writer open per year.
+    """
+    return df.withColumn(EVENT_YEAR, F.year(WINDOW_COLUMNS[table])).sortWithinPartitions(EVENT_YEAR)

@@ -17,13 +17,12 @@ from carelake.functions.clinical import UNCLASSIFIED, clinical_category
 from carelake.functions.parsing import amount_text_state, parse_lenient_amount, parse_time, time_text_state
 from carelake.operators.cleaning import (
     LEDGER_AMOUNT_COLUMNS,
-    condition_names,
     gates_for,
     keep_procedure,
     procedure_hours,
 )
 from carelake.operators.quality import enforce_gates, gate_reports, profile
-from carelake.operators.windowing import window_predicate, windowed_name
+from carelake.operators.windowing import EVENT_YEAR, window_predicate, windowed_name, year_partition
 from carelake.plans.common import cleaned, raw
 from carelake.session import output_root
 from carelake.sources.raw import FACTS, RAW_TABLES
@@ -136,19 +135,25 @@ def clean_raw_tables(spark: SparkSession, source_dir: str, out_dir: str | None =
     Every gate of every cleaner is evaluated before the first write; a failure
     raises ``GateError`` and writes nothing.  Outputs are headed CSV files
     (``<name>_clean`` and ``<name>_<first>_<last>``) that replace earlier ones
-    on rerun.  Returns one row per written output with its row count, taken
+    on rerun.  With ``fmt="parquet"`` they are typed Parquet folders
+    (``<name>_clean.parquet``, facts partitioned by event year), a lake every
+    other job can read in place of the raw folder.  Returns one row per written output with its row count, taken
     from the write itself.
     """
     tables = {n: cleaned(spark, source_dir, n, config) for n in RAW_TABLES}
     enforce_gates([(tables[n], gates_for(n, config)) for n in RAW_TABLES if gates_for(n, config)])
     root = f"{output_root(spark, out_dir)}/clean_raw_tables"
+    suffix = ".parquet" if fmt == "parquet" else ""
     report = []
     for n in RAW_TABLES:
-        written = write_table(tables[n], f"{root}/{n}_clean", fmt)
+        table, parts = tables[n], None
+        if fmt == "parquet" and n in FACTS:
+            table, parts = year_partition(table, n), [EVENT_YEAR]
+        written = write_table(table, f"{root}/{n}_clean{suffix}", fmt, partition_by=parts)
         report.append((f"{n}_clean", int(written["rows"]), "full"))
     for n in FACTS:
         name = windowed_name(n, config)
-        written = write_table(tables[n].filter(window_predicate(n, config)), f"{root}/{name}", fmt)
+        written = write_table(tables[n].filter(window_predicate(n, config)), f"{root}/{name}{suffix}", fmt)
         report.append((name, int(written["rows"]), "windowed"))
     return _report(spark, report, "table string, rows bigint, scope string")
 
@@ -215,7 +220,7 @@ def column_stats(spark: SparkSession, source_dir: str,
 
 def unclassified_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of condition rows each keyword rule set leaves ``Unclassified``."""
-    named = condition_names(raw(spark, source_dir, "conditions"))
+    named = cleaned(spark, source_dir, "conditions")
     per_set = named.agg(
         F.count(F.lit(1)).alias("conditions"),
         F.count_if(clinical_category("CONDITION_NAME", "v1") == UNCLASSIFIED).alias("v1"),

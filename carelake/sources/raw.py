@@ -8,12 +8,11 @@ codes such as ZIP ``02134`` keep their leading zeros.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.parsing import MISSING_TOKENS
+from carelake.sources.paths import path_exists
 
 RAW_TABLES = (
     "patients",
@@ -59,12 +58,11 @@ RAW_COLUMNS: dict[str, list[str]] = {
 }
 
 
-def _resolve(source_dir: str, name: str) -> tuple[str, str]:
+def _resolve(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]:
     base = source_dir.rstrip("/")
-    local = not ("://" in base) or base.startswith("file:")
     for fmt, suffix in (("parquet", ".parquet"), ("csv", ".csv")):
         path = f"{base}/{name}{suffix}"
-        if not local or os.path.exists(path.replace("file:", "", 1)):
+        if path_exists(spark, path):
             return fmt, path
     return "parquet", f"{base}/{name}"
 
@@ -101,7 +99,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table from ``source_dir`` (``<name>.parquet`` or ``<name>.csv``)."""
-    fmt, path = _resolve(source_dir, name)
+    fmt, path = _resolve(spark, source_dir, name)
     if fmt == "csv":
         df = read_csv_text(spark, path)
     else:

@@ -10,8 +10,6 @@ counts twice.  The current table is the latest change per key.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,6 +18,7 @@ from carelake.config import DEFAULT_CONFIG, PipelineConfig
 from carelake.functions.clinical import is_admission
 from carelake.operators.cleaning import clean_claims_transactions, clean_encounters
 from carelake.operators.ledger import last_line_order
+from carelake.sources.paths import is_dir
 from carelake.sources.raw import RAW_COLUMNS
 
 
@@ -37,7 +36,7 @@ def raw_stream(spark: SparkSession, source_dir: str, name: str,
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     base = source_dir.rstrip("/")
     for folder in (f"{base}/{name}", f"{base}/{name}.parquet"):
-        if os.path.isdir(folder.replace("file:", "", 1)):
+        if is_dir(spark, folder):
             return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
 
