@@ -52,62 +52,68 @@ def orphan_total(child: DataFrame, key: str, parent: DataFrame, parent_key: str
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("n"))
 
 
-def zero(n):
-    """Checks 2-5 pass when nothing is found."""
-    return n == 0
+def _table_counts(df: DataFrame, key: str | None, tests: dict[str, object]) -> DataFrame:
+    """One row for a table: ``rows``, ``pk`` (when keyed) and a count per named test.
 
+    Keyed tables are grouped by key first, so row, key and rule counts come
+    from one pass whose partial aggregation runs map-side.
+    """
+    flags = {name: F.count_if(F.coalesce(test, F.lit(False))) for name, test in tests.items()}
+    if key is None:
+        return df.agg(F.count(F.lit(1)).alias("rows"), *[c.alias(n) for n, c in flags.items()])
+    per_key = df.groupBy(F.col(key).alias("_k")).agg(
+        F.count(F.lit(1)).alias("_n"), *[c.alias(n) for n, c in flags.items()])
+    excess = F.when(F.col("_k").isNull(), F.col("_n")).otherwise(F.col("_n") - 1)
+    return per_key.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+                       F.coalesce(F.sum(excess), F.lit(0)).alias("pk"),
+                       *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in flags])
 
-def positive(n):
-    """Check 1 passes when the table has rows."""
-    return n > 0
 
-
-def _check(df_one: DataFrame, number: int, table: str, passes) -> DataFrame:
-    n = F.col("n")
-    return df_one.select(
-        F.lit(number).cast("int").alias("CheckNumber"),
-        F.lit(CHECK_NAMES[number]).alias("CheckName"),
-        F.lit(table).alias("TableName"),
-        F.when(passes(n), F.lit("PASS")).otherwise(F.lit("FAIL")).alias("Status"),
-        n.cast("string").alias("Details"),
-    )
+def _rows(counts: DataFrame, checks: list[tuple[int, str, str]]) -> DataFrame:
+    """Turn one row of named counts into check rows ``(number, table, n)``."""
+    items = [F.struct(F.lit(num).alias("CheckNumber"), F.lit(table).alias("TableName"),
+                      F.col(col).cast("bigint").alias("n")) for num, table, col in checks]
+    return counts.select(F.inline(F.array(*items)))
 
 
 def audit(tables: dict[str, DataFrame], checked_at: dt.datetime) -> DataFrame:
-    """The 18 warehouse checks as rows of check number, name, table, status, details, time."""
-    p, e, c, pr, cl = (tables[t] for t in ["Patients", "Encounters", "Conditions", "Procedures", "Claims"])
-
-    def count_rows(df):
-        return df.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-
-    def count_where(df, cond):
-        return df.agg(F.count_if(F.coalesce(cond, F.lit(False))).cast("bigint").alias("n"))
+    """The 18 warehouse checks as rows of check number, name, table, status, details, time.
 
+    Each table is read once for its row, key, time-order and money checks;
+    each foreign-key check reads only the child's patient ids.
+    """
+    p, e, c, pr, cl = (tables[t] for t in ["Patients", "Encounters", "Conditions", "Procedures", "Claims"])
+    reversed_times = F.col("STOP") < F.col("START")
     parts = [
-        _check(count_rows(p), 1, "Patients", positive),
-        _check(count_rows(e), 1, "Encounters", positive),
-        _check(count_rows(c), 1, "Conditions", positive),
-        _check(count_rows(pr), 1, "Procedures", positive),
-        _check(count_rows(cl), 1, "Claims", positive),
-        _check(key_violations(p, "Id"), 2, "Patients", zero),
-        _check(key_violations(e, "Id"), 2, "Encounters", zero),
-        _check(key_violations(cl, "Id"), 2, "Claims", zero),
-        _check(orphan_total(e, "PATIENT_ID", p), 3, "Encounters→Patients", zero),
-        _check(orphan_total(c, "PATIENT_ID", p), 3, "Conditions→Patients", zero),
-        _check(orphan_total(pr, "PATIENT_ID", p), 3, "Procedures→Patients", zero),
-        _check(orphan_total(cl, "PATIENT_ID", p), 3, "Claims→Patients", zero),
-        _check(count_where(e, F.col("STOP") < F.col("START")), 4, "Encounters", zero),
-        _check(count_where(c, F.col("STOP") < F.col("START")), 4, "Conditions", zero),
-        _check(count_where(pr, F.col("STOP") < F.col("START")), 4, "Procedures", zero),
-        _check(count_where(e, (F.col("TOTAL_CLAIM_COST") < 0) | (F.col("PAYER_COVERAGE") < 0)),
-               5, "Encounters", zero),
-        _check(count_where(pr, F.col("BASE_COST") < 0), 5, "Procedures", zero),
-        _check(count_where(cl, F.col("TOTAL_OUTSTANDING") < 0), 5, "Claims", zero),
+        _rows(_table_counts(p, "Id", {}), [(1, "Patients", "rows"), (2, "Patients", "pk")]),
+        _rows(_table_counts(e, "Id", {
+            "temporal": reversed_times,
+            "money": (F.col("TOTAL_CLAIM_COST") < 0) | (F.col("PAYER_COVERAGE") < 0)}),
+            [(1, "Encounters", "rows"), (2, "Encounters", "pk"), (4, "Encounters", "temporal"),
+             (5, "Encounters", "money")]),
+        _rows(_table_counts(c, None, {"temporal": reversed_times}),
+              [(1, "Conditions", "rows"), (4, "Conditions", "temporal")]),
+        _rows(_table_counts(pr, None, {"temporal": reversed_times, "money": F.col("BASE_COST") < 0}),
+              [(1, "Procedures", "rows"), (4, "Procedures", "temporal"), (5, "Procedures", "money")]),
+        _rows(_table_counts(cl, "Id", {"money": F.col("TOTAL_OUTSTANDING") < 0}),
+              [(1, "Claims", "rows"), (2, "Claims", "pk"), (5, "Claims", "money")]),
     ]
+    for child, name in [(e, "Encounters"), (c, "Conditions"), (pr, "Procedures"), (cl, "Claims")]:
+        parts.append(orphan_total(child, "PATIENT_ID", p).select(
+            F.lit(3).alias("CheckNumber"), F.lit(f"{name}→Patients").alias("TableName"), "n"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.withColumn("CheckedAt", ts_literal(checked_at))
+    names = F.create_map(*[x for k, v in CHECK_NAMES.items() for x in (F.lit(k), F.lit(v))])
+    passes = F.when(F.col("CheckNumber") == 1, F.col("n") > 0).otherwise(F.col("n") == 0)
+    return out.select(
+        F.col("CheckNumber").cast("int").alias("CheckNumber"),
+        names[F.col("CheckNumber")].alias("CheckName"),
+        "TableName",
+        F.when(passes, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("Status"),
+        F.col("n").cast("string").alias("Details"),
+        ts_literal(checked_at).alias("CheckedAt"),
+    )
 
 
 def audit_summary(report: DataFrame) -> DataFrame:

@@ -94,18 +94,13 @@ def gate_reports(checked: list[tuple[DataFrame, GateSpec]]) -> DataFrame:
 
 
 def enforce_gates(checked: list[tuple[DataFrame, GateSpec]]) -> None:
-    """Evaluate every gate; raise ``GateError`` listing all failures.
+    """Evaluate every gate in one Spark job; raise ``GateError`` listing all failures.
 
-    Only the small per-gate totals reach the driver.
+    Only the rows of failed gates (one per gate at most) reach the driver.
     """
-    failures: list[tuple[str, str, int]] = []
-    for df, spec in checked:
-        row = rule_counts(df, spec).first()
-        for name in spec.gate_names():
-            if row[name]:
-                failures.append((spec.table_name, name, int(row[name])))
-    if failures:
-        raise GateError(failures)
+    failed = gate_reports(checked).filter(~F.col("passed")).collect()
+    if failed:
+        raise GateError([(r.table_name, r.gate, int(r.violations)) for r in failed])
 
 
 def profile(df: DataFrame, table_name: str) -> DataFrame:

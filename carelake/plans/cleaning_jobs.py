@@ -26,7 +26,7 @@ from carelake.operators.windowing import EVENT_YEAR, window_predicate, windowed_
 from carelake.plans.common import cleaned, raw
 from carelake.session import output_root
 from carelake.sources.raw import FACTS, RAW_TABLES
-from carelake.sources.sinks import observe, write_table
+from carelake.sources.sinks import observe, write_table, write_tables
 
 log = logging.getLogger("carelake")
 
@@ -144,17 +144,19 @@ def clean_raw_tables(spark: SparkSession, source_dir: str, out_dir: str | None =
     enforce_gates([(tables[n], gates_for(n, config)) for n in RAW_TABLES if gates_for(n, config)])
     root = f"{output_root(spark, out_dir)}/clean_raw_tables"
     suffix = ".parquet" if fmt == "parquet" else ""
-    report = []
+    tasks, labels = [], []
     for n in RAW_TABLES:
         table, parts = tables[n], None
         if fmt == "parquet" and n in FACTS:
             table, parts = year_partition(table, n), [EVENT_YEAR]
-        written = write_table(table, f"{root}/{n}_clean{suffix}", fmt, partition_by=parts)
-        report.append((f"{n}_clean", int(written["rows"]), "full"))
+        tasks.append((table, f"{root}/{n}_clean{suffix}", fmt, parts))
+        labels.append((f"{n}_clean", "full"))
     for n in FACTS:
         name = windowed_name(n, config)
-        written = write_table(tables[n].filter(window_predicate(n, config)), f"{root}/{name}{suffix}", fmt)
-        report.append((name, int(written["rows"]), "windowed"))
+        tasks.append((tables[n].filter(window_predicate(n, config)), f"{root}/{name}{suffix}", fmt, None))
+        labels.append((name, "windowed"))
+    written = write_tables(tasks)
+    report = [(label, int(w["rows"]), scope) for (label, scope), w in zip(labels, written)]
     return _report(spark, report, "table string, rows bigint, scope string")
 
 
@@ -168,12 +170,15 @@ def window_facts(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     tables = {n: cleaned(spark, source_dir, n, config) for n in FACTS}
     enforce_gates([(tables[n], gates_for(n, config)) for n in FACTS if gates_for(n, config)])
     root = f"{output_root(spark, out_dir)}/window_facts"
-    report = []
+    tasks, seen = [], []
     for n in FACTS:
-        full, seen = observe(tables[n], {"rows_full": F.count(F.lit(1))})
-        written = write_table(full.filter(window_predicate(n, config)),
-                              f"{root}/{windowed_name(n, config)}")
-        total, kept = int(seen.get["rows_full"]), int(written["rows"])
+        full, obs = observe(tables[n], {"rows_full": F.count(F.lit(1))})
+        seen.append(obs)
+        tasks.append((full.filter(window_predicate(n, config)), f"{root}/{windowed_name(n, config)}",
+                      "parquet", None))
+    report = []
+    for n, obs, written in zip(FACTS, seen, write_tables(tasks)):
+        total, kept = int(obs.get["rows_full"]), int(written["rows"])
         pct = 100.0 * kept / total if total else 0.0
         report.append((n, total, kept, total - kept, pct))
     return _report(spark, report,

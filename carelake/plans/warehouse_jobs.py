@@ -31,7 +31,7 @@ from carelake.operators.warehouse import (
 from carelake.plans.common import cleaned, windowed
 from carelake.session import ensure_utc, output_root
 from carelake.sources.raw import FACTS
-from carelake.sources.sinks import observe, write_table
+from carelake.sources.sinks import observe, write_tables
 
 
 def _now() -> dt.datetime:
@@ -95,17 +95,21 @@ def _load(spark: SparkSession, source_dir: str, out_dir: str | None, config: Pip
     _gate_sources(spark, source_dir, config)
     root = f"{output_root(spark, out_dir)}/warehouse"
     stamp = _now()
-    counts = []
+    tasks, seen = [], []
     for name, src in warehouse_sources(spark, source_dir, config).items():
         spec = WAREHOUSE[name]
-        conformed, seen = observe(conform(src, spec, stamp), {"read": F.count(F.lit(1))})
-        rejected = write_table(rejected_rows(conformed, spec), f"{root}/_rejects/{name}")
-        loaded = None
+        conformed, obs = observe(conform(src, spec, stamp), {"read": F.count(F.lit(1))})
+        seen.append((name, obs))
+        tasks.append((rejected_rows(conformed, spec), f"{root}/_rejects/{name}", "parquet", None))
         if write_loaded:
-            loaded = int(write_table(loaded_rows(conform(src, spec, stamp)), f"{root}/{name}")["rows"])
-        read = int(seen.get["read"])
-        counts.append((name, read, loaded if loaded is not None else read - int(rejected["rows"]),
-                       int(rejected["rows"])))
+            tasks.append((loaded_rows(conform(src, spec, stamp)), f"{root}/{name}", "parquet", None))
+    written = iter(write_tables(tasks))
+    counts = []
+    for name, obs in seen:
+        rejected = int(next(written)["rows"])
+        loaded = int(next(written)["rows"]) if write_loaded else None
+        read = int(obs.get["read"])
+        counts.append((name, read, loaded if loaded is not None else read - rejected, rejected))
     return root, counts
 
 

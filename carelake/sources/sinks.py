@@ -9,6 +9,7 @@ instead of a second pass over the data.
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -55,3 +56,18 @@ def write_csv(df: DataFrame, path: str) -> int:
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     return int(write_table(df, path, "parquet", partition_by)["rows"])
+
+
+def write_tables(tasks: list[tuple], max_parallel: int = 4) -> list[dict]:
+    """Run several independent ``write_table`` calls as concurrent Spark jobs.
+
+    Each task is ``(df, path, fmt, partition_by)``.  Small writes then share
+    the executors instead of waiting for each other; results come back in
+    task order.
+    """
+    def run(task):
+        df, path, fmt, parts = task
+        return write_table(df, path, fmt, partition_by=parts)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tasks)))) as pool:
+        return list(pool.map(run, tasks))
