@@ -29,9 +29,41 @@ _EDGE_SPACE_RE = r"(?U)^\s+|\s+$"
 MONEY_TYPE = "decimal(15,2)"
 
 
+def _ref(c: str) -> str:
+    """SQL reference to a column given by name."""
+    if not isinstance(c, str):
+        raise TypeError("the text parsers take a column name")
+    return "`" + c.replace("`", "``") + "`"
+
+
+def strip_space_sql(x: str) -> str:
+    return f"regexp_replace({x}, r'{_EDGE_SPACE_RE}', '')"
+
+
+def parse_time_sql(x: str) -> str:
+    return (f"CASE WHEN {x} RLIKE r'{_INSTANT_RE}' THEN try_to_timestamp({x}, r\"yyyy-MM-dd'T'HH:mm:ss'Z'\") "
+            f"WHEN {x} RLIKE r'{_DATE_RE}' THEN try_to_timestamp({x}, 'yyyy-MM-dd') END")
+
+
+def parse_money_sql(x: str) -> str:
+    return f"CASE WHEN trim({x}) RLIKE r'{_DECIMAL_RE}' THEN try_cast(trim({x}) AS {MONEY_TYPE}) END"
+
+
+def half_even_sql(x: str, places: int) -> str:
+    scale = float(10**places)
+    # Adding 0.0 turns a rounded -0.0 into 0.0.
+    return f"(rint(({x}) * {scale}) / {scale} + 0.0)"
+
+
+def lenient_amount_sql(x: str) -> str:
+    t = strip_space_sql(x)
+    value = f"CASE WHEN {t} RLIKE r'{_NUMBER_RE}' THEN try_cast({t} AS double) END"
+    return f"coalesce(try_cast({half_even_sql(value, 2)} AS {MONEY_TYPE}), CAST(0 AS {MONEY_TYPE}))"
+
+
 def strip_space(c) -> Column:
     """Remove leading and trailing white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE_RE, "")
+    return F.expr(strip_space_sql(_ref(c)))
 
 
 def trim_blanks(c) -> Column:
@@ -45,44 +77,36 @@ def parse_time(c) -> Column:
     Empty, other or impossible text (``1984-02-30``, ``2020-06-31T10:00:00Z``)
     gives null.  The session time zone must be UTC (see ``ensure_utc``).
     """
-    c = col_of(c)
-    return (
-        F.when(c.rlike(_INSTANT_RE), F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")))
-        .when(c.rlike(_DATE_RE), F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
-    )
+    return F.expr(parse_time_sql(_ref(c)))
 
 
 def parse_date(c) -> Column:
     """Parse as ``parse_time`` and keep the UTC calendar date."""
-    return F.to_date(parse_time(c))
+    return F.expr(f"to_date({parse_time_sql(_ref(c))})")
 
 
 def time_text_state(c) -> Column:
     """Classify time text as ``missing`` (null or empty), ``parsed`` or ``unparseable``."""
-    c = col_of(c)
-    return (
-        F.when(c.isNull() | (c == ""), F.lit("missing"))
-        .when(parse_time(c).isNotNull(), F.lit("parsed"))
-        .otherwise(F.lit("unparseable"))
-    )
+    x = _ref(c)
+    return F.expr(f"CASE WHEN {x} IS NULL OR {x} = '' THEN 'missing' "
+                  f"WHEN ({parse_time_sql(x)}) IS NOT NULL THEN 'parsed' ELSE 'unparseable' END")
 
 
 def parse_money(c) -> Column:
     """Money text (a trimmed plain decimal number) as ``decimal(15,2)``; other text null."""
-    t = trim_blanks(c)
-    return F.when(t.rlike(_DECIMAL_RE), t.try_cast(MONEY_TYPE))
+    return F.expr(parse_money_sql(_ref(c)))
 
 
 def parse_double(c) -> Column:
     """A trimmed finite number as a double; other text (NaN and infinities too) null."""
-    t = trim_blanks(c)
-    return F.when(t.rlike(_NUMBER_RE), t.try_cast("double"))
+    x = _ref(c)
+    return F.expr(f"CASE WHEN trim({x}) RLIKE r'{_NUMBER_RE}' THEN try_cast(trim({x}) AS double) END")
 
 
 def parse_whole_number(c) -> Column:
     """A trimmed whole number as a ``bigint``; other text null."""
-    t = trim_blanks(c)
-    return F.when(t.rlike(_WHOLE_RE), t.try_cast("bigint"))
+    x = _ref(c)
+    return F.expr(f"CASE WHEN trim({x}) RLIKE r'{_WHOLE_RE}' THEN try_cast(trim({x}) AS bigint) END")
 
 
 def half_even(x: Column, places: int) -> Column:
@@ -98,13 +122,11 @@ def half_even(x: Column, places: int) -> Column:
 
 def amount_text_state(c) -> Column:
     """Classify amount text as ``missing``, ``readable`` or ``unreadable``."""
-    c = col_of(c)
-    t = strip_space(c)
-    return (
-        F.when(c.isNull() | (c == ""), F.lit("missing"))
-        .when(t.rlike(_NUMBER_RE) & F.isnotnull(t.try_cast("double")), F.lit("readable"))
-        .otherwise(F.lit("unreadable"))
-    )
+    x = _ref(c)
+    t = strip_space_sql(x)
+    return F.expr(f"CASE WHEN {x} IS NULL OR {x} = '' THEN 'missing' "
+                  f"WHEN {t} RLIKE r'{_NUMBER_RE}' AND try_cast({t} AS double) IS NOT NULL THEN 'readable' "
+                  f"ELSE 'unreadable' END")
 
 
 def parse_lenient_amount(c) -> Column:
@@ -114,14 +136,12 @@ def parse_lenient_amount(c) -> Column:
     allowed; no thousands separators) is rounded half to even at two places;
     null, empty, unreadable, NaN or infinite text gives 0.00.
     """
-    t = strip_space(c)
-    value = F.when(t.rlike(_NUMBER_RE), t.try_cast("double"))
-    return F.coalesce(half_even(value, 2).try_cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE))
+    return F.expr(lenient_amount_sql(_ref(c)))
 
 
 def normalize_code(c) -> Column:
     """Trim white space (tabs included) and upper-case; null stays null."""
-    return F.upper(strip_space(c))
+    return F.expr(f"upper({strip_space_sql(_ref(c))})")
 
 
 def strip_qualifier(c) -> Column:
@@ -131,7 +151,8 @@ def strip_qualifier(c) -> Column:
     ``a (b) (c)`` gives ``a (b)``, ``a (b) `` gives ``a (b)`` and
     ``a (b (c))`` is unchanged.
     """
-    return strip_space(F.regexp_replace(col_of(c), r"(?U)\s*\([^)]*\)$", ""))
+    inner = f"regexp_replace({_ref(c)}, r'(?U)\\s*\\([^)]*\\)$', '')"
+    return F.expr(strip_space_sql(inner))
 
 
 def is_missing_cell(c) -> Column:

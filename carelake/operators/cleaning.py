@@ -56,13 +56,12 @@ def _replace(df: DataFrame, exprs: dict) -> DataFrame:
 
 def clean_patients(raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Keep the 17 analysis columns; add ``IS_DECEASED``, ``AGE`` and ``AGE_GROUP``."""
-    birth = parse_time("BIRTHDATE")
-    death = parse_time("DEATHDATE")
-    age = age_at(birth, config.reference_date)
-    return raw.select(
+    parsed = raw.select("*", parse_time("BIRTHDATE").alias("_birth"), parse_time("DEATHDATE").alias("_death"))
+    aged = parsed.withColumn("_age", age_at(F.col("_birth"), config.reference_date))
+    return aged.select(
         F.col("Id"),
-        F.to_date(birth).alias("BIRTHDATE"),
-        F.to_date(death).alias("DEATHDATE"),
+        F.to_date("_birth").alias("BIRTHDATE"),
+        F.to_date("_death").alias("DEATHDATE"),
         F.coalesce(F.col("MARITAL"), F.lit("Unknown")).alias("MARITAL"),
         *[F.col(c) for c in ["RACE", "ETHNICITY", "GENDER", "CITY", "STATE", "COUNTY", "FIPS", "ZIP"]],
         parse_double("LAT").alias("LAT"),
@@ -70,9 +69,9 @@ def clean_patients(raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> D
         parse_money("HEALTHCARE_EXPENSES").alias("HEALTHCARE_EXPENSES"),
         parse_money("HEALTHCARE_COVERAGE").alias("HEALTHCARE_COVERAGE"),
         parse_money("INCOME").alias("INCOME"),
-        death.isNotNull().alias("IS_DECEASED"),
-        age.alias("AGE"),
-        age_group(age).alias("AGE_GROUP"),
+        F.col("_death").isNotNull().alias("IS_DECEASED"),
+        F.col("_age").alias("AGE"),
+        age_group(F.col("_age")).alias("AGE_GROUP"),
     )
 
 
