@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.parsing import is_missing_cell
+from carelake.functions.parsing import MISSING_TOKENS
 
 
 @dataclass(eq=False)
@@ -108,19 +108,33 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
 
     A cell is missing when null or one of the reader's missing-value tokens;
     missing cells compare equal, other text byte for byte.  Repeated rows are
-    those beyond the first in each group of equal rows.  One shuffle: rows are
-    grouped by their normalized values with map-side pre-aggregation.
+    those beyond the first in each group of equal rows.
+
+    Rows are first grouped by a 64-bit hash of their normalized values, so the
+    shuffle carries a hash and two counts per distinct hash instead of whole
+    rows.  Only rows whose hash occurs more than once are then grouped by
+    their full values, which keeps the count exact when hashes collide.
     """
     cols = df.columns
-    normalized = df.select(*[F.when(~is_missing_cell(c), F.col(c)).alias(c) for c in cols])
-    missing_in_row = sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0).cast("long"))
-    groups = normalized.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
+    refs = [f"`{c}`" for c in cols]
+    tokens = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
+    normalized = df.selectExpr(*[f"CASE WHEN {r} IN ({tokens}) THEN NULL ELSE {r} END AS {r}" for r in refs])
+    missing_in_row = F.expr(" + ".join(f"CAST({r} IS NULL AS BIGINT)" for r in refs))
+    hashed = normalized.withColumn("_h", F.expr(f"xxhash64({', '.join(refs)})"))
+    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"), F.sum(missing_in_row).alias("_miss"))
+    totals = per_hash.agg(F.sum("_n").alias("rows"), F.sum("_miss").alias("missing"),
+                          F.lit(0).cast("long").alias("dups"))
+    repeated = per_hash.filter(F.col("_n") > 1).select("_h")
+    exact = hashed.join(repeated, "_h", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    dups = exact.agg(F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("missing"),
+                     F.sum(F.col("_n") - 1).alias("dups"))
+    both = totals.unionByName(dups)
+    return both.agg(
         F.lit(table_name).alias("table_name"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.lit(len(cols)).cast("bigint").alias("columns"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-        F.coalesce(F.sum(F.col("_n") * missing_in_row), F.lit(0)).cast("bigint").alias("missing_values"),
+        F.coalesce(F.sum("dups"), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        F.coalesce(F.sum("missing"), F.lit(0)).cast("bigint").alias("missing_values"),
     )
 
 
