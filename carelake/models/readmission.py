@@ -28,16 +28,31 @@ def _category_column(category: str) -> str:
     return "cat_" + "".join(ch if ch.isalnum() else "_" for ch in category.lower())
 
 
+def prior_admissions(admissions: DataFrame) -> DataFrame:
+    """Add ``prior_admissions``: the patient's admissions that started earlier.
+
+    Counted in two levels so no window spans a whole patient: the rank within
+    (patient, year), plus the patient's admissions in earlier years from a
+    running sum over per-year counts (one row per patient and year).
+    """
+    dated = admissions.withColumn("_year", F.year("START"))
+    within = dated.withColumn("_rank", F.row_number().over(
+        Window.partitionBy("PATIENT_ID", "_year").orderBy("START", "Id")) - 1)
+    per_year = dated.groupBy("PATIENT_ID", "_year").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = per_year.withColumn("_before", F.coalesce(F.sum("_n").over(
+        Window.partitionBy("PATIENT_ID").orderBy("_year").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0))).drop("_n")
+    return within.join(earlier, ["PATIENT_ID", "_year"], "left").withColumn(
+        "prior_admissions", F.col("_rank") + F.col("_before")).drop("_year", "_rank", "_before")
+
+
 def admission_features(encounters: DataFrame, patients: DataFrame, conditions: DataFrame,
                        days: int = 30) -> DataFrame:
     """One row per admission with features and the ``label`` (1.0 when readmitted)."""
     flags = readmission_flags(encounters, days)
     stays = encounters.select("Id", "ENCOUNTER_DURATION_HOURS", F.col("TOTAL_CLAIM_COST").cast("double")
                               .alias("cost"))
-    # Earlier admissions of the same patient, counted along the patient's admissions only.
-    prior = F.count(F.lit(1)).over(Window.partitionBy("PATIENT_ID").orderBy("START", "Id")
-                                   .rowsBetween(Window.unboundedPreceding, -1))
-    base = flags.withColumn("prior_admissions", prior).join(stays, "Id", "left")
+    base = prior_admissions(flags).join(stays, "Id", "left")
     cats = (conditions.filter(F.col("ENCOUNTER_ID").isNotNull())
             .select(F.col("ENCOUNTER_ID").alias("Id"), "CLINICAL_CATEGORY").distinct()
             .groupBy("Id").pivot("CLINICAL_CATEGORY", CATEGORIES).agg(F.count(F.lit(1))))

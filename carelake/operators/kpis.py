@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.calendar import month_start
+from carelake.functions.calendar import aging_bucket, days_since, month_start
 from carelake.functions.clinical import clinical_category, is_admission
 
 SUM_TYPE = "decimal(25,2)"
@@ -284,3 +284,31 @@ def approx_cost_percentiles(encounters: DataFrame, accuracy: int = 10_000) -> Da
     return g.select("encounter_category", "encounters", F.col("_q")[0].alias("p50"),
                     F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
+
+
+def payer_aging(claims: DataFrame, payers: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Claims and unpaid balance by primary payer and aging bucket at ``as_of``.
+
+    Shows whose balances are oldest.  Claims are aggregated per payer and
+    bucket before the payer names are joined, one row per payer on each side.
+    """
+    days = days_since(F.to_date("SERVICEDATE"), as_of)
+    g = claims.groupBy(F.col("PAYER_ID").alias("payer_id"), aging_bucket(days).alias("aging_bucket")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("claims"),
+        F.count_if(F.col("HAS_OUTSTANDING_BALANCE")).cast("bigint").alias("claims_with_balance"),
+        F.sum("TOTAL_OUTSTANDING").cast(SUM_TYPE).alias("balance"))
+    names = payers.select(F.col("Id").alias("payer_id"), F.col("NAME").alias("payer_name"))
+    return g.join(names, "payer_id", "left").select(
+        "payer_id", "payer_name", "aging_bucket", "claims", "claims_with_balance", "balance")
+
+
+def readmissions_by_payer(flags: DataFrame, encounters: DataFrame, payers: DataFrame) -> DataFrame:
+    """Thirty-day readmission rate by the payer of the index admission."""
+    payer_of = encounters.select("Id", F.col("PAYER_ID").alias("payer_id"))
+    joined = flags.join(payer_of, "Id", "left")
+    n = F.count(F.lit(1))
+    r = F.count_if(F.col("readmitted"))
+    g = joined.groupBy("payer_id").agg(n.cast("bigint").alias("admissions"), r.cast("bigint").alias("readmitted"),
+                                       _ratio(r, n).alias("rate"))
+    names = payers.select(F.col("Id").alias("payer_id"), F.col("NAME").alias("payer_name"))
+    return g.join(names, "payer_id", "left").select("payer_id", "payer_name", "admissions", "readmitted", "rate")

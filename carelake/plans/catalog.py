@@ -69,6 +69,8 @@ JOBS = {
     "claim_status_mix": report_jobs.claim_status_mix,
     "approx_unique_patients": report_jobs.approx_unique_patients,
     "approx_cost_percentiles": report_jobs.approx_cost_percentiles,
+    "payer_aging": report_jobs.payer_aging,
+    "readmissions_by_payer": report_jobs.readmissions_by_payer,
     "build_star": star_jobs.build_star,
     "admissions_by_date_role": star_jobs.admissions_by_date_role,
     "build_layers": star_jobs.build_layers,

@@ -926,6 +926,25 @@ SELECT CLAIM_ID AS claim_id, count(*) AS lines,
        CAST(max(OUTSTANDING) FILTER (WHERE rk = 1) AS DECIMAL(15,2)) AS outstanding
 FROM ranked GROUP BY CLAIM_ID"""
 
+PAYER_AGING = BASE + """, aged AS (
+  SELECT PAYER_ID, TOTAL_OUTSTANDING, HAS_OUTSTANDING_BALANCE,
+         date_diff('day', CAST(SERVICEDATE AS DATE), DATE '2023-01-15') AS d
+  FROM claims_w
+)
+SELECT a.PAYER_ID AS payer_id, p.NAME AS payer_name,
+       CASE WHEN d <= 30 THEN '0-30 Days' WHEN d <= 60 THEN '31-60 Days' WHEN d <= 90 THEN '61-90 Days'
+            ELSE '90+ Days' END AS aging_bucket,
+       count(*) AS claims, count(*) FILTER (WHERE HAS_OUTSTANDING_BALANCE) AS claims_with_balance,
+       CAST(sum(TOTAL_OUTSTANDING) AS DECIMAL(25,2)) AS balance
+FROM aged a LEFT JOIN payers_clean p ON p.Id = a.PAYER_ID
+GROUP BY ALL"""
+
+READMISSIONS_BY_PAYER = BASE + _ADMISSIONS_CTE + """
+SELECT e.PAYER_ID AS payer_id, p.NAME AS payer_name, count(*) AS admissions,
+       count(*) FILTER (WHERE f.readmitted) AS readmitted, count(*) FILTER (WHERE f.readmitted) / count(*) AS rate
+FROM flagged f JOIN encounters_clean e ON e.Id = f.Id LEFT JOIN payers_clean p ON p.Id = e.PAYER_ID
+GROUP BY ALL"""
+
 # Query name -> reference SQL.
 QUERIES: dict[str, str] = {
     "clean_patients": CLEAN_PATIENTS,
@@ -985,4 +1004,6 @@ QUERIES: dict[str, str] = {
     "stream_encounter_ingest": ACCEPTED_ENCOUNTERS,
     "stream_daily_admissions": DAILY_ADMISSIONS_BY_DEPARTMENT,
     "stream_claim_balances": CLAIM_BALANCE_STATE,
+    "payer_aging": PAYER_AGING,
+    "readmissions_by_payer": READMISSIONS_BY_PAYER,
 }

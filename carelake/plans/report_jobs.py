@@ -158,3 +158,17 @@ def approx_cost_percentiles(spark: SparkSession, source_dir: str,
                             config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Approximate median, 90th and 99th percentile of encounter cost per category."""
     return kpis.approx_cost_percentiles(windowed(spark, source_dir, "encounters", config))
+
+
+def payer_aging(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Windowed claims and unpaid balance by primary payer and aging bucket at ``as_of``."""
+    return kpis.payer_aging(windowed(spark, source_dir, "claims", config),
+                            cleaned(spark, source_dir, "payers", config), config.as_of)
+
+
+def readmissions_by_payer(spark: SparkSession, source_dir: str,
+                          config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Thirty-day readmission rate by the payer of the index admission (full history)."""
+    encounters = cleaned(spark, source_dir, "encounters", config)
+    flags = episodes.readmission_flags(encounters, config.readmission_days)
+    return kpis.readmissions_by_payer(flags, encounters, cleaned(spark, source_dir, "payers", config))

@@ -84,3 +84,16 @@ def test_episodes_match_brute_force_with_a_hot_patient(spark):
     got = {r.first_encounter_id: (r.episode_start, r.episode_end, r.stays)
            for r in stay_episodes(_frame(spark, rows)).collect()}
     assert got == _brute_episodes(rows)
+
+
+def test_prior_admissions_match_a_running_count(spark):
+    from carelake.models.readmission import prior_admissions
+
+    rows = _stays()
+    got = {r.Id: r.prior_admissions for r in prior_admissions(_frame(spark, rows)).collect()}
+    want = {}
+    by_patient = {}
+    for r in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        want[r[0]] = by_patient.get(r[1], 0)
+        by_patient[r[1]] = want[r[0]] + 1
+    assert got == want
