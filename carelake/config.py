@@ -28,7 +28,7 @@ class PipelineConfig:
         ``"v2"`` (76 keywords).
     procedure_round_to
         ``None`` keeps procedure durations unrounded before the negative
-        filter; ``2`` rounds them first, as the second cleaning notebook does.
+        filter; ``2`` rounds them to two places first.
     gate_base_cost
         Whether cleaned procedures must have a non-negative base cost.
     readmission_days

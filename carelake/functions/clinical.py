@@ -1,7 +1,7 @@
 """Clinical lookups: encounter categories, clinical categories, ages.
 
-The lookup values below must equal the project's published rules, so they are
-stated plainly and in their natural order.
+The lookup values below are the published category rules, stated plainly and
+in their natural order.
 """
 
 from __future__ import annotations

@@ -1,11 +1,11 @@
 """The three analytical views: claims summary, patient overview, department performance.
 
-The original views joined one-to-many children before summing, which
-multiplies money totals.  Here every child is aggregated to its join key
-first, so each join is one-to-one and the default figures count each source
-row once.  ``fanout=True`` reproduces the original figures by weighting those
-aggregates with the number of rows the join would have produced, without ever
-building the product.
+Joining one-to-many children before summing multiplies money totals.  Here
+every child is aggregated to its join key first, so each join is one-to-one
+and the default figures count each source row once.  ``fanout=True`` gives the
+join-first figures (which dashboards built on such joins report) by weighting
+those aggregates with the number of rows the join would have produced, without
+ever building the product.
 """
 
 from __future__ import annotations

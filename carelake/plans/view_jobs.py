@@ -25,7 +25,7 @@ def patient_overview(spark: SparkSession, source_dir: str,
 
 def patient_overview_fanout(spark: SparkSession, source_dir: str,
                             config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Patient overview with costs multiplied by the patient's condition rows, as originally reported."""
+    """Patient overview with costs multiplied by the patient's condition rows, as a join-first report gives them."""
     w = warehouse_tables(spark, source_dir, config)
     return views.patient_overview(w["Patients"], w["Encounters"], w["Conditions"], config.as_of,
                                   fanout=True)
@@ -40,7 +40,7 @@ def department_performance(spark: SparkSession, source_dir: str,
 
 def department_performance_fanout(spark: SparkSession, source_dir: str,
                                   config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Monthly department figures weighted as the original encounter-by-claim join gives them."""
+    """Monthly department figures as a join of every encounter with every same-month claim gives them."""
     w = warehouse_tables(spark, source_dir, config)
     return views.department_performance(w["Encounters"], w["Claims"], fanout=True)
 

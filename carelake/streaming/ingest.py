@@ -6,6 +6,14 @@ restart resumes where it stopped: file sinks commit exactly once, and the
 aggregating queries publish their changed rows per micro-batch into a change
 log whose batch folder is overwritten on replay, so a replayed batch never
 counts twice.  The current table is the latest change per key.
+
+State per key is kept without a watermark, because late rows must still
+count: per department-day for daily admissions (bounded by the calendar),
+per claim for balances and per encounter id for ingest de-duplication.  On a
+cluster the latter two grow with the data, so run them with the RocksDB state
+store (``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
+which keeps state on local disk and checkpoints it incrementally.
 """
 
 from __future__ import annotations
