@@ -162,12 +162,24 @@ def department_procedures(procedures: DataFrame, encounters: DataFrame) -> DataF
         (F.sum("_hours") / F.sum("_hours_n")).alias("mean_hours"))
 
 
-def inpatient_census(encounters: DataFrame) -> DataFrame:
+def inpatient_census(encounters: DataFrame, beds: DataFrame | None = None) -> DataFrame:
     """Stays present per department and UTC date, from admission date to discharge date.
 
     Each stay is expanded to its days (bounded by its length) and counted with
-    map-side partial aggregation.
+    map-side partial aggregation.  Given ``beds`` (``department_id, beds``),
+    an ``occupancy`` column adds census ÷ beds; without it no utilization is
+    reported.
     """
+    counts = _census_counts(encounters)
+    if beds is None:
+        return counts
+    capacity = beds.select("department_id", F.col("beds").cast("double").alias("_beds"))
+    return counts.join(capacity, counts["department_id"].eqNullSafe(capacity["department_id"]), "left") \
+        .select(counts["department_id"], "census_date", "census", "admissions",
+                _ratio(F.col("census"), F.col("_beds")).alias("occupancy"))
+
+
+def _census_counts(encounters: DataFrame) -> DataFrame:
     adm = encounters.filter(is_admission(F.col("ENCOUNTER_CATEGORY")))
     days = adm.select(
         F.col("DEPARTMENT_ID").alias("department_id"),

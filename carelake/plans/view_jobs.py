@@ -56,3 +56,21 @@ def high_risk_patients(spark: SparkSession, source_dir: str,
     """Living patients with many condition categories and recent encounters."""
     return views.high_risk(patient_overview(spark, source_dir, config),
                            config.high_risk_min_categories, config.high_risk_min_recent)
+
+
+# Names under which ``register_views`` publishes the three views for SQL users.
+VIEW_NAMES = {
+    "vw_ClaimsSummary": claims_summary,
+    "vw_PatientOverview": patient_overview,
+    "vw_DepartmentalPerformance": department_performance,
+}
+
+
+def register_views(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG) -> list[str]:
+    """Create or replace the three views as temporary views, queryable with ``spark.sql``.
+
+    The views stay lazy: each query against them plans from the source tables.
+    """
+    for name, build in VIEW_NAMES.items():
+        build(spark, source_dir, config).createOrReplaceTempView(name)
+    return list(VIEW_NAMES)

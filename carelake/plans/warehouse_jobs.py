@@ -11,6 +11,8 @@ report reads.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,9 @@ from carelake.sources.raw import FACTS
 from carelake.sources.sinks import observe, write_tables
 
 
+log = logging.getLogger("carelake")
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -120,7 +125,10 @@ def load_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = N
     Each table replaces its earlier copy, so a restart after a stop gives the
     same tables.  Rejected rows go to ``_rejects/<Table>`` with every reason.
     """
+    started = time.perf_counter()
     _, counts = _load(spark, source_dir, out_dir, config)
+    log.info("loaded %d rows into %d tables in %.1f s", sum(c[2] for c in counts), len(counts),
+             time.perf_counter() - started)
     return spark.createDataFrame(
         counts, "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint")
 

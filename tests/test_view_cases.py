@@ -77,3 +77,25 @@ def test_department_month_without_claims(spark):
     none = spark.createDataFrame([], _claims(spark).schema)
     row = department_performance(_encounters(spark), none).first()
     assert row.ClaimsWithUnpaidBalance == 0 and row.CumulativeUnpaid is None and row.UnpaidPercentage is None
+
+
+def test_views_are_queryable_with_sql(spark, data_dir):
+    from carelake.plans.view_jobs import register_views
+
+    names = register_views(spark, f"{data_dir}/sf0.001")
+    assert names == ["vw_ClaimsSummary", "vw_PatientOverview", "vw_DepartmentalPerformance"]
+    n = spark.sql("SELECT count(*) FROM vw_ClaimsSummary WHERE AgingBucket = '90+ Days'").first()[0]
+    assert n > 0
+
+
+def test_census_occupancy_uses_supplied_beds(spark):
+    from carelake.operators.kpis import inpatient_census
+
+    enc = spark.createDataFrame(
+        [("e1", dt.datetime(2022, 1, 1, 10), dt.datetime(2022, 1, 3, 9), "Inpatient", "D1"),
+         ("e2", dt.datetime(2022, 1, 2, 10), dt.datetime(2022, 1, 2, 12), "Inpatient", "D1")],
+        "Id string, START timestamp, STOP timestamp, ENCOUNTER_CATEGORY string, DEPARTMENT_ID string")
+    beds = spark.createDataFrame([("D1", 4)], "department_id string, beds int")
+    got = {r.census_date.day: (r.census, r.admissions, r.occupancy)
+           for r in inpatient_census(enc, beds).collect()}
+    assert got == {1: (1, 1, 0.25), 2: (2, 1, 0.5), 3: (1, 0, 0.25)}
