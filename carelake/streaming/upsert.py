@@ -16,10 +16,18 @@ from carelake.session import checkpoint_dir
 
 
 def merge_claims(current: DataFrame | None, batch: DataFrame, key: str = "Id",
-                 order_col: str = "LASTBILLEDDATE1") -> DataFrame:
-    """The claims table after merging ``batch`` into ``current``."""
-    cols = batch.columns
-    incoming = batch.select(*cols, F.lit(1).alias("_src"))
+                 order_col: str = "LASTBILLEDDATE1", batch_col: str | None = None) -> DataFrame:
+    """The claims table after merging ``batch`` into ``current``.
+
+    With ``batch_col``, ``batch`` holds several consecutive batches tagged
+    0, 1, 2, ... in the order they apply; later batches win ties.  Keeping the
+    maximum under (billing date present, billing date, batch order) is
+    associative, so merging several batches in one pass gives the same table
+    as merging them one by one.
+    """
+    cols = [c for c in batch.columns if c != batch_col]
+    src = (F.col(batch_col) + 1) if batch_col else F.lit(1)
+    incoming = batch.select(*cols, src.alias("_src"))
     both = incoming if current is None else current.select(*cols, F.lit(0).alias("_src")).unionByName(incoming)
     rank = F.struct(F.col(order_col).isNotNull(), F.col(order_col), F.col("_src"))
     merged = both.groupBy(key).agg(F.max_by(F.struct(*[c for c in cols if c != key]), rank).alias("_row"))
@@ -27,18 +35,24 @@ def merge_claims(current: DataFrame | None, batch: DataFrame, key: str = "Id",
 
 
 def apply_batches(spark: SparkSession, table_path: str, batches: list[DataFrame],
-                  table_exists: bool = False) -> DataFrame:
-    """Merge each batch in order into the Parquet table at ``table_path``.
+                  table_exists: bool = False, batches_per_pass: int = 12) -> DataFrame:
+    """Merge the batches, oldest first, into the Parquet table at ``table_path``.
 
-    With ``table_exists`` the first batch merges into the stored table (a
-    resumed run); otherwise the first batch starts the table.
+    Up to ``batches_per_pass`` consecutive batches are merged in one pass
+    (each keeping its place in the order), and the table is rewritten after
+    each pass.  With ``table_exists`` the first pass merges into the stored
+    table (a resumed run); otherwise the first pass starts the table.
     """
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
     exists = table_exists
-    for batch in batches:
+    for first in range(0, len(batches), max(1, batches_per_pass)):
+        group = batches[first:first + batches_per_pass]
+        tagged = group[0].withColumn("_batch", F.lit(0))
+        for i, b in enumerate(group[1:], start=1):
+            tagged = tagged.unionByName(b.withColumn("_batch", F.lit(i)))
         current = spark.read.parquet(table_path) if exists else None
-        merged = merge_claims(current, batch).checkpoint(eager=True)
+        merged = merge_claims(current, tagged, batch_col="_batch").checkpoint(eager=True)
         merged.write.mode("overwrite").parquet(table_path)
         exists = True
     return spark.read.parquet(table_path)
