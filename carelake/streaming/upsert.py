@@ -56,3 +56,25 @@ def apply_batches(spark: SparkSession, table_path: str, batches: list[DataFrame]
         merged.write.mode("overwrite").parquet(table_path)
         exists = True
     return spark.read.parquet(table_path)
+
+
+def apply_numbered_batches(spark: SparkSession, table_path: str, rows: DataFrame, batch_col: str,
+                           batch_count: int, table_exists: bool = False,
+                           batches_per_pass: int = 12) -> DataFrame:
+    """Merge batches given as one DataFrame whose ``batch_col`` numbers them 0, 1, 2, ... in order.
+
+    Each pass reads the rows once, keeping the batches of that pass, so the
+    input is scanned once per pass rather than once per batch.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    exists = table_exists
+    step = max(1, batches_per_pass)
+    for first in range(0, batch_count, step):
+        group = rows.filter(F.col(batch_col).between(first, first + step - 1)) \
+            .withColumn("_batch", F.col(batch_col) - first).drop(batch_col)
+        current = spark.read.parquet(table_path) if exists else None
+        merged = merge_claims(current, group, batch_col="_batch").checkpoint(eager=True)
+        merged.write.mode("overwrite").parquet(table_path)
+        exists = True
+    return spark.read.parquet(table_path)
