@@ -14,7 +14,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from carelake.plans.catalog import JOBS
-from carelake.session import ensure_utc
+from carelake.session import ensure_utc, scale_settings
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -24,9 +24,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", default=None, help="folder for the tables a job writes")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--save", default=None, help="write the result as Parquet to this path")
+    parser.add_argument("--input-bytes", type=int, default=None,
+                        help="size of the input, to size shuffle and scan partitions")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"carelake-{args.job}").getOrCreate()
     ensure_utc(spark)
+    if args.input_bytes:
+        for key, value in scale_settings(args.input_bytes).items():
+            spark.conf.set(key, value)
     job = JOBS[args.job]
     kwargs = {"out_dir": args.out} if args.out and "out_dir" in inspect.signature(job).parameters else {}
     result = job(spark, args.source_dir, **kwargs)

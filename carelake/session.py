@@ -52,3 +52,23 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     if configured:
         return configured.rstrip("/")
     return f"{checkpoint_dir(spark)}/carelake-output"
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    before adaptive execution coalesces small ones; scans split files at the
+    same size; skewed join partitions are split at runtime.  Apply with
+    ``spark.conf.set`` before building the jobs.
+    """
+    partitions = max(8, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+    }
