@@ -132,9 +132,10 @@ def amount_text_state(c) -> Column:
 def parse_lenient_amount(c) -> Column:
     """Ledger amount text as ``decimal(15,2)``, treating bad or missing text as zero.
 
-    Trimmed text that reads as a finite number (sign, decimals and exponent
-    allowed; no thousands separators) is rounded half to even at two places;
-    null, empty, unreadable, NaN or infinite text gives 0.00.
+    Trimmed text that reads as a finite number (ASCII digits; sign, decimals
+    and exponent allowed; no thousands separators) is rounded half to even at
+    two places; null, empty, unreadable, NaN or infinite text gives 0.00, and
+    so does a value too large for the money type.
     """
     return F.expr(lenient_amount_sql(_ref(c)))
 

@@ -47,20 +47,21 @@ def readmission_flags(encounters: DataFrame, days: int = 30) -> DataFrame:
 
     discharges = adm.select(
         "PATIENT_ID", bucket(F.col("STOP")).alias("_b"), F.unix_micros("STOP").alias("_t"),
-        F.lit(0).alias("_kind"), F.col("Id").alias("_id"), F.lit(None).cast("long").alias("_start"))
+        F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_start"), "Id", "START", "STOP")
     starts = adm.select(
         "PATIENT_ID",
         F.explode(F.array(bucket(F.col("START")), bucket(F.col("START")) - 1)).alias("_b"),
-        F.unix_micros("START").alias("_t"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("string").alias("_id"), F.unix_micros("START").alias("_start"))
+        F.unix_micros("START").alias("_t"), F.lit(1).alias("_kind"), F.unix_micros("START").alias("_start"),
+        F.lit(None).cast("string").alias("Id"), F.lit(None).cast("timestamp").alias("START"),
+        F.lit(None).cast("timestamp").alias("STOP"))
     events = discharges.unionByName(starts)
     later_first = Window.partitionBy("PATIENT_ID", "_b").orderBy(F.col("_t").desc(), F.col("_kind").asc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Discharge events carry their admission's columns, so no join back to the admissions is needed.
     nxt = events.withColumn("_next", F.min("_start").over(later_first)).filter(F.col("_kind") == 0)
-    flags = nxt.select(F.col("_id").alias("Id"),
-                       (F.coalesce(F.col("_next") - F.col("_t") <= F.lit(gap), F.lit(False))).alias("readmitted"))
-    return adm.join(flags, "Id", "left").select(
-        "Id", "PATIENT_ID", "START", "STOP", F.coalesce(F.col("readmitted"), F.lit(False)).alias("readmitted"))
+    return nxt.select(
+        "Id", "PATIENT_ID", "START", "STOP",
+        F.coalesce(F.col("_next") - F.col("_t") <= F.lit(gap), F.lit(False)).alias("readmitted"))
 
 
 def readmission_rate(flags: DataFrame) -> DataFrame:
