@@ -23,8 +23,8 @@ BLOCK_BYTES = 2 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C13, -1, 1 << 64))
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _WEIGHTS = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_WEIGHTS = _WEIGHTS.copy()
 _LOWER_WEIGHTS[ord("A"):ord("Z") + 1] = _WEIGHTS[ord("a"):ord("z") + 1]
@@ -49,21 +49,23 @@ class Block:
     """The words of some consecutive rows.
 
     ``starts`` and ``ends`` are byte offsets into ``data``; the words of row ``i``
-    are those from ``first[i]`` to ``first[i + 1]``.
+    are those from ``first[i]`` to ``first[i + 1]``, its bytes from ``bounds[i]``.
     """
 
     rows: slice
     data: np.ndarray
+    bounds: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
 
-    def hashes(self, lower: bool) -> np.ndarray:
-        """A 64-bit hash per word; ``lower`` folds A-Z to a-z first."""
+    def hashes(self, lower: bool, starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit hash per word, or per given stretch of bytes; ``lower`` folds A-Z to a-z first."""
+        starts, ends = (self.starts, self.ends) if starts is None else (starts, ends)
         up, down = _powers(max(BLOCK_BYTES, 1 << (len(self.data)).bit_length()))
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum((_LOWER_WEIGHTS if lower else _WEIGHTS)[self.data] * up[:len(self.data)], out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * down[self.starts])
+        return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,12 +87,12 @@ def blocks(column: pa.Array) -> Iterator[Block]:
         lo, hi = offsets[row], offsets[end]
         part, bounds = data[lo:hi], offsets[row:end + 1] - lo
         solid = np.zeros(len(part) + 2, dtype=bool)
-        solid[1:-1] = ~_SPACE[part]
+        solid[1:-1] = ~SPACE[part]
         begins, stops = solid[1:] & ~solid[:-1], ~solid[1:] & solid[:-1]
         # A word ends with its row, whatever the next row starts with.
         inner = bounds[1:-1]
         cut = inner[solid[inner] & solid[inner + 1]]
         begins[cut] = stops[cut] = True
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
-        yield Block(slice(row, end), part, starts, ends, np.searchsorted(starts, bounds))
+        yield Block(slice(row, end), part, bounds, starts, ends, np.searchsorted(starts, bounds))
         row = end

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import quality, secrets, sharding
+from carelake.llm import decontamination, packing, quality, secrets, sharding
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -27,3 +29,19 @@ def shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return sharding.shard_by_bytes(_documents(spark, source_dir), shards=8).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "group_id")
+
+
+def tokenizer_definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's JSON from a folder, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces in sequences of 1024 tokens."""
+    return packing.pack(_documents(spark, source_dir), tokenizer_definition(), with_ids=False)
+
+
+def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the number of edits."""
+    return decontamination.find_leaks(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
