@@ -38,7 +38,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
@@ -62,7 +62,7 @@ class Block:
     def hashes(self, lower: bool, starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> np.ndarray:
         """A 64-bit hash per word, or per given stretch of bytes; ``lower`` folds A-Z to a-z first."""
         starts, ends = (self.starts, self.ends) if starts is None else (starts, ends)
-        up, down = _powers(max(BLOCK_BYTES, 1 << (len(self.data)).bit_length()))
+        up, down = powers(max(BLOCK_BYTES, 1 << (len(self.data)).bit_length()))
         sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum((_LOWER_WEIGHTS if lower else _WEIGHTS)[self.data] * up[:len(self.data)], out=sums[1:])
         return mix((sums[ends] - sums[starts]) * down[starts])

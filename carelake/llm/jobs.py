@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, packing, quality, secrets, sharding
+from carelake.llm import decontamination, linededup, packing, quality, secrets, sharding
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,3 +45,8 @@ def pack_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the number of edits."""
     return decontamination.find_leaks(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def drop_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, small edits included."""
+    return linededup.drop_repeated_lines(_documents(spark, source_dir))
