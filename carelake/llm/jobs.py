@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, linededup, packing, quality, secrets, sharding
+from carelake.llm import decontamination, linededup, neardup, packing, quality, secrets, sharding
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,3 +50,9 @@ def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier one, small edits included."""
     return linededup.drop_repeated_lines(_documents(spark, source_dir))
+
+
+def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of near copies, over pairs of words, and whether it is the one to keep."""
+    return neardup.near_duplicates(_documents(spark, source_dir), percent=80, size=2).select(
+        "*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
