@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, linededup, neardup, packing, quality, secrets, sharding
+from carelake.llm import decontamination, linededup, neardup, packing, passages, quality, secrets, sharding
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,3 +56,9 @@ def group_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's group of near copies, over pairs of words, and whether it is the one to keep."""
     return neardup.near_duplicates(_documents(spark, source_dir), percent=80, size=2).select(
         "*", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def drop_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that remain once passages of 20 or more repeated words are gone."""
+    return passages.drop_repeated_passages(_documents(spark, source_dir), length=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
