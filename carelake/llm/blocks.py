@@ -37,6 +37,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def unmix(h: np.ndarray) -> np.ndarray:
+    """The values that ``mix`` turned into these."""
+    back = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+    h = (h ^ (h >> np.uint64(32))) * back
+    h = (h ^ (h >> np.uint64(32))) * back
+    return h ^ (h >> np.uint64(32))
+
+
 @lru_cache(maxsize=2)
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, linededup, neardup, packing, passages, quality, secrets, sharding
+from carelake.llm import decontamination, language_model, linededup, neardup, packing, passages, quality, secrets, sharding
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,3 +62,13 @@ def drop_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words of every document that remain once passages of 20 or more repeated words are gone."""
     return passages.drop_repeated_passages(_documents(spark, source_dir), length=20).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them; the rest is held out."""
+    docs = _documents(spark, source_dir).withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+    model = language_model.train(docs.filter(~F.col("held_out")))
+    return language_model.score(docs, model).select(
+        "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 7 == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+        language_model.perplexity(F.col("score"), F.col("n_tokens")).alias("perplexity"))
