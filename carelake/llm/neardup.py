@@ -14,7 +14,7 @@ only members outside the band's largest cluster, so a large group of copies cost
 size and not its square.
 
 Defined results: null and empty texts have an empty set and are linked with nothing.
-A text shorter than a shingle is one shingle as a whole.  Repeated rows are linked.
+A text shorter than a shingle is one shingle as a whole.  Rows that share an id are one document.
 """
 
 from __future__ import annotations
@@ -162,4 +162,4 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, key: str
 def drop_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of every component, the one with the smallest id; columns as they are."""
     gone = near_duplicates(docs, percent, size, key, text).filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone"))
-    return docs.join(gone, docs[key] == F.col("_gone"), "left_anti").dropDuplicates([key])
+    return docs.join(gone, docs[key] == F.col("_gone"), "left_anti")
