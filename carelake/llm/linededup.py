@@ -32,7 +32,7 @@ from carelake.llm.workers import map_batches
 
 MIN_CHARS = 20
 SEGMENTS = 4
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 
 
 class Characters:
@@ -108,26 +108,29 @@ def _distinct_lines(docs: DataFrame, key: str, text: str, min_chars: int) -> Dat
 
 
 def _with_partner(lines: DataFrame) -> DataFrame:
-    """The lines that share a partner key with another line."""
+    """The lines that share a partner key with another line, and which of their keys do, as bits."""
     halves = [f(F.col(f"k{i}")) for i in range(SEGMENTS) for f in (lambda k: F.shiftright(k, 32), lambda k: k.bitwiseAND(0xFFFFFFFF))]
-    keyed = lines.select("line", F.explode(F.array(*halves)).alias("part"))
+    keyed = lines.select("line", F.posexplode(F.array(*halves)).alias("slot", "part"))
     shared = keyed.groupBy("part").agg(F.min("line").alias("low"), F.max("line").alias("high")) \
         .filter("low < high").select("part")
-    found = keyed.join(shared, "part", "left_semi").select("line").distinct()
-    return lines.select("line", "doc", "number").join(found, "line", "left_semi")
+    found = keyed.join(shared, "part", "left_semi").groupBy("line").agg(F.bit_or(F.expr("shiftleft(1, slot)")).alias("slots"))
+    return lines.select("line", "doc", "number").join(found, "line")
 
 
 def _fetch(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
     """The text of numbered lines: wanted holds doc, number and position."""
-    by_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("number", "position", "line")).alias("wanted"))
+    by_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("number", "position", "line", "slots")).alias("wanted"))
     return docs.select(F.col(key).alias("doc"), F.split(text, "\n").alias("lines")).join(by_doc, "doc").select(
         "lines", F.explode("wanted").alias("w")).select(
-        F.col("w.position").alias("place"), F.col("w.line").alias("line"), F.get("lines", F.col("w.number").cast("int")).alias("said")) \
+        F.col("w.position").alias("place"), F.col("w.line").alias("line"), "w.slots", F.get("lines", F.col("w.number").cast("int")).alias("said")) \
         .dropDuplicates(["place"])
 
 
 def _variants(said: DataFrame) -> DataFrame:
-    """Hashes of each line without its i-th character (``at`` = i), and of the whole line (``at`` = -1)."""
+    """Hashes of each line without its i-th character (``at`` = i), and of the whole line (``at`` = -1).
+
+    Only characters in a segment that a shared partner key leaves out can be the edited one.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in _text_blocks(batch.column(1)):
@@ -136,13 +139,19 @@ def _variants(said: DataFrame) -> DataFrame:
                 end = np.cumsum(length)
                 owner = np.repeat(np.arange(len(texts)), length + 1)
                 at = np.arange(len(owner)) - np.repeat(end - length + np.arange(len(texts)), length + 1) - 1
+                slots, size, edited = batch.column(2).to_numpy()[row:row + len(texts)][owner], length[owner], at < 0
+                for longer in (0, 1):
+                    for i in range(SEGMENTS):
+                        cut = (size - longer) * i // SEGMENTS, (size - longer) * (i + 1) // SEGMENTS + longer
+                        edited |= (slots >> longer * SEGMENTS + i & 1).astype(bool) & (at >= cut[0]) & (at < cut[1])
+                owner, at = owner[edited], at[edited]
                 start = (end - length)[owner]
                 gap = start + np.maximum(at, 0)
                 hashes = chars.without(start, gap, gap + (at >= 0), end[owner])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(owner + row)), pa.array(at), pa.array(hashes.view(np.int64))], names=["place", "at", "variant"])
 
-    return map_batches(said.select("place", "said"), run, "place bigint,at bigint,variant bigint")
+    return map_batches(said.select("place", "said", "slots"), run, "place bigint,at bigint,variant bigint")
 
 
 def _near_repeats(docs: DataFrame, lines: DataFrame, key: str, text: str) -> DataFrame:

@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 from carelake.llm.blocks import SPACE, Block, blocks
 from carelake.llm.workers import map_batches
 
-REMEMBERED = 3_000_000
+REMEMBERED = 1_000_000
 
 
 class CachedTokenizer:
