@@ -100,7 +100,8 @@ def parse_money(c) -> Column:
 def parse_double(c) -> Column:
     """A trimmed finite number as a double; other text (NaN and infinities too) null."""
     x = _ref(c)
-    return F.expr(f"CASE WHEN trim({x}) RLIKE r'{_NUMBER_RE}' THEN try_cast(trim({x}) AS double) END")
+    return F.expr(f"CASE WHEN trim({x}) RLIKE r'{_NUMBER_RE}' "
+                  f"AND abs(try_cast(trim({x}) AS double)) < double('Infinity') THEN try_cast(trim({x}) AS double) END")
 
 
 def parse_whole_number(c) -> Column:
@@ -125,7 +126,7 @@ def amount_text_state(c) -> Column:
     x = _ref(c)
     t = strip_space_sql(x)
     return F.expr(f"CASE WHEN {x} IS NULL OR {x} = '' THEN 'missing' "
-                  f"WHEN {t} RLIKE r'{_NUMBER_RE}' AND try_cast({t} AS double) IS NOT NULL THEN 'readable' "
+                  f"WHEN {t} RLIKE r'{_NUMBER_RE}' AND abs(try_cast({t} AS double)) < double('Infinity') THEN 'readable' "
                   f"ELSE 'unreadable' END")
 
 
@@ -152,7 +153,7 @@ def strip_qualifier(c) -> Column:
     ``a (b) (c)`` gives ``a (b)``, ``a (b) `` gives ``a (b)`` and
     ``a (b (c))`` is unchanged.
     """
-    inner = f"regexp_replace({_ref(c)}, r'(?U)\\s*\\([^)]*\\)$', '')"
+    inner = f"regexp_replace({_ref(c)}, r'(?U)\\s*\\([^)]*\\)\\z', '')"
     return F.expr(strip_space_sql(inner))
 
 

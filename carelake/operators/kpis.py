@@ -259,29 +259,16 @@ def classify_with_overrides(conditions: DataFrame, overrides: DataFrame | None,
         "rows")
 
 
-def approx_unique_patients(encounters: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Estimated distinct patients per department and month, exact for small groups.
-
-    Every group keeps a fixed-size HyperLogLog++ sketch (``rsd`` relative
-    standard deviation), so the shuffle carries sketches, not patient ids.
-    Groups whose estimate is under ``exact_below`` are then recounted exactly;
-    they hold few distinct patients, so the second pass touches little data
-    and the result equals the true count wherever it is small.
+def approx_unique_patients(encounters: DataFrame, log_size: int = 12) -> DataFrame:
+    """Estimated distinct patients per department and month.
+
+    Every group keeps a theta sketch of up to ``2 ** log_size`` patient hashes, so one pass
+    suffices and the shuffle carries sketches of bounded size.  A sketch that isn't full is
+    exact; beyond that the relative standard error is about ``2 ** (-log_size / 2)``.
     """
-    keyed = encounters.select(F.col("DEPARTMENT_ID").alias("department_id"),
-                              month_start("START").alias("month_start"), F.col("PATIENT_ID").alias("_pid"))
-    est = keyed.groupBy("department_id", "month_start").agg(
+    return encounters.groupBy(F.col("DEPARTMENT_ID").alias("department_id"), month_start("START").alias("month_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("encounters"),
-        F.approx_count_distinct("_pid", rsd).cast("bigint").alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(
-        F.col("department_id").alias("_d"), F.col("month_start").alias("_m"))
-    same = keyed["department_id"].eqNullSafe(small["_d"]) & (keyed["month_start"] == small["_m"])
-    exact = keyed.join(small, same, "left_semi").groupBy("department_id", "month_start").agg(
-        F.count_distinct("_pid").cast("bigint").alias("_exact"))
-    joined = est.join(exact, est["department_id"].eqNullSafe(exact["department_id"])
-                      & (est["month_start"] == exact["month_start"]), "left")
-    return joined.select(est["department_id"], est["month_start"], "encounters",
-                         F.coalesce(F.col("_exact"), F.col("_est")).alias("est_patients"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("PATIENT_ID", log_size)).cast("bigint").alias("est_patients"))
 
 
 def approx_cost_percentiles(encounters: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -27,21 +27,23 @@ from carelake.functions.calendar import (
 SUM_TYPE = "decimal(25,2)"
 
 
+def aged_claims(claims: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Claims with their age in days, status and aging bucket at ``as_of``."""
+    days = days_since(F.col("SERVICEDATE"), as_of)
+    return claims.withColumns({"DaysOutstanding": days, "ClaimStatus": claim_status("TOTAL_OUTSTANDING"),
+                               "AgingBucket": aging_bucket(days)})
+
+
 def claims_summary(claims: DataFrame, patients: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One row per claim with patient demographics, status and aging at ``as_of``."""
     demo = patients.select(F.col("Id").alias("_pid"), "GENDER", "AGE", "AGE_GROUP")
-    joined = claims.join(demo, claims["PATIENT_ID"] == demo["_pid"], "left")
-    days = days_since(F.col("SERVICEDATE"), as_of)
-    return joined.select(
+    aged = aged_claims(claims, as_of)
+    return aged.join(demo, aged["PATIENT_ID"] == demo["_pid"], "left").select(
         F.col("Id").alias("ClaimId"),
         "PATIENT_ID", "GENDER", "AGE", "AGE_GROUP", "SERVICEDATE",
         F.year("SERVICEDATE").alias("ServiceYear"),
         F.month("SERVICEDATE").alias("ServiceMonth"),
-        days.alias("DaysOutstanding"),
-        "STATUS1", "STATUS2", "STATUSP", "TOTAL_OUTSTANDING",
-        claim_status("TOTAL_OUTSTANDING").alias("ClaimStatus"),
-        aging_bucket(days).alias("AgingBucket"),
-        "LoadedAt",
+        "DaysOutstanding", "STATUS1", "STATUS2", "STATUSP", "TOTAL_OUTSTANDING", "ClaimStatus", "AgingBucket", "LoadedAt",
     )
 
 
@@ -77,7 +79,8 @@ def patient_overview(patients: DataFrame, encounters: DataFrame, conditions: Dat
     w = F.greatest(F.lit(1), F.coalesce(F.col("_cond_rows"), F.lit(0)))
     cost = _weighted(F.col("_cost"), w) if fanout else F.col("_cost").cast(SUM_TYPE)
     resp = _weighted(F.col("_resp"), w) if fanout else F.col("_resp").cast(SUM_TYPE)
-    n_cats = F.coalesce(F.size("_cats"), F.lit(0))
+    # The size of a null array depends on the session's ANSI setting.
+    n_cats = F.when(F.col("_cats").isNull(), 0).otherwise(F.size("_cats"))
     return joined.select(
         F.col("Id").alias("PATIENT_ID"),
         "GENDER", "RACE", "ETHNICITY", "AGE", "AGE_GROUP", "CITY", "STATE", "ZIP",
@@ -96,12 +99,15 @@ def patient_overview(patients: DataFrame, encounters: DataFrame, conditions: Dat
 
 
 def _exact_mean_2dp(total: Column, count: Column) -> Column:
-    """A decimal sum over a count, rounded half away from zero at two places in decimal arithmetic.
+    """A two-place decimal sum over a count, rounded once, half away from zero, in whole cents.
 
-    Dividing in decimal keeps a mean such as 1447.05 / 6 = 241.175 exact, so it
-    rounds to 241.18; the same division in doubles would round down.
+    1447.05 / 6 = 241.175 gives 241.18 and 150.00 / 30001 gives 0.00; dividing in
+    doubles, or to a few places first, would miss one or the other.
     """
-    return F.round(F.try_divide(total, count.cast("decimal(20,0)")), 2).cast("double")
+    cents, n = F.abs(total.cast("decimal(28,2)") * 100).cast("decimal(28,0)"), count.cast("decimal(18,0)")
+    twice = (cents * 2 + n).cast("decimal(30,0)")
+    whole = (twice - twice % (n * 2)).cast("decimal(30,0)") / (n * 2)
+    return F.when(count > 0, F.signum(total.cast("double")) * F.round(whole, 0).cast("double") / 100)
 
 
 def _claims_per_patient_month(claims: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def _write_clean(spark: SparkSession, source_dir: str, name: str, job: str,
         before = procedure_hours(raw(spark, source_dir, name), config)
         before, seen = observe(before, {"rows_before": F.count(F.lit(1))})
         table = before.filter(keep_procedure())
-    path = f"{output_root(spark, out_dir)}/{job}/{name}_clean"
+    path = f"{output_root(spark, out_dir, source_dir)}/{job}/{name}_clean"
     written = write_table(table, path, fmt, metrics=metrics)
     if name == "conditions":
         rows = written["rows"]
@@ -142,7 +142,7 @@ def clean_raw_tables(spark: SparkSession, source_dir: str, out_dir: str | None =
     """
     tables = {n: cleaned(spark, source_dir, n, config) for n in RAW_TABLES}
     enforce_gates([(tables[n], gates_for(n, config)) for n in RAW_TABLES if gates_for(n, config)])
-    root = f"{output_root(spark, out_dir)}/clean_raw_tables"
+    root = f"{output_root(spark, out_dir, source_dir)}/clean_raw_tables"
     suffix = ".parquet" if fmt == "parquet" else ""
     tasks, labels = [], []
     for n in RAW_TABLES:
@@ -169,7 +169,7 @@ def window_facts(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     """
     tables = {n: cleaned(spark, source_dir, n, config) for n in FACTS}
     enforce_gates([(tables[n], gates_for(n, config)) for n in FACTS if gates_for(n, config)])
-    root = f"{output_root(spark, out_dir)}/window_facts"
+    root = f"{output_root(spark, out_dir, source_dir)}/window_facts"
     tasks, seen = [], []
     for n in FACTS:
         full, obs = observe(tables[n], {"rows_full": F.count(F.lit(1))})

@@ -568,53 +568,40 @@ MISSING_PARENT_KEYS = BASE + " " + "\nUNION ALL ".join([
     _missing_parent("procedures_clean", "procedures", "ENCOUNTER_ID", "encounters_clean", True),
 ])
 
-# Department performance written with the literal encounter-by-claim join.
-_DEPARTMENT_JOINED = """, joined AS (
-  SELECT e.*, c.Id AS claim_id, c.TOTAL_OUTSTANDING AS claim_outstanding, c.HAS_OUTSTANDING_BALANCE AS claim_unpaid
-  FROM wh_encounters e LEFT JOIN wh_claims c
-    ON e.PATIENT_ID = c.PATIENT_ID AND year(c.SERVICEDATE) = year(e.START) AND month(c.SERVICEDATE) = month(e.START)
-)"""
-
-DEPARTMENT_MONTH_FIGURES_FANOUT = BASE + _DEPARTMENT_JOINED + """
-SELECT DEPARTMENT_ID, CAST(year(START) AS INTEGER) AS ServiceYear, CAST(month(START) AS INTEGER) AS ServiceMonth,
-       make_date(year(START), month(START), 1) AS YearMonth,
-       count(DISTINCT Id) AS MonthlyEncounters, count(DISTINCT PATIENT_ID) AS UniquePatients,
-       count(DISTINCT CASE WHEN ENCOUNTER_CATEGORY = 'Emergency' THEN Id END) AS EmergencyEncounters,
-       count(DISTINCT CASE WHEN ENCOUNTER_CATEGORY = 'Inpatient' THEN Id END) AS InpatientEncounters,
-       count(DISTINCT CASE WHEN ENCOUNTER_CATEGORY = 'Outpatient' THEN Id END) AS OutpatientEncounters,
-       CAST(sum(TOTAL_CLAIM_COST) AS DECIMAL(25,2)) AS TotalClaims,
-       """ + _mean2("ENCOUNTER_DURATION_HOURS") + """ AS AvgLengthOfStay,
-       """ + _mean2("TOTAL_CLAIM_COST") + """ AS AvgCostPerEncounter,
-       CAST(sum(claim_outstanding) AS DECIMAL(25,2)) AS CumulativeUnpaid,
-       count(DISTINCT CASE WHEN claim_unpaid THEN claim_id END) AS ClaimsWithUnpaidBalance,
-       round(CAST(count(DISTINCT CASE WHEN claim_unpaid THEN claim_id END) AS DOUBLE)
-             / NULLIF(count(DISTINCT claim_id), 0) * 100, 2) AS UnpaidPercentage
-FROM joined GROUP BY DEPARTMENT_ID, year(START), month(START)"""
-
-DEPARTMENT_MONTH_FIGURES = BASE + _DEPARTMENT_JOINED + """, enc AS (
-  SELECT DEPARTMENT_ID, year(START) AS y, month(START) AS m, count(*) AS n, count(DISTINCT PATIENT_ID) AS patients,
-         count(*) FILTER (WHERE ENCOUNTER_CATEGORY = 'Emergency') AS emergency,
-         count(*) FILTER (WHERE ENCOUNTER_CATEGORY = 'Inpatient') AS inpatient,
-         count(*) FILTER (WHERE ENCOUNTER_CATEGORY = 'Outpatient') AS outpatient,
-         sum(TOTAL_CLAIM_COST) AS cost, """ + _mean2("ENCOUNTER_DURATION_HOURS") + """ AS los,
-         """ + _mean2("TOTAL_CLAIM_COST") + """ AS mean_cost
+def _department_months(weight: str, visits: str) -> str:
+    """Department months from one row per department, patient and month.
+
+    ``weight`` is how often each visit's cost and hours count, ``visits`` how often a patient's balance does.
+    """
+    def mean(total: str, n: str) -> str:
+        cents, times = f"CAST(round(sum({total} * {weight}) * 100) AS HUGEINT)", f"CAST(sum({n} * {weight}) AS HUGEINT)"
+        return f"CASE WHEN {times} > 0 THEN CAST((2 * {cents} + {times}) // (2 * {times}) AS DOUBLE) / 100 END"
+
+    kinds = ", ".join(f"CAST(sum({k}) AS BIGINT) AS {k.capitalize()}Encounters" for k in ("emergency", "inpatient", "outpatient"))
+    return BASE + f""", bills AS (
+  SELECT PATIENT_ID AS who, date_trunc('month', SERVICEDATE) AS month, count(*) AS bills,
+         sum(TOTAL_OUTSTANDING) AS owed, count(*) FILTER (HAS_OUTSTANDING_BALANCE) AS open_bills
+  FROM wh_claims GROUP BY ALL
+), stays AS (
+  SELECT DEPARTMENT_ID AS dept, PATIENT_ID AS who, date_trunc('month', START) AS month, count(*) AS visits,
+         sum(TOTAL_CLAIM_COST) AS cost, count(TOTAL_CLAIM_COST) AS costed,
+         sum(ENCOUNTER_DURATION_HOURS) AS hours, count(ENCOUNTER_DURATION_HOURS) AS timed,
+         count(*) FILTER (ENCOUNTER_CATEGORY = 'Emergency') AS emergency,
+         count(*) FILTER (ENCOUNTER_CATEGORY = 'Inpatient') AS inpatient,
+         count(*) FILTER (ENCOUNTER_CATEGORY = 'Outpatient') AS outpatient
   FROM wh_encounters GROUP BY ALL
-), matched AS (
-  SELECT DISTINCT DEPARTMENT_ID, year(START) AS y, month(START) AS m, claim_id, claim_outstanding, claim_unpaid
-  FROM joined WHERE claim_id IS NOT NULL
-), cl AS (
-  SELECT DEPARTMENT_ID, y, m, count(*) AS claims, sum(claim_outstanding) AS unpaid_sum,
-         count(*) FILTER (WHERE claim_unpaid) AS unpaid
-  FROM matched GROUP BY ALL
 )
-SELECT e.DEPARTMENT_ID, CAST(e.y AS INTEGER) AS ServiceYear, CAST(e.m AS INTEGER) AS ServiceMonth,
-       make_date(e.y, e.m, 1) AS YearMonth, e.n AS MonthlyEncounters, e.patients AS UniquePatients,
-       e.emergency AS EmergencyEncounters, e.inpatient AS InpatientEncounters, e.outpatient AS OutpatientEncounters,
-       CAST(e.cost AS DECIMAL(25,2)) AS TotalClaims, e.los AS AvgLengthOfStay, e.mean_cost AS AvgCostPerEncounter,
-       CAST(c.unpaid_sum AS DECIMAL(25,2)) AS CumulativeUnpaid, COALESCE(c.unpaid, 0) AS ClaimsWithUnpaidBalance,
-       round(CAST(c.unpaid AS DOUBLE) / NULLIF(c.claims, 0) * 100, 2) AS UnpaidPercentage
-FROM enc e LEFT JOIN cl c
-  ON e.DEPARTMENT_ID IS NOT DISTINCT FROM c.DEPARTMENT_ID AND e.y = c.y AND e.m = c.m"""
+SELECT dept AS DEPARTMENT_ID, CAST(year(month) AS INTEGER) AS ServiceYear, CAST(month(month) AS INTEGER) AS ServiceMonth,
+       CAST(month AS DATE) AS YearMonth, CAST(sum(visits) AS BIGINT) AS MonthlyEncounters, count(who) AS UniquePatients, {kinds},
+       CAST(sum(cost * {weight}) AS DECIMAL(25,2)) AS TotalClaims, {mean("hours", "timed")} AS AvgLengthOfStay,
+       {mean("cost", "costed")} AS AvgCostPerEncounter, CAST(sum(owed * {visits}) AS DECIMAL(25,2)) AS CumulativeUnpaid,
+       CAST(COALESCE(sum(open_bills), 0) AS BIGINT) AS ClaimsWithUnpaidBalance,
+       round(CAST(sum(open_bills) AS DOUBLE) / NULLIF(sum(bills), 0) * 100, 2) AS UnpaidPercentage
+FROM stays LEFT JOIN bills USING (who, month) GROUP BY dept, month"""
+
+
+DEPARTMENT_MONTH_FIGURES = _department_months("1", "1")
+DEPARTMENT_MONTH_FIGURES_FANOUT = _department_months("greatest(1, COALESCE(bills, 0))", "visits")
 
 _CLAIMS_SUMMARY_CTE = """, summary AS (
   SELECT c.Id AS ClaimId, c.TOTAL_OUTSTANDING,

@@ -48,7 +48,7 @@ def department_performance_fanout(spark: SparkSession, source_dir: str,
 def receivables_aging(spark: SparkSession, source_dir: str,
                       config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """How much is unpaid and how old it is, by claim status and aging bucket."""
-    return views.receivables_aging(claims_summary(spark, source_dir, config))
+    return views.receivables_aging(views.aged_claims(warehouse_tables(spark, source_dir, config)["Claims"], config.as_of))
 
 
 def high_risk_patients(spark: SparkSession, source_dir: str,

@@ -98,7 +98,7 @@ def _load(spark: SparkSession, source_dir: str, out_dir: str | None, config: Pip
           write_loaded: bool = True) -> tuple[str, list[tuple]]:
     ensure_utc(spark)
     _gate_sources(spark, source_dir, config)
-    root = f"{output_root(spark, out_dir)}/warehouse"
+    root = f"{output_root(spark, out_dir, source_dir)}/warehouse"
     stamp = _now()
     tasks, seen = [], []
     for name, src in warehouse_sources(spark, source_dir, config).items():

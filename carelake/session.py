@@ -12,6 +12,8 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.carelake.output.dir"
@@ -44,14 +46,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
-    """Where a job writes its tables when the caller gives no ``out_dir``."""
+def output_root(spark: SparkSession, out_dir: str | None = None, source_dir: str | None = None) -> str:
+    """Where a job writes its tables when the caller gives no ``out_dir``: a folder of its own for every source."""
     if out_dir:
         return out_dir.rstrip("/")
     configured = _conf(spark, OUTPUT_DIR_CONF)
-    if configured:
-        return configured.rstrip("/")
-    return f"{checkpoint_dir(spark)}/carelake-output"
+    root = configured.rstrip("/") if configured else f"{checkpoint_dir(spark)}/carelake-output"
+    return f"{root}/{hashlib.sha1(source_dir.rstrip('/').encode()).hexdigest()[:12]}" if source_dir else root
 
 
 def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
