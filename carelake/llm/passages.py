@@ -7,9 +7,9 @@ the short word groups inside it, its anchor; equal windows have equal anchors.
 windows around one occurrence of an anchor form a path, stored as one row.
 
 * An anchor that occurs once starts no repeat and is dropped.
-* An anchor whose paths are all equal doesn't branch: the path stays one row, and all
-  its occurrences but the earliest are repeats.
-* An anchor with different paths branches: only there single windows are compared.
+* Of equal paths, all but the earliest are repeats as a whole, and stay one row each.
+* An anchor with different paths branches: only there single windows are compared, and
+  only those of each path's earliest occurrence.
 
 Joins on anchors do both, and the coordinates of what repeats lead back to the text.
 A word goes if some repeated window covers it; windows are judged on the input.
@@ -126,10 +126,15 @@ def repeated_places(docs: DataFrame, length: int = 20, key: str = "doc_id", text
     paths = _all_paths(docs, length, key, text)
     often = paths.groupBy("anchor").count().filter("count > 1").select("anchor")
     paths = stage(paths.join(often, "anchor", "left_semi"), "repeated-anchors")
-    shape = stage(paths.groupBy("anchor").agg((F.min("path") != F.max("path")).alias("branches")), "anchors")
-    paths = paths.join(shape, "anchor")
-    whole = _repeats(paths.filter("not branches"), "anchor").select("doc", "start", "windows")
-    single = stage(_single_windows(docs, paths.filter("branches"), length, key, text), "branching-windows")
+    first = stage(paths.groupBy("path", "doc").agg(
+        F.min("start").alias("start"), F.count(F.lit(1)).alias("times"), F.min("anchor").alias("anchor"), F.min("windows").alias("windows"))
+        .groupBy("path").agg(F.min("doc").alias("first_doc"), F.min_by("start", "doc").alias("first_start"), F.sum("times").alias("times"),
+                             F.min("anchor").alias("anchor"), F.min("windows").alias("windows")), "distinct-paths")
+    whole = paths.select("path", "doc", "start", "windows").join(first.filter("times > 1").select("path", "first_doc", "first_start"), "path") \
+        .filter("doc != first_doc or start != first_start").select("doc", "start", "windows")
+    branching = first.groupBy("anchor").count().filter("count > 1").select("anchor")
+    once = first.join(branching, "anchor", "left_semi").select(F.col("first_doc").alias("doc"), F.col("first_start").alias("start"), "windows")
+    single = stage(_single_windows(docs, once, length, key, text), "branching-windows")
     return whole.unionByName(_repeats(single, "window").select("doc", "start", F.lit(1).alias("windows")))
 
 
