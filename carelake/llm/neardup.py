@@ -98,8 +98,8 @@ def estimated_similarity(a: str, b: str) -> Column:
     return (1 - F.expr(differing) / MINIMA - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
 
 
-def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int, size: int, key: str, text: str) -> DataFrame:
-    """The pairs (a, b) whose full sets overlap enough."""
+def _sets(docs: DataFrame, ids: DataFrame, size: int, key: str, text: str) -> DataFrame:
+    """The full shingle sets of some documents."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
@@ -109,13 +109,21 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int, size: int, key:
                     [batch.column(0).slice(block.rows.start, len(sets)),
                      pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))], names=["id", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    rows = docs.select(F.col(key).alias("id"), text).join(wanted, "id", "left_semi")
-    sets = stage(map_batches(rows, run, f"id {docs.schema[key].dataType.simpleString()},shingles array<bigint>"), "shingle-sets")
-    common = F.size(F.array_intersect("x", "y"))
+    rows = docs.select(F.col(key).alias("id"), text).join(ids, "id", "left_semi")
+    return stage(map_batches(rows, run, f"id {docs.schema[key].dataType.simpleString()},shingles array<bigint>"), "shingle-sets")
+
+
+def _overlap(x: str, y: str, percent: int) -> Column:
+    """Whether two full sets share ``percent`` of their union."""
+    return (100 + percent) * F.size(F.array_intersect(x, y)) >= percent * (F.size(x) + F.size(y))
+
+
+def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int, size: int, key: str, text: str) -> DataFrame:
+    """The pairs (a, b) whose full sets overlap enough."""
+    sets = _sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), size, key, text)
     return pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a") \
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b") \
-        .filter(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+        .filter(_overlap("x", "y", percent)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,19 +150,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, key: str
     links = stage(_confirmed(docs, pairs, percent, size, key, text), "links")
     cluster = components(links).toDF("id", "cluster")
 
-    # Bands that hold several clusters: whoever is outside the largest one meets the others.
-    placed = banded.select("band", "id").join(cluster, "id", "left").withColumn("cluster", F.coalesce("cluster", "id"))
-    mixed = placed.groupBy("band", "cluster").count().groupBy("band").agg(
-        F.max_by("cluster", "count").alias("largest"), F.count(F.lit(1)).alias("clusters")).filter("clusters > 1").drop("clusters")
-    placed = stage(placed.join(mixed, "band").join(looks, "id"), "mixed-bands")
-    outside = placed.filter("cluster != largest").select("band", *[F.col(c).alias(f"_{c}") for c in ("id", "cluster", "n_shingles", "packed")])
-    more = outside.join(placed, "band").filter(
+    # Bands that hold several clusters: whoever is outside the largest one meets the others.  Most bands of a
+    # group have the same core, so members meet once per core, and full sets are compared where they meet.
+    placed = banded.select("band", "core", "id").join(cluster, "id", "left").withColumn("cluster", F.coalesce("cluster", "id"))
+    mixed = placed.groupBy("band").agg(F.min("cluster").alias("one"), F.max("cluster").alias("other")).filter("one < other")
+    placed = stage(placed.join(mixed, "band", "left_semi").select("core", "id", "cluster").distinct(), "contested")
+    largest = placed.groupBy("core", "cluster").count().groupBy("core").agg(F.max_by("cluster", "count").alias("largest"))
+    sets = _sets(docs, placed.select("id").distinct(), size, key, text).dropDuplicates(["id"])
+    placed = stage(placed.join(largest, "core").join(looks, "id").join(sets, "id"), "contested-sets")
+    outside = placed.filter("cluster != largest").select(
+        "core", *[F.col(c).alias(f"_{c}") for c in ("id", "cluster", "n_shingles", "packed", "shingles")])
+    more = stage(placed.join(outside, "core").filter(
         (F.col("cluster") != F.col("_cluster")) & ((F.col("cluster") == F.col("largest")) | (F.col("_id") < F.col("id")))
-        & alike("_packed", "packed", "_n_shingles", "n_shingles")).select(F.col("_id").alias("a"), F.col("id").alias("b"))
-    more = stage(more.distinct(), "more-pairs")
+        & alike("_packed", "packed", "_n_shingles", "n_shingles") & _overlap("shingles", "_shingles", percent))
+        .select(F.col("_id").alias("a"), F.col("id").alias("b")), "more-links")
     if not more.isEmpty():
-        links = links.unionByName(_confirmed(docs, more, percent, size, key, text))
-        cluster = components(links).toDF("id", "cluster")
+        cluster = components(links.unionByName(more)).toDF("id", "cluster")
     return members.join(cluster.toDF("first", "cluster"), "first", "left").select(
         F.col("id").alias(key), "n_shingles", F.coalesce("cluster", "first").alias("component_id"))
 
