@@ -5,19 +5,20 @@ file picked out of a folder by name).  Every query has a checkpoint, so a
 restart resumes where it stopped: file sinks commit exactly once, and the
 aggregating queries publish their changed rows per micro-batch into a change
 log whose batch folder is overwritten on replay, so a replayed batch never
-counts twice.  The current table is the latest change per key.
+counts twice.  After a run, new changes are merged into a stored table with one
+row per key, and only later changes are read again.
 
 State per key is kept without a watermark, because late rows must still
-count: per department-day for daily admissions (bounded by the calendar),
-per claim for balances and per encounter id for ingest de-duplication.  On a
-cluster the latter two grow with the data, so run them with the RocksDB state
-store (``spark.sql.streaming.stateStore.providerClass`` set to
-``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``),
-which keeps state on local disk and checkpoints it incrementally.
+count: per department, day and patient for daily admissions, per claim for
+balances and per encounter id for ingest de-duplication.  Each key's state is
+small, but keys grow with the data, so it lives in the RocksDB state store, on
+disk and not in memory.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -26,7 +27,7 @@ from carelake.config import DEFAULT_CONFIG, PipelineConfig
 from carelake.functions.clinical import is_admission
 from carelake.operators.cleaning import clean_claims_transactions, clean_encounters
 from carelake.operators.ledger import last_line_order
-from carelake.sources.paths import is_dir
+from carelake.sources.paths import folder_names, is_dir, path_exists
 from carelake.sources.raw import RAW_COLUMNS
 
 
@@ -78,19 +79,18 @@ def split_encounters(raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) ->
 
 
 def daily_admissions(cleaned: DataFrame) -> DataFrame:
-    """Admissions, cost and distinct patients per UTC admission date and department.
-
-    The patient set per department-day is bounded by that day's admissions.
-    """
+    """Admissions and cost per UTC admission date, department and patient, so that no key's state grows large."""
     adm = cleaned.filter(is_admission(F.col("ENCOUNTER_CATEGORY")))
     return adm.groupBy(F.to_date("START").alias("admit_date"),
-                       F.col("DEPARTMENT_ID").alias("department_id")).agg(
-        F.count(F.lit(1)).alias("admissions"),
-        F.sum("TOTAL_CLAIM_COST").alias("cost"),
-        F.collect_set("PATIENT_ID").alias("_patients"),
-    ).select("admit_date", "department_id", F.col("admissions").cast("bigint").alias("admissions"),
-             F.col("cost").cast("decimal(25,2)").alias("cost"),
-             F.size("_patients").cast("bigint").alias("patients"))
+                       F.col("DEPARTMENT_ID").alias("department_id"), F.col("PATIENT_ID").alias("patient_id")).agg(
+        F.count(F.lit(1)).alias("admissions"), F.sum("TOTAL_CLAIM_COST").cast("decimal(25,2)").alias("cost"))
+
+
+def department_days(per_patient: DataFrame) -> DataFrame:
+    """Admissions, cost and distinct patients per admission date and department."""
+    return per_patient.groupBy("admit_date", "department_id").agg(
+        F.sum("admissions").cast("bigint").alias("admissions"), F.sum("cost").cast("decimal(25,2)").alias("cost"),
+        F.count("patient_id").cast("bigint").alias("patients"))
 
 
 def claim_balances(ledger: DataFrame) -> DataFrame:
@@ -121,15 +121,33 @@ def change_log_writer(path: str):
     return write
 
 
-def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The latest change per key in a change log, as the current table."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "_batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
-    return latest.select(*keys, "_row.*")
-
+def current_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The stored table with the latest change per key, brought up to date with the change log.
 
-def run_to_end(writer) -> None:
-    """Start a query that processes everything available, then wait for it to finish."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    A version is named after the last batch it holds, and counts once its write is
+    complete; older versions stay, so their readers aren't disturbed.
+    """
+    versions = [v for v in folder_names(spark, f"{root}/current") if path_exists(spark, f"{root}/current/{v}/_SUCCESS")]
+    version = max(versions, default=None)
+    held = int(version.split("-")[0]) if version else -1
+    newer = [n for n in (int(name.split("=")[1]) for name in folder_names(spark, f"{root}/changes")) if n > held]
+    if not newer:
+        return spark.read.parquet(f"{root}/current/{version}")
+    rows = spark.read.option("basePath", f"{root}/changes").parquet(*[f"{root}/changes/_batch={n}" for n in newer]) \
+        .withColumn("_batch", F.col("_batch").cast("long"))
+    if version:
+        rows = rows.unionByName(spark.read.parquet(f"{root}/current/{version}").withColumn("_batch", F.lit(-1).cast("long")))
+    values = [c for c in rows.columns if c not in keys and c != "_batch"]
+    path = f"{root}/current/{max(newer):09d}-{uuid.uuid4().hex}"
+    rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row")).select(*keys, "_row.*").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def run_to_end(spark: SparkSession, writer) -> None:
+    """Process everything available, with state on disk, then stop."""
+    spark.conf.set(*STATE_STORE)
+    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,80 +1,61 @@
-"""Merge batches of cleaned claims into a claims table by id.
+"""Merge batches of cleaned claims into a stored claims table by id.
 
 A batch row replaces the stored row with the same id when its billing date is
-not earlier (a missing date counts as earliest; ties go to the batch).  The
-merge is one ``groupBy(Id)`` with ``max_by``, so reapplying a batch changes
-nothing.  The merged result is checkpointed (written to the cluster's
-checkpoint folder) before it replaces the table it was read from.
+not earlier (a missing date counts as earliest; ties go to the batch).  Keeping
+that maximum is associative, so all pending batches merge in one pass, and
+merging a batch again changes nothing.
+
+The table is a folder of versions.  A merge writes a new version, then the list
+of batches it holds; a version counts once that list is complete.  A job that
+stops halfway leaves the version before it in force, and a reader of an older
+version isn't disturbed.  Old versions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import uuid
 
-from carelake.session import checkpoint_dir
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from carelake.sources.paths import folder_names, path_exists
 
-def merge_claims(current: DataFrame | None, batch: DataFrame, key: str = "Id",
-                 order_col: str = "LASTBILLEDDATE1", batch_col: str | None = None) -> DataFrame:
-    """The claims table after merging ``batch`` into ``current``.
 
-    With ``batch_col``, ``batch`` holds several consecutive batches tagged
-    0, 1, 2, ... in the order they apply; later batches win ties.  Keeping the
-    maximum under (billing date present, billing date, batch order) is
-    associative, so merging several batches in one pass gives the same table
-    as merging them one by one.
-    """
-    cols = [c for c in batch.columns if c != batch_col]
-    src = (F.col(batch_col) + 1) if batch_col else F.lit(1)
-    incoming = batch.select(*cols, src.alias("_src"))
-    both = incoming if current is None else current.select(*cols, F.lit(0).alias("_src")).unionByName(incoming)
-    rank = F.struct(F.col(order_col).isNotNull(), F.col(order_col), F.col("_src"))
-    merged = both.groupBy(key).agg(F.max_by(F.struct(*[c for c in cols if c != key]), rank).alias("_row"))
-    return merged.select(key, "_row.*").select(*cols)
+def merge_claims(current: DataFrame | None, batch: DataFrame, key: str = "Id", order_col: str = "LASTBILLEDDATE1") -> DataFrame:
+    """The claims table after merging ``batch`` into ``current``."""
+    both = batch.withColumn("_new", F.lit(1))
+    if current is not None:
+        both = current.select(*batch.columns).withColumn("_new", F.lit(0)).unionByName(both)
+    # The row itself comes last, so that equal ranks always give the same row.
+    rank = F.struct(F.col(order_col).isNotNull(), F.col(order_col), F.col("_new"), F.struct(*batch.columns).alias("row"))
+    return both.groupBy(key).agg(F.max(rank).alias("_best")).select("_best.row.*")
 
 
-def apply_batches(spark: SparkSession, table_path: str, batches: list[DataFrame],
-                  table_exists: bool = False, batches_per_pass: int = 12) -> DataFrame:
-    """Merge the batches, oldest first, into the Parquet table at ``table_path``.
-
-    Up to ``batches_per_pass`` consecutive batches are merged in one pass
-    (each keeping its place in the order), and the table is rewritten after
-    each pass.  With ``table_exists`` the first pass merges into the stored
-    table (a resumed run); otherwise the first pass starts the table.
-    """
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    exists = table_exists
-    for first in range(0, len(batches), max(1, batches_per_pass)):
-        group = batches[first:first + batches_per_pass]
-        tagged = group[0].withColumn("_batch", F.lit(0))
-        for i, b in enumerate(group[1:], start=1):
-            tagged = tagged.unionByName(b.withColumn("_batch", F.lit(i)))
-        current = spark.read.parquet(table_path) if exists else None
-        merged = merge_claims(current, tagged, batch_col="_batch").checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(table_path)
-        exists = True
-    return spark.read.parquet(table_path)
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest complete version of the table below ``root``."""
+    done = [v for v in folder_names(spark, root) if path_exists(spark, f"{root}/{v}/batches/_SUCCESS")]
+    return max(done, default=None)
 
 
-def apply_numbered_batches(spark: SparkSession, table_path: str, rows: DataFrame, batch_col: str,
-                           batch_count: int, table_exists: bool = False,
-                           batches_per_pass: int = 12) -> DataFrame:
-    """Merge batches given as one DataFrame whose ``batch_col`` numbers them 0, 1, 2, ... in order.
+def merge_pending(spark: SparkSession, root: str, rows: DataFrame, batch: Column) -> DataFrame:
+    """Merge the batches that the table doesn't hold yet, and return the table.
 
-    Each pass reads the rows once, keeping the batches of that pass, so the
-    input is scanned once per pass rather than once per batch.
+    ``batch`` names each row's batch.  A batch is known by its name and a digest of
+    its rows, so one that has changed since merges again.
     """
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-    exists = table_exists
-    step = max(1, batches_per_pass)
-    for first in range(0, batch_count, step):
-        group = rows.filter(F.col(batch_col).between(first, first + step - 1)) \
-            .withColumn("_batch", F.col(batch_col) - first).drop(batch_col)
-        current = spark.read.parquet(table_path) if exists else None
-        merged = merge_claims(current, group, batch_col="_batch").checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(table_path)
-        exists = True
-    return spark.read.parquet(table_path)
+    named = rows.withColumn("_batch", batch)
+    batches = named.groupBy("_batch").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("digest"))
+    version = latest_version(spark, root)
+    current = None
+    if version:
+        current, applied = (spark.read.parquet(f"{root}/{version}/{part}") for part in ("claims", "batches"))
+        same = [batches[c].eqNullSafe(applied[c]) for c in batches.columns]
+        pending = batches.join(applied, same, "left_anti").select(F.col("_batch").alias("_pending"))
+        if pending.isEmpty():
+            return current
+        named = named.join(pending, F.col("_batch").eqNullSafe(F.col("_pending")), "left_semi")
+    new = f"{root}/{int(version.split('-')[0]) + 1 if version else 1:09d}-{uuid.uuid4().hex}"
+    merge_claims(current, named.drop("_batch")).write.parquet(f"{new}/claims")
+    batches.write.parquet(f"{new}/batches")
+    return spark.read.parquet(f"{new}/claims")
