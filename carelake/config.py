@@ -33,6 +33,11 @@ class PipelineConfig:
         Whether cleaned procedures must have a non-negative base cost.
     readmission_days
         Days after discharge within which a new admission is a readmission.
+    condition_overrides
+        Pairs of exact condition name and clinical category that win over the keywords.
+    typed_lake
+        Whether the source folder is a typed lake that ``clean_raw_tables(fmt="parquet")``
+        wrote with these same settings, and not a folder of raw exports.
     """
 
     window_start: dt.datetime = dt.datetime(2020, 1, 1, 0, 0, 0)
@@ -46,6 +51,7 @@ class PipelineConfig:
     high_risk_min_categories: int = 3
     high_risk_min_recent: int = 2
     condition_overrides: tuple[tuple[str, str], ...] = field(default_factory=tuple)
+    typed_lake: bool = False
 
     @property
     def window_label(self) -> str:

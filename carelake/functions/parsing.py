@@ -97,6 +97,11 @@ def parse_money(c) -> Column:
     return F.expr(parse_money_sql(_ref(c)))
 
 
+def is_decimal_text(c) -> Column:
+    """Whether the text is a number as money is written, however large."""
+    return F.expr(f"trim({_ref(c)}) RLIKE r'{_DECIMAL_RE}'")
+
+
 def parse_double(c) -> Column:
     """A trimmed finite number as a double; other text (NaN and infinities too) null."""
     x = _ref(c)

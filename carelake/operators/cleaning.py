@@ -159,11 +159,15 @@ def condition_names(raw: DataFrame) -> DataFrame:
 def clean_conditions(raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Type dates, strip the trailing qualifier and assign a clinical category.
 
-    Repeated rows are kept; the category comes from the configured keyword
-    rule set (``v1`` by default).
+    Repeated rows are kept; the category comes from the configured overrides of
+    exact names, else from the keyword rule set (``v1`` by default).
     """
     named = condition_names(raw)
-    return named.withColumn("CLINICAL_CATEGORY", clinical_category("CONDITION_NAME", config.rule_set))
+    category = clinical_category("CONDITION_NAME", config.rule_set)
+    if config.condition_overrides:
+        chosen = F.create_map(*[F.lit(x) for pair in dict(config.condition_overrides).items() for x in pair])
+        category = F.coalesce(F.try_element_at(chosen, F.col("CONDITION_NAME")), category)
+    return named.withColumn("CLINICAL_CATEGORY", category)
 
 
 def procedure_hours(raw: DataFrame, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -28,40 +28,34 @@ from carelake.functions.clinical import is_admission
 DAY_MICROS = 86_400 * 1_000_000
 
 
-def admissions(encounters: DataFrame) -> DataFrame:
-    """Inpatient stays: ``Id, PATIENT_ID, START, STOP``."""
+def admissions(encounters: DataFrame, *more: str) -> DataFrame:
+    """Inpatient stays: ``Id, PATIENT_ID, START, STOP`` and ``more`` columns."""
     return encounters.filter(is_admission(F.col("ENCOUNTER_CATEGORY"))).select(
-        "Id", "PATIENT_ID", "START", "STOP")
+        "Id", "PATIENT_ID", "START", "STOP", *more)
 
 
-def readmission_flags(encounters: DataFrame, days: int = 30) -> DataFrame:
+def readmission_flags(encounters: DataFrame, days: int = 30, carry: tuple[str, ...] = ()) -> DataFrame:
     """Each admission with ``readmitted``: another admission starts after its stop within ``days``.
 
-    Overlapping stays do not count (their start is not after the stop).
+    Overlapping stays do not count (their start is not after the stop).  Columns
+    named in ``carry`` come along.
     """
     gap = days * DAY_MICROS
-    adm = admissions(encounters)
 
-    def bucket(c):
-        return F.floor(F.unix_micros(c) / F.lit(gap))
+    def event(time, shift: int, stay):
+        """A discharge holds its stay, a start doesn't."""
+        micros = F.unix_micros(time)
+        return F.struct((F.floor(micros / F.lit(gap)) + shift).alias("_b"), micros.alias("_t"), stay.alias("_stay"))
 
-    discharges = adm.select(
-        "PATIENT_ID", bucket(F.col("STOP")).alias("_b"), F.unix_micros("STOP").alias("_t"),
-        F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("_start"), "Id", "START", "STOP")
-    starts = adm.select(
-        "PATIENT_ID",
-        F.explode(F.array(bucket(F.col("START")), bucket(F.col("START")) - 1)).alias("_b"),
-        F.unix_micros("START").alias("_t"), F.lit(1).alias("_kind"), F.unix_micros("START").alias("_start"),
-        F.lit(None).cast("string").alias("Id"), F.lit(None).cast("timestamp").alias("START"),
-        F.lit(None).cast("timestamp").alias("STOP"))
-    events = discharges.unionByName(starts)
-    later_first = Window.partitionBy("PATIENT_ID", "_b").orderBy(F.col("_t").desc(), F.col("_kind").asc()) \
+    stay = F.struct("Id", "START", "STOP", *carry)
+    start = F.when(F.lit(False), stay)
+    events = admissions(encounters, *carry).select("PATIENT_ID", F.inline(F.array(
+        event(F.col("STOP"), 0, F.when(F.lit(True), stay)), event(F.col("START"), 0, start), event(F.col("START"), -1, start))))
+    later_first = Window.partitionBy("PATIENT_ID", "_b").orderBy(F.col("_t").desc(), F.col("_stay").isNull().asc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Discharge events carry their admission's columns, so no join back to the admissions is needed.
-    nxt = events.withColumn("_next", F.min("_start").over(later_first)).filter(F.col("_kind") == 0)
-    return nxt.select(
-        "Id", "PATIENT_ID", "START", "STOP",
-        F.coalesce(F.col("_next") - F.col("_t") <= F.lit(gap), F.lit(False)).alias("readmitted"))
+    following = F.min(F.when(F.col("_stay").isNull(), F.col("_t"))).over(later_first)
+    return events.withColumn("_next", following).filter(F.col("_stay").isNotNull()).select(
+        "PATIENT_ID", "_stay.*", F.coalesce(F.col("_next") - F.col("_t") <= F.lit(gap), F.lit(False)).alias("readmitted"))
 
 
 def readmission_rate(flags: DataFrame) -> DataFrame:

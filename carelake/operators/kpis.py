@@ -128,6 +128,31 @@ def collection_rate(transactions: DataFrame, claims: DataFrame) -> DataFrame:
                     _ratio(F.col("payments"), F.col("charges")).alias("collection_rate"))
 
 
+COLLECTION_BUCKETS = ["0-30 Days", "31-60 Days", "61-90 Days", "90+ Days"]
+
+
+def collection_curve(transactions: DataFrame, claims: DataFrame) -> DataFrame:
+    """How much of a service month's charges each payer has paid after 30, 60 and 90 days.
+
+    Lines are summed per claim first, so the claim lookup is one-to-one.
+    """
+    days = F.datediff("TODATE", "FROMDATE")
+    slot = F.when(days <= 30, 0).when(days <= 60, 1).when(days <= 90, 2).otherwise(3)
+    paid = [f"_paid{i}" for i in range(len(COLLECTION_BUCKETS))]
+    per_claim = transactions.groupBy(F.col("CLAIM_ID").alias("_cid"), F.trunc("FROMDATE", "month").alias("service_month")).agg(
+        F.sum(F.when(F.col("TYPE") == "CHARGE", F.col("AMOUNT")).otherwise(F.lit(0))).alias("_charges"),
+        *[F.sum(F.when(slot == i, F.col("PAYMENTS")).otherwise(F.lit(0))).alias(c) for i, c in enumerate(paid)])
+    payer = claims.select(F.col("Id").alias("_cid"), F.col("PAYER_ID").alias("payer_id"))
+    months = per_claim.join(payer, "_cid", "left").groupBy("payer_id", "service_month").agg(
+        F.sum("_charges").cast(SUM_TYPE).alias("charges"), *[F.sum(c).cast(SUM_TYPE).alias(c) for c in paid])
+    rows = [F.struct(F.lit(bucket).alias("bucket"), F.col(paid[i]).alias("payments"),
+                     F.expr(" + ".join(paid[:i + 1])).cast(SUM_TYPE).alias("cumulative_payments"))
+            for i, bucket in enumerate(COLLECTION_BUCKETS)]
+    return months.select("payer_id", "service_month", "charges", F.inline(F.array(*rows))).select(
+        "payer_id", "service_month", "bucket", "charges", "payments", "cumulative_payments",
+        _ratio(F.col("cumulative_payments"), F.col("charges")).alias("collected_share"))
+
+
 def department_revenue(encounters: DataFrame, claims: DataFrame) -> DataFrame:
     """Encounter cost and matched claims per department, claims matched by patient and month."""
     e = encounters.groupBy(
@@ -236,6 +261,26 @@ def condition_burden(conditions: DataFrame) -> DataFrame:
         F.sum("_active").cast("bigint").alias("active_records"))
 
 
+def condition_pairs(conditions: DataFrame) -> DataFrame:
+    """Pairs of conditions that occur in the same patients, and their lift over chance.
+
+    A patient's set of distinct names is bounded by the vocabulary, whatever the number
+    of rows.  Every name is also paired with itself, which counts its patients.
+    """
+    sets = conditions.filter(F.col("CONDITION_NAME").isNotNull()).groupBy("PATIENT_ID").agg(
+        F.array_sort(F.collect_set("CONDITION_NAME")).alias("names"))
+    pairs = sets.select("names", F.posexplode("names").alias("at", "condition_a")).select(
+        "condition_a", F.explode(F.expr("slice(names, at + 1, size(names))")).alias("condition_b")) \
+        .groupBy("condition_a", "condition_b").agg(F.count(F.lit(1)).alias("patients"))
+    alone = pairs.filter("condition_a = condition_b")
+    everyone = sets.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return pairs.filter("condition_a != condition_b") \
+        .join(alone.select("condition_a", F.col("patients").alias("patients_a")), "condition_a") \
+        .join(alone.select("condition_b", F.col("patients").alias("patients_b")), "condition_b") \
+        .select("condition_a", "condition_b", "patients", "patients_a", "patients_b",
+                (F.col("patients") * everyone / (F.col("patients_a").cast("double") * F.col("patients_b"))).alias("lift"))
+
+
 def classify_with_overrides(conditions: DataFrame, overrides: DataFrame | None,
                             rule_set: str = "v1") -> DataFrame:
     """Keyword category per distinct condition name, with exact-name overrides winning.
@@ -301,13 +346,11 @@ def payer_aging(claims: DataFrame, payers: DataFrame, as_of: dt.datetime) -> Dat
         "payer_id", "payer_name", "aging_bucket", "claims", "claims_with_balance", "balance")
 
 
-def readmissions_by_payer(flags: DataFrame, encounters: DataFrame, payers: DataFrame) -> DataFrame:
-    """Thirty-day readmission rate by the payer of the index admission."""
-    payer_of = encounters.select("Id", F.col("PAYER_ID").alias("payer_id"))
-    joined = flags.join(payer_of, "Id", "left")
+def readmissions_by_payer(flags: DataFrame, payers: DataFrame) -> DataFrame:
+    """Thirty-day readmission rate by the payer of the index admission, which ``flags`` carries."""
     n = F.count(F.lit(1))
     r = F.count_if(F.col("readmitted"))
-    g = joined.groupBy("payer_id").agg(n.cast("bigint").alias("admissions"), r.cast("bigint").alias("readmitted"),
+    g = flags.groupBy(F.col("PAYER_ID").alias("payer_id")).agg(n.cast("bigint").alias("admissions"), r.cast("bigint").alias("readmitted"),
                                        _ratio(r, n).alias("rate"))
     names = payers.select(F.col("Id").alias("payer_id"), F.col("NAME").alias("payer_name"))
     return g.join(names, "payer_id", "left").select("payer_id", "payer_name", "admissions", "readmitted", "rate")

@@ -110,31 +110,24 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
     missing cells compare equal, other text byte for byte.  Repeated rows are
     those beyond the first in each group of equal rows.
 
-    Rows are first grouped by a 64-bit hash of their normalized values, so the
-    shuffle carries a hash and two counts per distinct hash instead of whole
-    rows.  Only rows whose hash occurs more than once are then grouped by
-    their full values, which keeps the count exact when hashes collide.
+    Equal rows are counted by a 128-bit digest of their values, so one pass shuffles
+    a digest and two counts per distinct row.
     """
-    cols = df.columns
-    refs = [f"`{c}`" for c in cols]
+    refs = [f"`{c}`" for c in df.columns]
     tokens = ", ".join("'" + t + "'" for t in MISSING_TOKENS)
-    normalized = df.selectExpr(*[f"CASE WHEN {r} IN ({tokens}) THEN NULL ELSE {r} END AS {r}" for r in refs])
-    missing_in_row = F.expr(" + ".join(f"CAST({r} IS NULL AS BIGINT)" for r in refs))
-    hashed = normalized.withColumn("_h", F.expr(f"xxhash64({', '.join(refs)})"))
-    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"), F.sum(missing_in_row).alias("_miss"))
-    totals = per_hash.agg(F.sum("_n").alias("rows"), F.sum("_miss").alias("missing"),
-                          F.lit(0).cast("long").alias("dups"))
-    repeated = per_hash.filter(F.col("_n") > 1).select("_h")
-    exact = hashed.join(repeated, "_h", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    dups = exact.agg(F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("missing"),
-                     F.sum(F.col("_n") - 1).alias("dups"))
-    both = totals.unionByName(dups)
-    return both.agg(
+    cells = df.selectExpr(*[f"CASE WHEN {r} IN ({tokens}) THEN NULL ELSE {r} END AS {r}" for r in refs])
+    # xxhash64 skips nulls, so their places are hashed too.
+    gaps = "concat(" + ", ".join(f"if({r} IS NULL, '1', '0')" for r in refs) + ")"
+    per_row = cells.selectExpr(f"{gaps} AS _gaps", *refs).selectExpr(
+        *[f"xxhash64({seed}, _gaps, {', '.join(refs)}) AS _d{seed}" for seed in (0, 1)],
+        "CAST(length(_gaps) - length(replace(_gaps, '1', '')) AS BIGINT) AS _missing") \
+        .groupBy("_d0", "_d1").agg(F.count(F.lit(1)).alias("_n"), F.sum("_missing").alias("_missing"))
+    return per_row.agg(
         F.lit(table_name).alias("table_name"),
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.lit(len(cols)).cast("bigint").alias("columns"),
-        F.coalesce(F.sum("dups"), F.lit(0)).cast("bigint").alias("duplicate_rows"),
-        F.coalesce(F.sum("missing"), F.lit(0)).cast("bigint").alias("missing_values"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
+        F.lit(len(refs)).cast("bigint").alias("columns"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        F.coalesce(F.sum("_missing"), F.lit(0)).cast("bigint").alias("missing_values"),
     )
 
 

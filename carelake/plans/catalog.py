@@ -71,6 +71,10 @@ JOBS = {
     "approx_cost_percentiles": report_jobs.approx_cost_percentiles,
     "payer_aging": report_jobs.payer_aging,
     "readmissions_by_payer": report_jobs.readmissions_by_payer,
+    "collection_curve": report_jobs.collection_curve,
+    "condition_pairs": report_jobs.condition_pairs,
+    "load_conversion_errors": warehouse_jobs.load_conversion_errors,
+    "refresh_dashboard": view_jobs.refresh_dashboard,
     "build_star": star_jobs.build_star,
     "admissions_by_date_role": star_jobs.admissions_by_date_role,
     "build_layers": star_jobs.build_layers,

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,7 +156,14 @@ def clean_raw_tables(spark: SparkSession, source_dir: str, out_dir: str | None =
         name = windowed_name(n, config)
         tasks.append((tables[n].filter(window_predicate(n, config)), f"{root}/{name}{suffix}", fmt, None))
         labels.append((name, "windowed"))
-    written = write_tables(tasks)
+    # Each fact is written twice; its text is parsed once.
+    for n in FACTS:
+        tables[n].persist(StorageLevel.DISK_ONLY)
+    try:
+        written = write_tables(tasks)
+    finally:
+        for n in FACTS:
+            tables[n].unpersist()
     report = [(label, int(w["rows"]), scope) for (label, scope), w in zip(labels, written)]
     return _report(spark, report, "table string, rows bigint, scope string")
 
@@ -223,9 +231,9 @@ def column_stats(spark: SparkSession, source_dir: str,
     )
 
 
-def unclassified_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def unclassified_share(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Share of condition rows each keyword rule set leaves ``Unclassified``."""
-    named = cleaned(spark, source_dir, "conditions")
+    named = cleaned(spark, source_dir, "conditions", config)
     per_set = named.agg(
         F.count(F.lit(1)).alias("conditions"),
         F.count_if(clinical_category("CONDITION_NAME", "v1") == UNCLASSIFIED).alias("v1"),

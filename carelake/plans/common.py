@@ -4,10 +4,10 @@ All of these are lazy DataFrames.  A job composes them and Catalyst prunes
 each scan to the columns the job reads, so a report over two columns never
 reads a whole raw table.
 
-A job's ``source_dir`` is either a folder of raw exports, which are cleaned on
-the fly, or a typed lake written by ``clean_raw_tables(fmt="parquet")``
-(``<name>_clean.parquet``, facts partitioned by ``event_year``).  Reading the
-typed lake skips the text parsing, and the window becomes a partition filter
+A job's ``source_dir`` is a folder of raw exports, which are cleaned on the fly,
+or with ``PipelineConfig(typed_lake=True)`` a typed lake that
+``clean_raw_tables(fmt="parquet")`` wrote (``<name>_clean.parquet``, facts
+partitioned by ``event_year``).  Reading the typed lake skips the text parsing, and the window becomes a partition filter
 plus a range filter pushed into the Parquet scan.
 """
 
@@ -17,11 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.config import DEFAULT_CONFIG, PipelineConfig
-from carelake.operators.cleaning import CLEANERS, gates_for
-from carelake.operators.quality import enforce_gates
+from carelake.operators.cleaning import CLEANERS
 from carelake.operators.windowing import EVENT_YEAR, apply_window
 from carelake.session import ensure_utc
-from carelake.sources.paths import path_exists
 from carelake.sources.raw import read_raw_table
 
 
@@ -35,44 +33,24 @@ def raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return read_raw_table(spark, source_dir, name)
 
 
-def _cleans_like_default(config: PipelineConfig) -> bool:
-    """The typed lake holds the default cleaning (v1 rules, unrounded procedures, default ages)."""
-    return (config.rule_set, config.procedure_round_to, config.reference_date) == (
-        DEFAULT_CONFIG.rule_set, DEFAULT_CONFIG.procedure_round_to, DEFAULT_CONFIG.reference_date)
-
-
-def _typed(spark: SparkSession, source_dir: str, name: str, config: PipelineConfig) -> DataFrame | None:
-    path = typed_path(source_dir, name)
-    if not _cleans_like_default(config) or not path_exists(spark, path):
-        return None
+def _typed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)
-    return spark.read.parquet(path)
+    return spark.read.parquet(typed_path(source_dir, name))
 
 
 def cleaned(spark: SparkSession, source_dir: str, name: str,
             config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleaned table over full history (lazy; gates not evaluated)."""
-    typed = _typed(spark, source_dir, name, config)
-    if typed is not None:
-        return typed.drop(EVENT_YEAR)
+    if config.typed_lake:
+        return _typed(spark, source_dir, name).drop(EVENT_YEAR)
     return CLEANERS[name](raw(spark, source_dir, name), config)
 
 
 def windowed(spark: SparkSession, source_dir: str, name: str,
              config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """The cleaned fact cut to the reporting window."""
-    typed = _typed(spark, source_dir, name, config)
-    if typed is not None and EVENT_YEAR in typed.columns:
+    if config.typed_lake:
+        typed = _typed(spark, source_dir, name)
         years = F.col(EVENT_YEAR).between(config.window_start.year, config.window_end.year)
         return apply_window(typed.filter(years).drop(EVENT_YEAR), name, config)
     return apply_window(cleaned(spark, source_dir, name, config), name, config)
-
-
-def gated(spark: SparkSession, source_dir: str, names: list[str],
-          config: PipelineConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """Cleaned tables whose gates have all passed (raises ``GateError`` otherwise)."""
-    tables = {n: cleaned(spark, source_dir, n, config) for n in names}
-    checks = [(tables[n], gates_for(n, config)) for n in names if gates_for(n, config) is not None]
-    if checks:
-        enforce_gates(checks)
-    return tables

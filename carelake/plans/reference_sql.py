@@ -739,6 +739,34 @@ SELECT PAYER_ID AS payer_id, count(DISTINCT CLAIM_ID) AS claims,
        END AS collection_rate
 FROM lines GROUP BY PAYER_ID"""
 
+PAYMENTS_BY_DELAY = BASE + """, lines AS (
+  SELECT c.PAYER_ID, CAST(date_trunc('month', t.FROMDATE) AS DATE) AS service_month, t.TYPE, t.AMOUNT, t.PAYMENTS,
+         COALESCE(date_diff('day', CAST(t.FROMDATE AS DATE), CAST(t.TODATE AS DATE)), 1000) AS days
+  FROM claims_transactions_w t LEFT JOIN claims_clean c ON c.Id = t.CLAIM_ID
+), delays(bucket, low, high) AS (
+  VALUES ('0-30 Days', -1000000, 30), ('31-60 Days', 31, 60), ('61-90 Days', 61, 90), ('90+ Days', 91, 1000000)
+), sums AS (
+  SELECT PAYER_ID AS payer_id, service_month, bucket,
+         sum(CASE WHEN TYPE = 'CHARGE' THEN AMOUNT ELSE 0 END) AS charges,
+         sum(CASE WHEN days BETWEEN low AND high THEN PAYMENTS ELSE 0 END) AS payments,
+         sum(CASE WHEN days <= high THEN PAYMENTS ELSE 0 END) AS cumulative_payments
+  FROM lines, delays GROUP BY ALL
+)
+SELECT payer_id, service_month, bucket, CAST(charges AS DECIMAL(25,2)) AS charges, CAST(payments AS DECIMAL(25,2)) AS payments,
+       CAST(cumulative_payments AS DECIMAL(25,2)) AS cumulative_payments,
+       CASE WHEN charges <> 0 THEN CAST(cumulative_payments AS DOUBLE) / CAST(charges AS DOUBLE) END AS collected_share
+FROM sums"""
+
+CONDITIONS_OF_THE_SAME_PATIENTS = BASE + """, had AS (
+  SELECT DISTINCT PATIENT_ID, CONDITION_NAME FROM conditions_clean WHERE CONDITION_NAME IS NOT NULL
+), per_name AS (SELECT CONDITION_NAME, count(*) AS n FROM had GROUP BY CONDITION_NAME)
+SELECT a.CONDITION_NAME AS condition_a, b.CONDITION_NAME AS condition_b, count(*) AS patients,
+       any_value(x.n) AS patients_a, any_value(y.n) AS patients_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT PATIENT_ID) FROM had) / (any_value(x.n) * any_value(y.n)) AS lift
+FROM had a JOIN had b ON a.PATIENT_ID = b.PATIENT_ID AND a.CONDITION_NAME < b.CONDITION_NAME
+JOIN per_name x ON x.CONDITION_NAME = a.CONDITION_NAME JOIN per_name y ON y.CONDITION_NAME = b.CONDITION_NAME
+GROUP BY ALL"""
+
 DEPARTMENT_COST_AND_CLAIMS = BASE + """, enc AS (
   SELECT DEPARTMENT_ID, count(*) AS n, sum(TOTAL_CLAIM_COST) AS cost FROM encounters_w GROUP BY DEPARTMENT_ID
 ), matched AS (
@@ -973,6 +1001,8 @@ QUERIES: dict[str, str] = {
     "length_of_stay": INPATIENT_LENGTH_OF_STAY,
     "payer_mix": PAYER_BILLING_MIX,
     "collection_rate": PAYER_COLLECTION_RATE,
+    "collection_curve": PAYMENTS_BY_DELAY,
+    "condition_pairs": CONDITIONS_OF_THE_SAME_PATIENTS,
     "department_revenue": DEPARTMENT_COST_AND_CLAIMS,
     "department_procedures": DEPARTMENT_PROCEDURE_COST,
     "inpatient_census": DAILY_INPATIENT_CENSUS,

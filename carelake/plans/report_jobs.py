@@ -78,6 +78,17 @@ def collection_rate(spark: SparkSession, source_dir: str, config: PipelineConfig
                                 cleaned(spark, source_dir, "claims", config))
 
 
+def collection_curve(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Share of each payer's monthly charges collected within 30, 60 and 90 days of service."""
+    return kpis.collection_curve(windowed(spark, source_dir, "claims_transactions", config),
+                                 cleaned(spark, source_dir, "claims", config))
+
+
+def condition_pairs(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Conditions that occur in the same patients, and how much more often than by chance."""
+    return kpis.condition_pairs(cleaned(spark, source_dir, "conditions", config))
+
+
 def department_revenue(spark: SparkSession, source_dir: str,
                        config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Encounter cost and matched claims per department."""
@@ -169,6 +180,5 @@ def payer_aging(spark: SparkSession, source_dir: str, config: PipelineConfig = D
 def readmissions_by_payer(spark: SparkSession, source_dir: str,
                           config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Thirty-day readmission rate by the payer of the index admission (full history)."""
-    encounters = cleaned(spark, source_dir, "encounters", config)
-    flags = episodes.readmission_flags(encounters, config.readmission_days)
-    return kpis.readmissions_by_payer(flags, encounters, cleaned(spark, source_dir, "payers", config))
+    flags = episodes.readmission_flags(cleaned(spark, source_dir, "encounters", config), config.readmission_days, ("PAYER_ID",))
+    return kpis.readmissions_by_payer(flags, cleaned(spark, source_dir, "payers", config))

@@ -2,10 +2,10 @@
 
 The warehouse holds all cleaned patients and the windowed encounters,
 conditions, procedures (v1) and claims.  ``load_warehouse`` writes the five
-typed tables and their reject files; the reports can run either on the
-written tables (``read_warehouse``) or on the same rows computed lazily
-(``warehouse_tables``), which lets Catalyst prune every scan to the columns a
-report reads.
+typed tables and their reject files, and the audit reads what was written.
+The views read a written warehouse when they are given its folder, and else the
+same rows computed lazily, which lets Catalyst prune every scan to the columns
+a view reads.
 """
 
 from __future__ import annotations
@@ -15,12 +15,14 @@ import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.config import DEFAULT_CONFIG, PipelineConfig
 from carelake.operators import audit as audit_ops
 from carelake.operators.cleaning import gates_for
+from carelake.operators.conversion import conversion_errors
 from carelake.operators.quality import enforce_gates
 from carelake.operators.warehouse import (
     WAREHOUSE,
@@ -30,9 +32,10 @@ from carelake.operators.warehouse import (
     reject_reasons,
     rejected_rows,
 )
-from carelake.plans.common import cleaned, windowed
+from carelake.plans.common import cleaned, raw, windowed
 from carelake.session import ensure_utc, output_root
-from carelake.sources.raw import FACTS
+from carelake.sources.paths import path_exists
+from carelake.sources.raw import FACTS, RAW_TABLES
 from carelake.sources.sinks import observe, write_tables
 
 
@@ -76,46 +79,71 @@ def warehouse_sources(spark: SparkSession, source_dir: str,
 
 
 def warehouse_tables(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
-                     loaded_at: dt.datetime | None = None) -> Mapping[str, DataFrame]:
-    """The rows each warehouse table holds after a load, as lazy DataFrames."""
+                     loaded_at: dt.datetime | None = None, warehouse_dir: str | None = None) -> Mapping[str, DataFrame]:
+    """The tables stored in ``warehouse_dir``, or without it the rows a load would store, as lazy DataFrames."""
+    if warehouse_dir:
+        ensure_utc(spark)
+        return LazyTables({name: (lambda n=name: spark.read.parquet(f"{warehouse_dir}/{n}")) for name in WAREHOUSE_ORDER})
     stamp = loaded_at or _now()
     return LazyTables({
         name: (lambda n=name: loaded_rows(conform(_source(spark, source_dir, n, config), WAREHOUSE[n], stamp)))
         for name in WAREHOUSE_ORDER})
 
 
-def read_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
-    """The tables a previous ``load_warehouse`` wrote."""
-    return {name: spark.read.parquet(f"{warehouse_dir}/{name}") for name in WAREHOUSE_ORDER}
+def warehouse_path(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> str:
+    """Where ``load_warehouse`` keeps the tables of a source."""
+    return f"{output_root(spark, out_dir, source_dir)}/warehouse"
+
+
+def _stored(spark: SparkSession, source_dir: str, config: PipelineConfig, warehouse_dir: str | None) -> Mapping[str, DataFrame]:
+    """The stored warehouse of a source, which is loaded first if it never was."""
+    root = warehouse_dir or warehouse_path(spark, source_dir)
+    if not warehouse_dir and not all(path_exists(spark, f"{root}/{name}/_SUCCESS") for name in WAREHOUSE_ORDER):
+        _load(spark, source_dir, None, config)
+    return warehouse_tables(spark, source_dir, config, warehouse_dir=root)
 
 
 def _gate_sources(spark, source_dir, config):
-    names = ["patients", "encounters", "procedures", "claims"]
-    enforce_gates([(cleaned(spark, source_dir, n, config), gates_for(n, config)) for n in names])
+    """Nothing is loaded unless every raw table passes its gates."""
+    specs = {n: gates_for(n, config) for n in RAW_TABLES}
+    enforce_gates([(cleaned(spark, source_dir, n, config), spec) for n, spec in specs.items() if spec is not None])
 
 
 def _load(spark: SparkSession, source_dir: str, out_dir: str | None, config: PipelineConfig,
           write_loaded: bool = True) -> tuple[str, list[tuple]]:
     ensure_utc(spark)
     _gate_sources(spark, source_dir, config)
-    root = f"{output_root(spark, out_dir, source_dir)}/warehouse"
+    root = warehouse_path(spark, source_dir, out_dir)
+    return root, load_tables(spark, source_dir, root, config, write_loaded)
+
+
+def load_tables(spark: SparkSession, source_dir: str, root: str, config: PipelineConfig,
+                write_loaded: bool = True) -> list[tuple]:
+    """Write the warehouse tables and rejects of sources that passed their gates; rows read, loaded and rejected per table."""
     stamp = _now()
-    tasks, seen = [], []
+    tasks, seen, kept = [], [], []
     for name, src in warehouse_sources(spark, source_dir, config).items():
         spec = WAREHOUSE[name]
-        conformed, obs = observe(conform(src, spec, stamp), {"read": F.count(F.lit(1))})
+        rows = conform(src, spec, stamp)
+        if write_loaded:  # written in two parts, parsed once
+            kept.append(rows.persist(StorageLevel.DISK_ONLY))
+        conformed, obs = observe(rows, {"read": F.count(F.lit(1))})
         seen.append((name, obs))
         tasks.append((rejected_rows(conformed, spec), f"{root}/_rejects/{name}", "parquet", None))
         if write_loaded:
-            tasks.append((loaded_rows(conform(src, spec, stamp)), f"{root}/{name}", "parquet", None))
-    written = iter(write_tables(tasks))
+            tasks.append((loaded_rows(rows), f"{root}/{name}", "parquet", None))
+    try:
+        written = iter(write_tables(tasks))
+    finally:
+        for rows in kept:
+            rows.unpersist()
     counts = []
     for name, obs in seen:
         rejected = int(next(written)["rows"])
         loaded = int(next(written)["rows"]) if write_loaded else None
         read = int(obs.get["read"])
         counts.append((name, read, loaded if loaded is not None else read - rejected, rejected))
-    return root, counts
+    return counts
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None,
@@ -144,6 +172,14 @@ def load_rejects(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     return out
 
 
+def load_conversion_errors(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw cell that its warehouse column's type can't hold, written per table and returned together."""
+    root = f"{output_root(spark, out_dir, source_dir)}/conversion_errors"
+    write_tables([(conversion_errors(raw(spark, source_dir, WAREHOUSE[n].source), n, WAREHOUSE[n].key), f"{root}/{n}", "parquet", None)
+                  for n in WAREHOUSE_ORDER])
+    return spark.read.parquet(*[f"{root}/{n}" for n in WAREHOUSE_ORDER])
+
+
 def reconcile_load(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                    config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Source, loaded and rejected rows per warehouse table, counted independently."""
@@ -173,22 +209,25 @@ def reconcile_load(spark: SparkSession, source_dir: str, out_dir: str | None = N
     )
 
 
-def audit_warehouse(spark: SparkSession, source_dir: str,
-                    config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The 18 data-quality checks on the warehouse tables, one row per check."""
-    return audit_ops.audit(warehouse_tables(spark, source_dir, config), _now())
+def audit_warehouse(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
+                    warehouse_dir: str | None = None) -> DataFrame:
+    """The 18 data-quality checks on the stored warehouse tables, one row per check.
+
+    Reads ``warehouse_dir``, or without it the source's own warehouse.
+    """
+    return audit_ops.audit(_stored(spark, source_dir, config, warehouse_dir), _now())
 
 
-def audit_summary(spark: SparkSession, source_dir: str,
-                  config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+def audit_summary(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
+                  warehouse_dir: str | None = None) -> DataFrame:
     """Passed, failed and total checks with one verdict."""
-    return audit_ops.audit_summary(audit_warehouse(spark, source_dir, config))
+    return audit_ops.audit_summary(audit_warehouse(spark, source_dir, config, warehouse_dir))
 
 
-def check_keys(spark: SparkSession, source_dir: str,
-               config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Null keys and unresolved foreign keys in the warehouse tables."""
-    return audit_ops.check_keys(warehouse_tables(spark, source_dir, config))
+def check_keys(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
+               warehouse_dir: str | None = None) -> DataFrame:
+    """Null keys and unresolved foreign keys in the stored warehouse tables."""
+    return audit_ops.check_keys(_stored(spark, source_dir, config, warehouse_dir))
 
 
 def orphan_rows(spark: SparkSession, source_dir: str,

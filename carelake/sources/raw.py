@@ -79,7 +79,10 @@ def conform_text(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV export: quoted fields, doubled quotes, every column text.
+    """Read a headed CSV export: quoted fields, doubled quotes, line breaks in quotes, every column text.
+
+    A file whose fields may hold line breaks can't be split, so each file is one
+    task: deliver large exports as a folder of many files.
 
     The header decides column names (not positions), and the reader's
     missing-value tokens become nulls.
@@ -87,7 +90,7 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
         .csv(path)

@@ -27,6 +27,13 @@ def test_jobs_stay_in_the_jvm(job, spark, data_dir):
         assert bad not in plan
 
 
+@pytest.mark.parametrize("job, scans", [(report_jobs.readmissions_30d, 1), (report_jobs.readmissions_by_payer, 2),
+                                        (view_jobs.receivables_aging, 1), (report_jobs.approx_unique_patients, 1)],
+                         ids=lambda x: getattr(x, "__name__", x))
+def test_every_table_is_scanned_once(job, scans, spark, data_dir):
+    assert _plan(job(spark, f"{data_dir}/sf0.001")).count("FileScan parquet") == scans
+
+
 def test_window_filter_is_pushed_into_the_parquet_scan(spark, data_dir, out_dir):
     enc = cleaning_jobs.clean_encounters(spark, f"{data_dir}/sf0.001", out_dir=out_dir)
     plan = _plan(apply_window(enc, "encounters"))

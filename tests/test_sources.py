@@ -15,3 +15,10 @@ def test_csv_export_reads_by_header(spark, tmp_path):
     assert rows[0].NAME == "Blue, Inc" and rows[0].STATE_HEADQUARTERED == "02134"
     assert rows[1].NAME == 'The "Best" Plan'
     assert rows[1].OWNERSHIP is None and rows[1].AMOUNT_COVERED is None and rows[1].AMOUNT_UNCOVERED is None
+
+
+def test_csv_fields_keep_their_line_breaks(spark, tmp_path):
+    # A made-up payer whose name holds a line feed and a carriage return.
+    (tmp_path / "payers.csv").write_bytes(b'Id,NAME\na,"Blue\nCross\r\nPlan"\nb,Green\n')
+    rows = read_raw_table(spark, str(tmp_path), "payers").orderBy("Id").collect()
+    assert [r.NAME for r in rows] == ["Blue\nCross\r\nPlan", "Green"]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from carelake.config import PipelineConfig
 from carelake.plans import cleaning_jobs, report_jobs, view_jobs, warehouse_jobs
 
+LAKE = PipelineConfig(typed_lake=True)
 JOBS = [
     view_jobs.receivables_aging, view_jobs.department_performance, view_jobs.patient_overview_fanout,
     warehouse_jobs.audit_summary, warehouse_jobs.check_keys, report_jobs.readmissions_by_category,
@@ -28,11 +30,11 @@ def _rows(df):
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_lake_and_raw_give_the_same_rows(job, spark, data_dir, lake):
-    assert _rows(job(spark, lake)) == _rows(job(spark, f"{data_dir}/sf0.001"))
+    assert _rows(job(spark, lake, config=LAKE)) == _rows(job(spark, f"{data_dir}/sf0.001"))
 
 
 def test_window_prunes_year_partitions(spark, lake):
-    plan = report_jobs.length_of_stay(spark, lake)._jdf.queryExecution().executedPlan().toString()
+    plan = report_jobs.length_of_stay(spark, lake, config=LAKE)._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.split("\n") if "FileScan" in line)
     assert "(event_year" in scan.split("PartitionFilters:")[1].split("PushedFilters:")[0]
     assert "GreaterThanOrEqual(START" in scan.split("PushedFilters:")[1]
