@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rawdata import copy_tables
 
 from carelake.operators.quality import GateError
+from carelake.operators.cleaning import clean_procedures
 from carelake.plans import cleaning_jobs, star_jobs
 
 
@@ -40,8 +41,10 @@ def test_reversed_encounter_fails_whole_pipeline_before_any_write(spark, data_di
 
 
 def test_gate_report_counts_planted_defects(spark, data_dir, out_dir):
+    some = F.crc32("PATIENT_ID") % 5 == 0
+
     def null_cost(df):
-        return df.withColumn("BASE_COST", F.when(F.monotonically_increasing_id() == 0, F.lit(None))
+        return df.withColumn("BASE_COST", F.when(some, F.lit(None))
                              .otherwise(F.col("BASE_COST")))
 
     def unmapped(df):
@@ -53,5 +56,6 @@ def test_gate_report_counts_planted_defects(spark, data_dir, out_dir):
     report = {(r.table_name, r.gate): r.violations for r in cleaning_jobs.cleaning_gates(spark, src).collect()}
     snf = spark.read.parquet(f"{data_dir}/sf0.001/encounters.parquet").filter("ENCOUNTERCLASS = 'snf'").count()
     assert report[("encounters", "category_mapped")] == snf
-    assert report[("procedures", "base_cost_non_negative")] <= 1
+    kept = clean_procedures(spark.read.parquet(f"{data_dir}/sf0.001/procedures.parquet")).filter(some).count()
+    assert report[("procedures", "base_cost_non_negative")] == kept > 0
     assert sum(v for (t, g), v in report.items() if t in {"patients", "payers", "claims"}) == 0
