@@ -1,17 +1,19 @@
-"""A word-pair language model with interpolated modified Kneser-Ney smoothing.
+"""A language model over groups of words with interpolated modified Kneser-Ney smoothing.
 
-Spark counts the words and word pairs of the training documents.  The model is kept as
-sorted hash arrays in the shared folder, which the scoring tasks map into memory, so
-it may be larger than a worker's memory and is read by all workers of a machine once.
+Spark counts the words of the training documents and every word with the ``order - 1``
+words before it.  The model is kept as sorted hash arrays in the shared folder, which the
+scoring tasks map into memory, so it may be larger than a worker's memory and is read by
+all workers of a machine once.
 
-The probability of a word is the discounted share of its pair among those of the word
-before, plus what the discounts leave times the word's continuation probability: the
-share of distinct words it follows, smoothed in the same way towards an even choice
-among all known words and one unknown.  Texts begin after a start mark and finish with
-an end mark, which is scored as a word.
+The probability of a word is the discounted share of its group among those that begin with
+the same words, plus what the discounts leave times the word's probability after one word
+less.  Shorter groups count the distinct words they follow instead of how often they occur,
+except at the start of a text, where only the start mark comes before.  The last step is an
+even choice among all known words and one unknown.  Texts begin after start marks and finish
+with an end mark, which is scored as a word.
 
-Words are told apart by 64-bit hashes.  A pair holds 32 bits of each of its words, so
-two words in four billion are taken for one another there, and only there.
+Words and groups are told apart by 64-bit hashes, a group's being made of its words' full
+hashes.  Counts are exact.
 
 Defined results: null and empty texts consist of the end mark.  With no training
 documents every word is unknown.  Repeated rows count and score like any others.
@@ -19,7 +21,7 @@ documents every word is unknown.  Repeated rows count and score like any others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -29,83 +31,97 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import HashTable, write_part
-from carelake.llm.blocks import Block, blocks, mix, unmix
+from carelake.llm.blocks import Block, blocks, mix
 from carelake.llm.staging import stage, stage_path
 from carelake.llm.workers import map_batches
 
 START, END = (mix(np.array([x], np.uint64))[0] for x in (1, 2))
+ORDER = 2
 PART_TOKENS = 1 << 20
-WORDS = (("count", "i8"), ("continuation", "f4"), ("left", "f4"), ("follows", "f4"))
-PAIRS = (("count", "u2"),)
+WORDS = (("count", "i8"), ("continuation", "f8"))
+GROUPS = (("count", "i8"),)
+CONTEXTS = (("follows", "i8"), ("left", "f8"))
 
 
-def _short(count: np.ndarray) -> np.ndarray:
-    """Counts in 16 bits: exact up to 256, then to three digits."""
-    return (count.astype(np.float32).view(np.uint32) + np.uint32(0x7FFF) >> np.uint32(16)).astype(np.uint16)
+def tokens(block: Block, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Word hashes with an end mark per text, after them the hashes one, two ... words before, and where the texts begin."""
+    words = np.insert(block.hashes(lower=True), block.first[1:], END)
+    first = block.first[:-1] + np.arange(len(block.first) - 1)
+    place = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
+    return [words, *[np.where(place >= i, np.roll(words, i), START) for i in range(1, order)]], first
 
 
-def _long(short: np.ndarray) -> np.ndarray:
-    return (short.astype(np.uint32) << np.uint32(16)).view(np.float32)
+def group_keys(words: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash per group of words, given the groups' first words, second words and so on."""
+    keys = words[0]
+    for word in words[1:]:
+        keys = mix(keys * np.uint64(0x9E3779B97F4A7C13) + word)
+    return keys
 
 
-def tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes with an end mark per text, the hash before each, and where the texts begin."""
-    words = np.insert(block.hashes(lower=True), block.first[1:], END)
-    first = block.first[:-1] + np.arange(len(block.first) - 1)
-    before = np.append(START, words[:-1])
-    before[first] = START
-    return words, before, first
+def _part(keys: np.ndarray, bits: int) -> np.ndarray:
+    return keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
+
+
+def _part_of(key: str, bits: int) -> Column:
+    return F.shiftrightunsigned(key, 64 - bits) if bits else F.lit(0).cast("long")
+
+
+def _write(folder: str, bits: int, keys: np.ndarray, columns: list[np.ndarray]) -> None:
+    """Write all parts that some sorted keys belong to."""
+    part = _part(keys, bits)
+    begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    for a, b in zip(begin, [*begin[1:], len(keys)]):
+        write_part(folder, int(part[a]), keys[a:b], [c[a:b] for c in columns])
 
 
-def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(before & np.uint64(0xFFFFFFFF00000000) | words >> np.uint64(32))
+def _names(order: int) -> list[str]:
+    return [f"w{i}" for i in range(order)]
 
 
-def _counted(docs: DataFrame, text: str, pairs: bool) -> DataFrame:
-    """Word or pair hashes with their counts in a batch of texts."""
+def _counted(docs: DataFrame, text: str, order: int, bits: int = 0) -> DataFrame:
+    """Groups of words with their counts in a batch of texts, and the part of the model they belong to."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for block in blocks(batch.column(0)):
-                words, before, _ = tokens(block)
-                found.append(pair_keys(before, words) if pairs else words)
-            keys, count = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(count)], names=["key", "n"])
+            found = [[np.zeros(0, np.uint64)] * order]
+            found += [tokens(block, order)[0][::-1] for block in blocks(batch.column(0))]
+            words = [np.concatenate(w) for w in zip(*found)]
+            keys, at, count = np.unique(group_keys(words), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(_part(keys, bits).view(np.int64)), *[pa.array(w[at].view(np.int64)) for w in words],
+                                              pa.array(count)], names=["part", *_names(order), "n"])
 
-    return map_batches(docs.select(text), run, "key bigint,n bigint")
+    return map_batches(docs.select(text), run, "part bigint," + ",".join(f"{w} bigint" for w in _names(order)) + ",n bigint")
 
 
-def _store_pairs(counted: DataFrame, folder: str, bits: int) -> DataFrame:
-    """Write all pairs with their counts.  Returns, per part, what each word was seen with.
+def _store_groups(counted: DataFrame, folder: str, bits: int, order: int) -> DataFrame:
+    """Write all groups with their counts.  Returns each one's context (the key of all words but the last) and count, its words
+    but the first, and the part that those belong to."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if got is None or not len(got):
+            return
+        words, count = [got[w].to_numpy().view(np.uint64) for w in _names(order)], got["n"].to_numpy()
+        row = np.argsort(keys := group_keys(words))
+        keys, first = np.unique(keys[row], return_index=True)
+        count, words = np.add.reduceat(count[row], first), [w[row[first]] for w in words]
+        _write(folder, bits, keys, [count])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(a.view(np.int64)) for a in (group_keys(words[:-1]), count, _part(group_keys(words[1:]), bits), *words[1:])],
+            names=["context", "n", "part", *_names(order - 1)])
 
-    ``role`` "before": how many distinct words follow it once, twice and more often; "after": how many
-    distinct words it follows; "counts": how many pairs were seen 1, 2, 3 and 4 times.
-    """
-    def rows(role: str, ids: np.ndarray, *numbers: np.ndarray) -> pa.RecordBatch:
-        numbers = [*numbers, *[np.zeros(len(ids), np.int64)] * (3 - len(numbers))]
-        return pa.RecordBatch.from_arrays([pa.array([role] * len(ids), pa.string()), pa.array(ids.astype(np.int64)), *[
-            pa.array(n.astype(np.int64)) for n in numbers]], names=["role", "id", "n1", "n2", "n3"])
+    return map_batches(counted.repartition("part"), run, "context bigint,n bigint,part bigint," + ",".join(f"{w} bigint" for w in _names(order - 1)))
 
+
+def _store_rows(rows: DataFrame, folder: str, bits: int, layout: tuple[tuple[str, str], ...]) -> None:
+    """Write a table of distinct keys with the values that the layout names."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = [(b.column(0).to_numpy().view(np.uint64), b.column(1).to_numpy()) for b in batches]
-        if not got:
-            return
-        order = np.argsort(keys := np.concatenate([k for k, _ in got]))
-        keys, first = np.unique(keys[order], return_index=True)
-        count = np.add.reduceat(np.concatenate([n for _, n in got])[order], first)
-        del got, order
-        part = keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
-        begin = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-        for a, b in zip(begin, [*begin[1:], len(keys)]):
-            write_part(folder, int(part[a]), keys[a:b], [_short(count[a:b])])
-        raw = unmix(keys)
-        before, at = np.unique(raw >> np.uint64(32), return_inverse=True)
-        yield rows("before", before, *[np.bincount(at, count == n if n < 3 else count >= 3, len(before)) for n in (1, 2, 3)])
-        yield rows("after", *np.unique(raw & np.uint64(0xFFFFFFFF), return_counts=True))
-        yield rows("counts", *np.unique(count[count <= 4], return_counts=True))
-
-    part = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0)
-    return map_batches(counted.repartition(part), run, "role string,id bigint,n1 bigint,n2 bigint,n3 bigint")
+        got = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if got is not None and len(got):
+            row = np.argsort(keys := got["key"].to_numpy().view(np.uint64))
+            _write(folder, bits, keys[row], [got[name].to_numpy()[row].astype(kind) for name, kind in layout])
+            yield pa.RecordBatch.from_arrays([pa.array([len(keys)])], names=["rows"])
+
+    map_batches(rows.repartition(_part_of("key", bits)), run, "rows bigint").agg(F.sum("rows")).collect()
 
 
 def discounts(seen: dict[int, int]) -> list[float]:
@@ -117,86 +133,86 @@ def discounts(seen: dict[int, int]) -> list[float]:
 
 @dataclass(frozen=True)
 class Model:
-    """Where a trained model lies, and its totals."""
+    """Where a trained model lies, its totals, the share of an unknown word, and the discounts of groups of two words and more."""
 
     folder: str
     bits: int
     tokens: int
     vocabulary: int
-    discounts: tuple[float, ...]
+    unknown: float
+    discounts: tuple[tuple[float, ...], ...]
 
+    @property
+    def order(self) -> int:
+        return len(self.discounts) + 1
 
-def train(docs: DataFrame, text: str = "text") -> Model:
-    """Count a model over all given documents and store it in the shared folder."""
-    spark = docs.sparkSession
-    folder = stage_path(spark, "language-model")
-    words = stage(_counted(docs, text, pairs=False).groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("n").alias("vocabulary")).first()
-    bits = max(0, (total["tokens"] // PART_TOKENS).bit_length())
 
-    met = stage(_store_pairs(_counted(docs, text, pairs=True), f"{folder}/pairs", bits), "pair-statistics") \
-        .groupBy("role", "id").agg(*[F.sum(c).alias(c) for c in ("n1", "n2", "n3")])
-    met = stage(met, "word-statistics")
-    taken = discounts({r["id"]: r["n1"] for r in met.filter("role = 'counts'").collect()})
-    after = met.filter("role = 'after'").select(F.col("id").alias("_after"), F.col("n1").alias("distinct"))
-    whole = after.agg(F.coalesce(F.sum("distinct"), F.lit(0)).alias("pairs"),
-                      *[F.count_if(F.col("distinct") == i).alias(f"s{i}") for i in (1, 2, 3, 4)],
-                      F.count_if(F.col("distinct") >= 3).alias("more")).first()
-    less = discounts({i: whole[f"s{i}"] for i in (1, 2, 3, 4)})
-    pairs = max(1, whole["pairs"])
-    even = (less[0] * whole["s1"] + less[1] * whole["s2"] + less[2] * whole["more"]) / pairs / (total["vocabulary"] + 1)
-
-    def discounted(n: Column, by: list[float]) -> Column:
-        return n - F.when(n == 1, by[0]).when(n == 2, by[1]).otherwise(by[2])
-
-    before = met.filter("role = 'before'").select(
-        F.col("id").alias("_before"), sum(F.col(f"n{i + 1}") * taken[i] for i in range(3)).alias("taken"))
-    start = spark.range(1).select(F.lit(int(START.view(np.int64))).alias("key"), F.lit(0).cast("long").alias("n"))
-    short = F.shiftrightunsigned("key", 32)
-    texts = F.lit(words.filter(F.col("key") == int(END.view(np.int64))).agg(F.max("n")).first()[0] or 0)
-    follows = F.when(F.col("key") == int(START.view(np.int64)), texts).otherwise(F.col("n"))
-    table = words.unionByName(start).withColumn("short", short).join(before, F.col("short") == F.col("_before"), "left") \
-        .join(after, F.col("short") == F.col("_after"), "left").select(
-        "key", "n", (F.coalesce(discounted(F.col("distinct"), less) / pairs, F.lit(0.0)) + even).alias("continuation"),
-        F.coalesce(F.try_divide("taken", follows), F.lit(1.0)).alias("left"), follows.cast("double").alias("follows"))
+def _discounts(groups: DataFrame) -> list[float]:
+    seen = groups.agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
+    return discounts({i: seen[f"n{i}"] for i in (1, 2, 3, 4)})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if got is not None and len(got):
-            keys = got["key"].to_numpy().view(np.uint64)
-            part = keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
-            for p in np.unique(part):
-                own = part == p
-                write_part(f"{folder}/words", int(p), keys[own], [
-                    got[c].to_numpy()[own].astype(kind) for c, (_, kind) in zip(("n", "continuation", "left", "follows"), WORDS)])
-            yield pa.RecordBatch.from_arrays([pa.array([len(keys)])], names=["words"])
 
-    part = F.shiftrightunsigned("key", 64 - bits) if bits else F.lit(0)
-    map_batches(table.repartition(part), run, "words bigint").agg(F.sum("words")).collect()
-    return Model(folder, bits, total["tokens"], total["vocabulary"], tuple(taken))
+def _taken(less: list[float]) -> Column:
+    """What the discounts take from a count."""
+    return F.when(F.col("n") == 1, less[0]).when(F.col("n") == 2, less[1]).otherwise(less[2])
+
+
+def train(docs: DataFrame, text: str = "text", order: int = ORDER) -> Model:
+    """Count a model of groups of up to ``order`` words (two at least) over all given documents; store it in the shared folder."""
+    if order < 2:
+        raise ValueError("order must be 2 or more")
+    folder = stage_path(docs.sparkSession, "language-model")
+    words = stage(_counted(docs, text, 1).groupBy(F.col("w0").alias("key")).agg(F.sum("n").alias("count")), "word-counts")
+    total = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("count").alias("vocabulary")).first()
+    bits = max(0, (total["tokens"] // PART_TOKENS).bit_length())
+
+    counted, taken = _counted(docs, text, order, bits), []
+    for size in range(order, 1, -1):
+        groups = stage(_store_groups(counted, f"{folder}/groups-{size}", bits, size), f"groups-{size}")
+        taken.append(less := _discounts(groups))
+        _store_rows(groups.groupBy(F.col("context").alias("key")).agg(
+            F.sum("n").alias("follows"), (F.sum(_taken(less)) / F.sum("n")).alias("left")), f"{folder}/contexts-{size}", bits, CONTEXTS)
+        # Before a start mark stand only start marks, so what begins with one keeps its count.
+        starts = F.col("w0") == int(START.view(np.int64))
+        counted = groups.select("part", *_names(size - 1), F.when(starts, F.col("n")).otherwise(1).cast("long").alias("n"))
+
+    after = stage(counted.groupBy(F.col("w0").alias("key")).agg(F.sum("n").alias("n")), "word-continuations")
+    less = _discounts(after)
+    whole = after.agg(F.sum("n").alias("n"), F.sum(_taken(less)).alias("taken")).first()
+    unknown = (whole["taken"] / whole["n"] if whole["n"] else 1.0) / (total["vocabulary"] + 1)
+    _store_rows(words.join(after, "key").select("key", "count", ((F.col("n") - _taken(less)) / (whole["n"] or 1) + unknown).alias("continuation")),
+                f"{folder}/words", bits, WORDS)
+    return Model(folder, bits, total["tokens"], total["vocabulary"], unknown, tuple(map(tuple, taken[::-1])))
 
 
 @lru_cache(maxsize=1)
-def opened(model: Model) -> tuple[HashTable, HashTable]:
-    """A model's words and pairs, mapped once per worker."""
-    return HashTable(f"{model.folder}/words", model.bits, WORDS), HashTable(f"{model.folder}/pairs", model.bits, PAIRS)
-
-
-def probabilities(model: Model, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of every word after the one before it, and the words' own training counts."""
-    known_words, known_pairs = opened(model)
-    unique, at = np.unique(np.concatenate([words, before]), return_inverse=True)
-    word = known_words.find(unique)
-    now, last = at[:len(words)], at[len(words):]
-    unique, at = np.unique(pair_keys(before, words), return_inverse=True)
-    count = _long(known_pairs.find(unique)["count"])[at].astype(float)
-    taken = np.array([0.0, *model.discounts])[np.minimum(count, 3).astype(int)]
-    follows = word["follows"][last].astype(float)
-    seen = follows > 0
-    # Words unknown in training continue nothing and get the even share, as the unknown word does.
-    unknown = known_words.find(np.array([START]))["continuation"][0] or 1.0
-    continuation = np.where(word["continuation"] > 0, word["continuation"], unknown)[now]
-    return (count - taken) * seen / np.maximum(follows, 1) + np.where(seen, word["left"][last], 1.0) * continuation, word["count"][now]
+def opened(model: Model) -> tuple[HashTable, list[tuple[HashTable, HashTable]]]:
+    """A model's words, and its groups and contexts by size, mapped once per worker."""
+    return HashTable(f"{model.folder}/words", model.bits, WORDS), [
+        (HashTable(f"{model.folder}/groups-{i}", model.bits, GROUPS), HashTable(f"{model.folder}/contexts-{i}", model.bits, CONTEXTS))
+        for i in range(2, model.order + 1)]
+
+
+def _find(table: HashTable, keys: np.ndarray) -> dict[str, np.ndarray]:
+    unique, at = np.unique(keys, return_inverse=True)
+    return {name: value[at] for name, value in table.find(unique).items()}
+
+
+def probabilities(model: Model, words: np.ndarray, *before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of every word after those before it, and the words' own training counts.
+
+    ``before`` holds the words one before, two before and so on; start marks stand for those not given.
+    """
+    known, groups = opened(model)
+    word = _find(known, words)
+    chance = np.where(word["count"] > 0, word["continuation"], model.unknown)
+    before = [*before, *[np.full(len(words), START)] * (model.order - 1 - len(before))]
+    for size, ((counts, contexts), less) in enumerate(zip(groups, model.discounts), 1):
+        context = group_keys(before[:size][::-1])
+        count, met = _find(counts, group_keys([context, words]))["count"], _find(contexts, context)
+        taken = np.array([0.0, *less])[np.minimum(count, 3)]
+        chance = np.where(met["follows"] > 0, (count - taken) / np.maximum(met["follows"], 1) + met["left"] * chance, chance)
+    return chance, word["count"]
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,8 +220,8 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
-                words, before, first = tokens(block)
-                chance, count = probabilities(model, words, before)
+                (words, *before), first = tokens(block, model.order)
+                chance, count = probabilities(model, words, *before)
                 alone = np.log10((count + 1) / (model.tokens + model.vocabulary + 1))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.rows.start, len(first)), pa.array(np.diff(np.append(first, len(words)))),
