@@ -36,7 +36,7 @@ from carelake.llm.staging import stage, stage_path
 from carelake.llm.workers import map_batches
 
 START, END = (mix(np.array([x], np.uint64))[0] for x in (1, 2))
-ORDER = 2
+ORDER = 3
 PART_TOKENS = 1 << 20
 WORDS = (("count", "i8"), ("continuation", "f8"))
 GROUPS = (("count", "i8"),)
