@@ -1,17 +1,23 @@
-"""Remove lines that repeat an earlier line, exactly or within one edit.
+"""Remove lines that repeat an earlier line, exactly or within a few edits.
 
-A line is removed when the same line, or one that differs by a single inserted,
-deleted or replaced character, stands earlier in the corpus (smaller document id,
-or higher up in the same document).  Lines under ``min_chars`` characters stay, as
+A line is removed when the same line, or one that differs by a few inserted, deleted
+or replaced characters, stands earlier in the corpus (smaller document id, or higher
+up in the same document).  One edit is allowed, and in longer lines one for every
+``chars_per_edit`` characters of the shorter line.  Lines under ``min_chars`` characters stay, as
 one edit makes unrelated short lines equal.
 
-Equal lines meet by hash.  For near ones, every line would have a variant for each
+Equal lines meet by hash.  For those one edit apart, every line would have a variant for each
 deleted character; so first each line gets a few keys that leave out a quarter of it.
 Lines one edit apart share such a key, and few others do.  Only lines with a partner
 emit their deletion variants, equal variants are joined, and the edit distance of what
 they propose is verified.  Groups are reduced to their earliest member, so no pairs
 are listed within a group.
 
+With more edits the variants would be too many.  But lines that allow two edits or more
+are so long that some stretch of a known length is the same in both.  The smallest hash
+within each such stretch is a key that both lines have, wherever the stretch stands.
+Lines that share a key and are about equally long are compared in full.
+
 Defined results: null texts stay null and empty ones empty.  Documents whose lines all
 go keep an empty text.  Rows with equal ids count as one document for what is earlier;
 rows with a null id keep their lines.
@@ -25,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from carelake.llm.blocks import mix, powers
 from carelake.llm.staging import number_rows, stage
@@ -32,6 +39,7 @@ from carelake.llm.workers import map_batches
 
 MIN_CHARS = 20
 SEGMENTS = 4
+CHARS_PER_EDIT = 50
 BLOCK_CHARS = 1 << 19
 
 
@@ -171,20 +179,85 @@ def _near_repeats(docs: DataFrame, lines: DataFrame, key: str, text: str) -> Dat
     return pairs.join(late, "late").join(early, "early").filter(F.levenshtein("a", "b", 1) >= 0).select("line").distinct()
 
 
-def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+def _stretch(chars_per_edit: int) -> tuple[int, int]:
+    """Characters in a row that lines within two edits or more have in common, and how many hashes are taken from them."""
+    stretch = -(-2 * (chars_per_edit - 1) // 3)
+    return stretch, stretch - stretch * 3 // 5
+
+
+def _stretch_keys(docs: DataFrame, text: str, chars_per_edit: int) -> DataFrame:
+    """Keys of the lines that allow two edits: hash and length of the line, and the smallest hash in each of its stretches.
+
+    ``at`` is where the first stretch with that hash starts, less than ``window`` characters before any other.
+    """
+    stretch, window = _stretch(chars_per_edit)
+    size = stretch - window + 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in _text_blocks(batch.column(0)):
+                chars, starts, ends, _, _ = _lines(texts)
+                long = ends - starts >= 2 * chars_per_edit
+                starts, ends = starts[long], ends[long]
+                if not len(starts):
+                    continue
+                lines, once = np.unique(chars.without(starts, starts, starts, ends), return_index=True)
+                starts, length = starts[once], (ends - starts)[once]
+                at = np.arange(len(chars.points) - size + 1)
+                least, span = chars.without(at, at, at, at + size), 1
+                while span < window:
+                    step = min(span, window - span)
+                    least, span = np.minimum(least[:-step], least[step:]), span + step
+                places = length - stretch + 1
+                owner = np.repeat(np.arange(len(starts)), places)
+                offset = np.arange(len(owner)) - np.repeat(np.cumsum(places) - places, places)
+                at, order = starts[owner] + offset, np.arange(len(owner))
+                changed = np.maximum.accumulate(np.where((offset == 0) | (least[at] != least[at - 1]), order, 0))
+                new = (order - changed) % window == 0
+                yield pa.RecordBatch.from_arrays([pa.array(lines[owner[new]].view(np.int64)), pa.array(length[owner[new]].astype(np.int32)),
+                                                  pa.array(offset[new].astype(np.int32)), pa.array(least[at[new]].view(np.int64))],
+                                                 names=["line", "length", "at", "part"])
+
+    return map_batches(docs.select(text), run, "line bigint,length int,at int,part bigint")
+
+
+def _far_repeats(docs: DataFrame, lines: DataFrame, key: str, text: str, chars_per_edit: int) -> DataFrame:
+    """Hashes of distinct lines that are within their allowed edits, two or more, of an earlier line."""
+    by_length = Window.partitionBy("part").orderBy("length")
+    closest = F.least(F.col("length") - F.lag("length").over(by_length), F.lead("length").over(by_length) - F.col("length"))
+    keyed = _stretch_keys(docs.filter(F.col(key).isNotNull()), text, chars_per_edit).withColumn("closest", closest)
+    keyed = stage(keyed.filter(F.col("closest") <= F.expr(f"length div {chars_per_edit}")).drop("closest").distinct(), "line-stretches")
+    edits = f"least(x.length, y.length) div {chars_per_edit}"
+    keyed = stage(keyed.alias("x").join(keyed.alias("y"), F.expr(
+        f"x.part = y.part and x.line != y.line and abs(x.length - y.length) <= {edits} and abs(x.at - y.at) < {edits} + {_stretch(chars_per_edit)[1]}"),
+        "left_semi").select("line", "part").distinct(), "shared-stretches")
+    numbered = number_rows(lines.select("line", "doc", "number").join(keyed.select("line").distinct(), "line").withColumn("slots", F.lit(0)),
+                           ["doc", "number"], "lines-with-stretch")
+    said = keyed.join(stage(_fetch(docs, numbered, key, text), "far-lines").drop("slots"), "line")
+    said = said.select("part", "line", "place", "said", F.char_length("said").alias("length"))
+    # The comparison is part of the join: a line is done at its first match, and no pairs are put out.
+    # Both sides use the same columns, so that they are shuffled once.
+    return said.alias("x").join(said.alias("y"), F.expr(
+        f"x.part = y.part and x.line != y.line and y.place < x.place and abs(x.length - y.length) <= {edits} "
+        f"and levenshtein(x.said, y.said, cast({edits} as int)) >= 0"), "left_semi").select("line").distinct()
+
+
+def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
+                   chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """Per document, the hashes of its lines that stand earlier in another document or are near an earlier line."""
     lines = stage(_distinct_lines(docs, key, text, min_chars), "document-lines")
     first = stage(lines.groupBy("line").agg(
         F.min("doc").alias("doc"), F.min_by("number", "doc").alias("number"), F.count(F.lit(1)).alias("documents"),
         *[F.min(f"k{i}").alias(f"k{i}") for i in range(SEGMENTS)]), "distinct-lines")
-    near = _near_repeats(docs, first, key, text).withColumn("near", F.lit(True))
+    near = _near_repeats(docs, first, key, text).union(_far_repeats(docs, first, key, text, chars_per_edit)).distinct().withColumn("near", F.lit(True))
     repeats = first.join(near, "line", "left").filter("near or documents > 1").select(
         "line", F.when(F.col("near").isNull(), F.col("doc")).alias("keeper"))
     return lines.select("line", "doc").join(repeats, "line").filter("keeper is null or doc != keeper") \
         .groupBy("doc").agg(F.collect_set("line").alias("lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
+                        chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """The documents without repeated lines, in their own columns, and ``n_removed``, the number of lines taken out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -211,7 +284,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
             columns[place], columns[drop] = pa.array(bodies, batch.schema.field(place).type), pa.array(removed)
             yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:drop], "n_removed"])
 
-    gone = repeated_lines(docs, key, text, min_chars).select(F.col("doc").alias("_doc"), F.col("lines").alias("_drop"))
+    gone = repeated_lines(docs, key, text, min_chars, chars_per_edit).select(F.col("doc").alias("_doc"), F.col("lines").alias("_drop"))
     joined = docs.join(gone, docs[key] == F.col("_doc"), "left").drop("_doc")
     schema = ",".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return map_batches(joined, run, f"{schema},n_removed bigint")
