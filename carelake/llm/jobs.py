@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, language_model, linededup, neardup, packing, passages, quality, secrets, sharding
+from carelake.llm import (decontamination, fill_in_middle, filter_audit, language_model, linededup, neardup, packing, passages, quality,
+                          secrets, sharding)
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,3 +73,15 @@ def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 7 == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
         language_model.perplexity(F.col("score"), F.col("n_tokens")).alias("perplexity"))
+
+
+def audit_filters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from every language in each of their 120 orders, step by step."""
+    return filter_audit.audit_filters(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet"))
+
+
+def make_fill_in_middle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's fill-in-the-middle example by digest, with the digest of the text restored from it."""
+    examples = fill_in_middle.fill_in_middle(_documents(spark, source_dir))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
