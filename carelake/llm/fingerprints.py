@@ -41,7 +41,7 @@ def terms(text: Column) -> Column:
 def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's fingerprint as two 64-bit halves, ``high`` and ``low``."""
     votes = docs.select(key, F.explode_outer(terms(F.col(text))).alias("term")) \
-        .select(key, F.xxhash64("term").alias("high"), F.xxhash64("term", F.lit(1)).alias("low"), F.least(F.char_length("term"), F.lit(MAX_WEIGHT)).cast("long").alias("weight"))
+        .select(key, F.xxhash64("term").alias("high"), F.xxhash64("term", F.lit(1)).alias("low"), F.least(F.coalesce(F.char_length("term"), F.lit(0)), F.lit(MAX_WEIGHT)).cast("long").alias("weight"))
     # Bit i and bit i + 32 of a half are counted in one number.  A text's weights add up to less than 2^31.
     pair = 1 << 32 | 1
     summed = votes.groupBy(key).agg(
