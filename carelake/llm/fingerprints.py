@@ -78,7 +78,7 @@ def _blocks(radius: int, prefix: str = "") -> list[str]:
         if a < 64 < b:
             return f"shiftleft({bits(64, b)}, {64 - a}) | {bits(a, 64)}"
         half, a, b = ("low", a, b) if b <= 64 else ("high", a - 64, b - 64)
-        return f"(shiftrightunsigned({prefix}{half}, {a}) & {(1 << b - a) - 1}L)"
+        return f"(shiftrightunsigned({prefix}{half}, {a}) & {(1 << b - a) - 1 if b - a < 64 else -1}L)"
 
     return [f"({bits(a, b)})" for a, b in zip(bounds, bounds[1:])]
 
