@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from carelake.plans import (
     cleaning_jobs,
+    exchange_jobs,
     model_jobs,
     report_jobs,
     star_jobs,
@@ -48,6 +49,7 @@ JOBS = {
     "receivables_aging": view_jobs.receivables_aging,
     "high_risk_patients": view_jobs.high_risk_patients,
     "admission_trend": report_jobs.admission_trend,
+    "admission_forecast": report_jobs.admission_forecast,
     "demographic_mix": report_jobs.demographic_mix,
     "readmissions_30d": report_jobs.readmissions_30d,
     "readmissions_by_category": report_jobs.readmissions_by_category,
@@ -75,11 +77,13 @@ JOBS = {
     "condition_pairs": report_jobs.condition_pairs,
     "load_conversion_errors": warehouse_jobs.load_conversion_errors,
     "refresh_dashboard": view_jobs.refresh_dashboard,
+    "import_csv_exports": exchange_jobs.import_csv_exports,
     "build_star": star_jobs.build_star,
     "admissions_by_date_role": star_jobs.admissions_by_date_role,
     "build_layers": star_jobs.build_layers,
     "stream_encounter_ingest": stream_jobs.stream_encounter_ingest,
     "stream_daily_admissions": stream_jobs.stream_daily_admissions,
+    "stream_readmission_alerts": stream_jobs.stream_readmission_alerts,
     "stream_claim_balances": stream_jobs.stream_claim_balances,
     "claims_upsert": stream_jobs.claims_upsert,
     "readmission_risk_model": model_jobs.readmission_risk_model,

@@ -925,6 +925,32 @@ SELECT * FROM encounters_clean
 WHERE Id IS NOT NULL AND START IS NOT NULL AND STOP IS NOT NULL AND STOP >= START
   AND ENCOUNTER_CATEGORY IS NOT NULL AND TOTAL_CLAIM_COST >= 0 AND PAYER_COVERAGE >= 0"""
 
+READMISSION_ALERTS = BASE + """, stays AS (
+  SELECT * FROM encounters_clean
+  WHERE ENCOUNTER_CATEGORY = 'Inpatient' AND STOP >= START AND Id IS NOT NULL AND TOTAL_CLAIM_COST >= 0 AND PAYER_COVERAGE >= 0
+)
+SELECT a.Id AS encounter_id, a.PATIENT_ID AS patient_id, a.DEPARTMENT_ID AS department_id, a.START AS admitted_at,
+       b.Id AS previous_encounter_id, CAST(floor((epoch(a.START) - epoch(b.STOP)) / 86400) AS INTEGER) AS days_since_discharge
+FROM stays a JOIN stays b ON b.PATIENT_ID = a.PATIENT_ID AND b.STOP < a.START AND a.START <= b.STOP + INTERVAL 2592000 SECOND
+QUALIFY row_number() OVER (PARTITION BY a.Id ORDER BY b.STOP DESC, b.Id DESC) = 1"""
+
+
+def _column_contents(table: str, column: str) -> str:
+    filled = f"FILTER ({column} IS NOT NULL AND {column} NOT IN {_MISSING})"
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows, count(*) {filled} AS filled, "
+            f"CAST(COALESCE(sum(length({column})) {filled}, 0) AS BIGINT) AS characters, "
+            f"CAST(COALESCE(sum(length({column}) - length(replace({column}, chr(10), ''))) {filled}, 0) AS BIGINT) AS line_breaks FROM {table}")
+
+
+_SIDE_COLUMNS = {
+    "visit_clearances": ["ENCOUNTER_ID", "CHECKED_AT", "ELIGIBILITY", "PAYMENT_ON_FILE", "OLD_BALANCE", "REMINDERS", "NOTE"],
+    "discharge_checks": ["ENCOUNTER_ID", "CHECKED_AT", "LIVING", "MEDICINES", "MOBILITY", "FOLLOW_UP"],
+    "diagnosis_names": ["CODE", "DESCRIPTION"],
+}
+
+COLUMN_CONTENTS = "\nUNION ALL\n".join(
+    _column_contents(t, c) for t, columns in {**_RAW_COLUMNS, **_SIDE_COLUMNS}.items() for c in columns)
+
 DAILY_ADMISSIONS_BY_DEPARTMENT = BASE + """
 SELECT CAST(START AS DATE) AS admit_date, DEPARTMENT_ID AS department_id, count(*) AS admissions,
        CAST(sum(TOTAL_CLAIM_COST) AS DECIMAL(25,2)) AS cost, count(DISTINCT PATIENT_ID) AS patients
@@ -1020,6 +1046,8 @@ QUERIES: dict[str, str] = {
     "claims_upsert": LATEST_BILLED_CLAIMS,
     "stream_encounter_ingest": ACCEPTED_ENCOUNTERS,
     "stream_daily_admissions": DAILY_ADMISSIONS_BY_DEPARTMENT,
+    "stream_readmission_alerts": READMISSION_ALERTS,
+    "import_csv_exports": COLUMN_CONTENTS,
     "stream_claim_balances": CLAIM_BALANCE_STATE,
     "payer_aging": PAYER_AGING,
     "readmissions_by_payer": READMISSIONS_BY_PAYER,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.config import DEFAULT_CONFIG, PipelineConfig
-from carelake.operators import episodes, kpis, ledger
+from carelake.operators import episodes, forecast, kpis, ledger
 from carelake.plans.common import cleaned, windowed
 
 # Overrides used by the default classification report: exact condition names
@@ -29,6 +29,11 @@ def admission_trend(spark: SparkSession, source_dir: str, config: PipelineConfig
                                 config.window_start, config.window_end)
 
 
+def admission_forecast(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Expected inpatient admissions per department and month of the year after the reporting window."""
+    return forecast.admission_forecast(cleaned(spark, source_dir, "encounters", config), config.window_end.year + 1)
+
+
 def demographic_mix(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct patients seen and their share by age group, gender and race."""
     return kpis.demographic_mix(windowed(spark, source_dir, "encounters", config),

@@ -25,6 +25,8 @@ RAW_TABLES = (
     "claims",
     "claims_transactions",
 )
+# Tables that come with the exports but aren't cleaned.
+SIDE_TABLES = ("visit_clearances", "discharge_checks", "diagnosis_names")
 DIMENSIONS = ("patients", "providers", "organizations", "payers")
 FACTS = ("encounters", "conditions", "procedures", "claims", "claims_transactions")
 
@@ -67,6 +69,11 @@ def _resolve(spark: SparkSession, source_dir: str, name: str) -> tuple[str, str]
     return "parquet", f"{base}/{name}"
 
 
+def has_raw_table(spark: SparkSession, source_dir: str, name: str) -> bool:
+    """Whether a folder holds a table."""
+    return path_exists(spark, _resolve(spark, source_dir, name)[1])
+
+
 def conform_text(df: DataFrame, name: str) -> DataFrame:
     """Cast every column to text and add expected columns the export lacks."""
     present = set(df.columns)
@@ -78,23 +85,29 @@ def conform_text(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV export: quoted fields, doubled quotes, line breaks in quotes, every column text.
+def read_csv_cells(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """Read headed CSV exports: quoted fields, doubled quotes, line breaks in quotes, every column text.
 
     A file whose fields may hold line breaks can't be split, so each file is one
     task: deliver large exports as a folder of many files.
 
-    The header decides column names (not positions), and the reader's
-    missing-value tokens become nulls.
+    The header decides column names (not positions).  ``line_sep`` is what ends a record;
+    without it the reader guesses, and takes a carriage return inside a field for the end of
+    one where that is the first it meets.
     """
-    df = (
+    reader = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .csv(path)
     )
+    return (reader.option("lineSep", line_sep) if line_sep else reader).csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV exports with the reader's missing-value tokens turned into nulls."""
+    df = read_csv_cells(spark, path)
     return df.select(
         *[F.when(~F.col(c).isin(*MISSING_TOKENS), F.col(c)).alias(c) for c in df.columns]
     )
@@ -108,7 +121,3 @@ def read_raw_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame
     else:
         df = spark.read.parquet(path)
     return conform_text(df, name)
-
-
-def read_raw_tables(spark: SparkSession, source_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:
-    return {n: read_raw_table(spark, source_dir, n) for n in names}

@@ -25,11 +25,12 @@ def observe(df: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Obser
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None,
-                metrics: dict[str, Column] | None = None) -> dict:
+                metrics: dict[str, Column] | None = None, max_records: int = 0) -> dict:
     """Write ``df`` to ``path`` and return ``{"rows": n, **metrics}``.
 
     ``fmt`` is ``"parquet"`` (typed) or ``"csv"`` (headed, no index column,
-    quotes escaped by doubling).
+    quotes escaped by doubling, white space kept).  ``max_records`` starts a new
+    file after so many rows.
     """
     wanted = {"rows": F.count(F.lit(1))}
     wanted.update(metrics or {})
@@ -37,9 +38,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     writer = observed.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if max_records:
+        writer = writer.option("maxRecordsPerFile", max_records)
     if fmt == "csv":
         (writer.option("header", True)
          .option("escape", '"')
+         .option("emptyValue", "")
+         .option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False)
          .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
          .option("dateFormat", "yyyy-MM-dd")
          .csv(path))
@@ -50,15 +56,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     return dict(obs.get)
 
 
-def write_csv(df: DataFrame, path: str) -> int:
-    return int(write_table(df, path, "csv")["rows"])
-
-
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    return int(write_table(df, path, "parquet", partition_by)["rows"])
-
-
-def write_tables(tasks: list[tuple], max_parallel: int = 4) -> list[dict]:
+def write_tables(tasks: list[tuple], max_parallel: int = 4, max_records: int = 0) -> list[dict]:
     """Run several independent ``write_table`` calls as concurrent Spark jobs.
 
     Each task is ``(df, path, fmt, partition_by)``.  Small writes then share
@@ -67,7 +65,7 @@ def write_tables(tasks: list[tuple], max_parallel: int = 4) -> list[dict]:
     """
     def run(task):
         df, path, fmt, parts = task
-        return write_table(df, path, fmt, partition_by=parts)
+        return write_table(df, path, fmt, partition_by=parts, max_records=max_records)
 
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tasks)))) as pool:
         return list(pool.map(run, tasks))

@@ -121,9 +121,11 @@ def change_log_writer(path: str):
     return write
 
 
-def current_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+def current_rows(spark: SparkSession, root: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """The stored table with the latest change per key, brought up to date with the change log.
 
+    ``schema`` is that of the table when nothing has arrived yet.
+
     A version is named after the last batch it holds, and counts once its write is
     complete; older versions stay, so their readers aren't disturbed.
     """
@@ -132,7 +134,7 @@ def current_rows(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     held = int(version.split("-")[0]) if version else -1
     newer = [n for n in (int(name.split("=")[1]) for name in folder_names(spark, f"{root}/changes")) if n > held]
     if not newer:
-        return spark.read.parquet(f"{root}/current/{version}")
+        return spark.read.parquet(f"{root}/current/{version}") if version or not schema else spark.createDataFrame([], schema)
     rows = spark.read.option("basePath", f"{root}/changes").parquet(*[f"{root}/changes/_batch={n}" for n in newer]) \
         .withColumn("_batch", F.col("_batch").cast("long"))
     if version:

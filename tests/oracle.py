@@ -9,7 +9,7 @@ import math
 import duckdb
 
 RAW = ["patients", "providers", "organizations", "payers", "encounters", "conditions", "procedures", "claims",
-       "claims_transactions"]
+       "claims_transactions", "visit_clearances", "discharge_checks", "diagnosis_names"]
 
 
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
