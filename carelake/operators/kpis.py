@@ -190,8 +190,8 @@ def department_procedures(procedures: DataFrame, encounters: DataFrame) -> DataF
 def inpatient_census(encounters: DataFrame, beds: DataFrame | None = None) -> DataFrame:
     """Stays present per department and UTC date, from admission date to discharge date.
 
-    Each stay is expanded to its days (bounded by its length) and counted with
-    map-side partial aggregation.  Given ``beds`` (``department_id, beds``),
+    Arrivals and departures are counted per day and added up in order, so the rows
+    shuffled don't depend on how long stays are.  Given ``beds`` (``department_id, beds``),
     an ``occupancy`` column adds census ÷ beds; without it no utilization is
     reported.
     """
@@ -205,14 +205,20 @@ def inpatient_census(encounters: DataFrame, beds: DataFrame | None = None) -> Da
 
 
 def _census_counts(encounters: DataFrame) -> DataFrame:
-    adm = encounters.filter(is_admission(F.col("ENCOUNTER_CATEGORY")))
-    days = adm.select(
-        F.col("DEPARTMENT_ID").alias("department_id"),
-        F.to_date("START").alias("_first"),
-        F.explode(F.sequence(F.to_date("START"), F.to_date("STOP"))).alias("census_date"))
-    return days.groupBy("department_id", "census_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("census"),
-        F.count_if(F.col("census_date") == F.col("_first")).cast("bigint").alias("admissions"))
+    adm = encounters.filter(is_admission(F.col("ENCOUNTER_CATEGORY")) & F.col("START").isNotNull() & F.col("STOP").isNotNull())
+    first, last = F.to_date("START"), F.to_date("STOP")
+    changes = adm.select(F.col("DEPARTMENT_ID").alias("department_id"), F.inline(F.array(
+        F.struct(first.alias("census_date"), F.lit(1).alias("_change")), F.struct(F.date_add(last, 1).alias("census_date"), F.lit(-1).alias("_change")))))
+    # One row per department and day with a change, so its window holds no more rows than the calendar has days.
+    daily = changes.groupBy("department_id", "census_date").agg(
+        F.sum("_change").alias("_change"), F.count_if(F.col("_change") > 0).cast("bigint").alias("_arrived"))
+    by_day = Window.partitionBy("department_id").orderBy("census_date")
+    present = daily.select("department_id", "census_date", "_arrived", F.sum("_change").over(by_day).cast("bigint").alias("census"),
+                           F.lead("census_date").over(by_day).alias("_next")).filter("census > 0")
+    return present.select("department_id", F.col("census_date").alias("_first"), "census", "_arrived",
+                          F.explode(F.sequence("census_date", F.date_sub("_next", 1))).alias("census_date")) \
+        .select("department_id", "census_date", "census",
+                F.when(F.col("census_date") == F.col("_first"), F.col("_arrived")).otherwise(0).cast("bigint").alias("admissions"))
 
 
 def scorecard(encounters: DataFrame, dimension: DataFrame, key: str, id_name: str) -> DataFrame:

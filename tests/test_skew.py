@@ -1,4 +1,4 @@
-"""Readmissions and episodes on a made-up table where one patient holds a third of all stays.
+"""Readmissions, episodes and star joins on made-up tables where one patient or hospital holds much of all rows.
 
 Results are checked against a brute-force pass in plain Python.
 """
@@ -9,6 +9,9 @@ import bisect
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
+from carelake.operators import star
 from carelake.operators.episodes import readmission_flags, stay_episodes
 
 DAY = dt.timedelta(days=1)
@@ -97,3 +100,26 @@ def test_prior_admissions_match_a_running_count(spark):
         want[r[0]] = by_patient.get(r[1], 0)
         by_patient[r[1]] = want[r[0]] + 1
     assert got == want
+
+
+def test_a_hospital_with_half_of_all_visits_is_dealt_to_many_tasks(spark):
+    # Visits made up for the test: half at one hospital, a tenth without one, some at hospitals that don't exist.
+    rows, pieces = 40_000, 64
+    visits = spark.range(rows).select(F.col("id").cast("string").alias("encounter_id"), F.expr(
+        "CASE WHEN id % 2 = 0 THEN 'h-large' WHEN id % 10 = 1 THEN NULL ELSE concat('h', id % 4000) END").alias("organization_id"))
+    hospitals = spark.range(3000).select(F.concat(F.lit("h"), F.col("id")).alias("Id")).union(spark.createDataFrame([("h-large",), (None,)], "Id string"))
+    split = star.frequent_ids(visits, ["organization_id"], pieces)["organization_id"]
+    assert list(split) == ["h-large"] and abs(split["h-large"] - pieces / 2) <= 1
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = star.mark_found(visits, "organization_id", hospitals, "found", "encounter_id", split, pieces)
+        per_task = sorted(r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect())
+        wrong = found.filter("found != coalesce(organization_id = 'h-large' OR try_cast(substr(organization_id, 2) AS int) < 3000, false)").count()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == rows and wrong == 0
+    assert len(per_task) == 8 and per_task[-1] < 3 * per_task[4]
