@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -93,6 +93,23 @@ WAREHOUSE: dict[str, TableSpec] = {
 
 WAREHOUSE_ORDER = ["Patients", "Encounters", "Conditions", "Procedures", "Claims"]
 
+PATIENT_PARTS = 32
+
+
+def patient_part(patient_id: str) -> Column:
+    """The part of a stored table that a patient's row is in."""
+    return F.lpad(F.pmod(F.xxhash64(patient_id), PATIENT_PARTS).cast("string"), 3, "0")
+
+
+def month_part(time: str) -> Column:
+    """The part of a stored table that a row of some month is in."""
+    return F.date_format(time, "yyyy-MM")
+
+
+def part_of(table: str) -> Column:
+    """How a stored table is divided: patients evenly, facts by month, as deliveries mostly touch a few months."""
+    return patient_part("Id") if table == "Patients" else month_part("SERVICEDATE" if table == "Claims" else "START")
+
 
 def _value_sql(df: DataFrame, col: WColumn) -> str:
     src = col.source or col.name
@@ -134,22 +151,17 @@ def loaded_rows(conformed: DataFrame) -> DataFrame:
     return conformed.filter(F.size("_reasons") == 0).drop("_reasons")
 
 
-def rejected_rows(conformed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows that break a constraint, with table name, record id and reasons."""
+def rejected_rows(conformed: DataFrame, spec: TableSpec, more: list[str] | None = None) -> DataFrame:
+    """Rows that break a constraint, with table name, record id and reasons, and ``more`` columns as they are."""
     record_id = F.col(spec.key) if spec.key else F.lit(None).cast("string")
     return conformed.filter(F.size("_reasons") > 0).select(
         F.lit(spec.name).alias("table_name"),
         record_id.alias("record_id"),
         F.col("_reasons").alias("reasons"),
-        *[F.col(c) for c in spec.column_names],
+        *[F.col(c) for c in [*spec.column_names, *(more or [])]],
     )
 
 
 def reject_reasons(rejected: DataFrame) -> DataFrame:
     """One row per rejected row and broken constraint."""
     return rejected.select("table_name", "record_id", F.explode("reasons").alias("reason"))
-
-
-def warehouse_view(cleaned: DataFrame, spec: TableSpec, loaded_at: dt.datetime) -> DataFrame:
-    """The rows a load of ``cleaned`` would write, without writing them."""
-    return loaded_rows(conform(cleaned, spec, loaded_at))

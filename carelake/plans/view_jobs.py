@@ -1,7 +1,8 @@
 """Reporting jobs over the warehouse: the three views and the reports built on them.
 
-Each reads the stored tables of ``warehouse_dir``; without one it computes the rows
-that a load of the source would store, stamped with the time of the query.
+Each reads the stored tables of ``warehouse_dir``.  Without one, views that show the load
+stamp read the source's own warehouse, which is loaded first if it never was; the others
+compute the rows that a load would store.
 """
 
 from __future__ import annotations
@@ -14,28 +15,35 @@ from pyspark.sql import functions as F
 from carelake.config import DEFAULT_CONFIG, PipelineConfig
 from carelake.operators import views
 from carelake.plans.cleaning_jobs import clean_raw_tables
-from carelake.plans.warehouse_jobs import audit_warehouse, load_tables, warehouse_path, warehouse_tables
+from carelake.plans.warehouse_jobs import (
+    audit_warehouse,
+    load_tables,
+    stored_warehouse,
+    warehouse_path,
+    warehouse_sources,
+    warehouse_tables,
+)
 from carelake.session import output_root
 
 
 def claims_summary(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
                    warehouse_dir: str | None = None) -> DataFrame:
     """One row per loaded claim with demographics, status and aging at ``as_of``."""
-    w = warehouse_tables(spark, source_dir, config, warehouse_dir=warehouse_dir)
+    w = stored_warehouse(spark, source_dir, config, warehouse_dir)
     return views.claims_summary(w["Claims"], w["Patients"], config.as_of)
 
 
 def patient_overview(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
                      warehouse_dir: str | None = None) -> DataFrame:
     """One row per loaded patient; each source row counted once."""
-    w = warehouse_tables(spark, source_dir, config, warehouse_dir=warehouse_dir)
+    w = stored_warehouse(spark, source_dir, config, warehouse_dir)
     return views.patient_overview(w["Patients"], w["Encounters"], w["Conditions"], config.as_of)
 
 
 def patient_overview_fanout(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
                             warehouse_dir: str | None = None) -> DataFrame:
     """Patient overview with costs multiplied by the patient's condition rows, as a join-first report gives them."""
-    w = warehouse_tables(spark, source_dir, config, warehouse_dir=warehouse_dir)
+    w = stored_warehouse(spark, source_dir, config, warehouse_dir)
     return views.patient_overview(w["Patients"], w["Encounters"], w["Conditions"], config.as_of,
                                   fanout=True)
 
@@ -73,6 +81,8 @@ VIEW_NAMES = {
     "vw_PatientOverview": patient_overview,
     "vw_DepartmentalPerformance": department_performance,
 }
+# The amount of each view that its control total adds up.
+CONTROL_AMOUNTS = {"vw_ClaimsSummary": "TOTAL_OUTSTANDING", "vw_PatientOverview": "TotalClaimCost", "vw_DepartmentalPerformance": "TotalClaims"}
 
 
 def register_views(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
@@ -98,12 +108,10 @@ def refresh_dashboard(spark: SparkSession, source_dir: str, out_dir: str | None
     lake = f"{output_root(spark, out_dir, source_dir)}/clean_raw_tables"
     root = warehouse_path(spark, source_dir, out_dir)
     # The lake's tables have passed their gates.
-    load_tables(spark, lake, root, replace(config, typed_lake=True))
+    load_tables(spark, warehouse_sources(spark, lake, replace(config, typed_lake=True)), root)
     failed = audit_warehouse(spark, source_dir, config, root).filter("Status = 'FAIL'").count()
     register_views(spark, source_dir, config, root)
-    totals = {"vw_ClaimsSummary": "TOTAL_OUTSTANDING", "vw_PatientOverview": "TotalClaimCost",
-              "vw_DepartmentalPerformance": "TotalClaims"}
     parts = [spark.table(view).agg(F.count(F.lit(1)).alias("rows"), F.sum(amount).cast("decimal(25,2)").alias("control_total"))
              .select(F.lit(view).alias("view_name"), "rows", "control_total", F.lit(failed).cast("long").alias("failed_checks"))
-             for view, amount in totals.items()]
+             for view, amount in CONTROL_AMOUNTS.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -1,8 +1,8 @@
 """Warehouse jobs: load, rejects, reconciliation, audit and key checks.
 
 The warehouse holds all cleaned patients and the windowed encounters,
-conditions, procedures (v1) and claims.  ``load_warehouse`` writes the five
-typed tables and their reject files, and the audit reads what was written.
+conditions, procedures (v1) and claims.  ``load_warehouse`` publishes the five
+typed tables and their rejects as one version, and the audit reads what was written.
 The views read a written warehouse when they are given its folder, and else the
 same rows computed lazily, which lets Catalyst prune every scan to the columns
 a view reads.
@@ -11,6 +11,7 @@ a view reads.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
@@ -29,12 +30,13 @@ from carelake.operators.warehouse import (
     WAREHOUSE_ORDER,
     conform,
     loaded_rows,
+    part_of,
     reject_reasons,
     rejected_rows,
 )
 from carelake.plans.common import cleaned, raw, windowed
 from carelake.session import ensure_utc, output_root
-from carelake.sources.paths import path_exists
+from carelake.sources import versions
 from carelake.sources.raw import FACTS, RAW_TABLES
 from carelake.sources.sinks import observe, write_tables
 
@@ -42,7 +44,8 @@ from carelake.sources.sinks import observe, write_tables
 log = logging.getLogger("carelake")
 
 
-def _now() -> dt.datetime:
+def load_time() -> dt.datetime:
+    """The stamp of rows loaded now."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -82,23 +85,33 @@ def warehouse_tables(spark: SparkSession, source_dir: str, config: PipelineConfi
                      loaded_at: dt.datetime | None = None, warehouse_dir: str | None = None) -> Mapping[str, DataFrame]:
     """The tables stored in ``warehouse_dir``, or without it the rows a load would store, as lazy DataFrames."""
     if warehouse_dir:
-        ensure_utc(spark)
-        return LazyTables({name: (lambda n=name: spark.read.parquet(f"{warehouse_dir}/{n}")) for name in WAREHOUSE_ORDER})
-    stamp = loaded_at or _now()
+        version = versions.latest(spark, warehouse_dir)
+        if version is None:
+            raise ValueError(f"no warehouse was loaded into {warehouse_dir}")
+        return stored_tables(spark, version)
+    stamp = loaded_at or load_time()
     return LazyTables({
         name: (lambda n=name: loaded_rows(conform(_source(spark, source_dir, n, config), WAREHOUSE[n], stamp)))
         for name in WAREHOUSE_ORDER})
 
 
-def warehouse_path(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> str:
-    """Where ``load_warehouse`` keeps the tables of a source."""
-    return f"{output_root(spark, out_dir, source_dir)}/warehouse"
+def stored_tables(spark: SparkSession, version: versions.Version) -> Mapping[str, DataFrame]:
+    """The five tables of one version."""
+    ensure_utc(spark)
+    return LazyTables({name: (lambda n=name: version.read(spark, n)) for name in WAREHOUSE_ORDER})
+
 
+def warehouse_path(spark: SparkSession, source_dir: str, out_dir: str | None = None, config: PipelineConfig = DEFAULT_CONFIG) -> str:
+    """Where ``load_warehouse`` keeps the tables of a source; other settings give another warehouse."""
+    settings = "" if config == DEFAULT_CONFIG else "-" + hashlib.sha1(repr(config).encode()).hexdigest()[:8]
+    return f"{output_root(spark, out_dir, source_dir)}/warehouse{settings}"
 
-def _stored(spark: SparkSession, source_dir: str, config: PipelineConfig, warehouse_dir: str | None) -> Mapping[str, DataFrame]:
-    """The stored warehouse of a source, which is loaded first if it never was."""
-    root = warehouse_dir or warehouse_path(spark, source_dir)
-    if not warehouse_dir and not all(path_exists(spark, f"{root}/{name}/_SUCCESS") for name in WAREHOUSE_ORDER):
+
+def stored_warehouse(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
+                     warehouse_dir: str | None = None) -> Mapping[str, DataFrame]:
+    """The tables stored in ``warehouse_dir``, or without it the source's own warehouse, which is loaded first if it never was."""
+    root = warehouse_dir or warehouse_path(spark, source_dir, config=config)
+    if not warehouse_dir and versions.latest(spark, root) is None:
         _load(spark, source_dir, None, config)
     return warehouse_tables(spark, source_dir, config, warehouse_dir=root)
 
@@ -110,28 +123,37 @@ def _gate_sources(spark, source_dir, config):
 
 
 def _load(spark: SparkSession, source_dir: str, out_dir: str | None, config: PipelineConfig,
-          write_loaded: bool = True) -> tuple[str, list[tuple]]:
+          write_loaded: bool = True) -> tuple[versions.Version, list[tuple]]:
     ensure_utc(spark)
     _gate_sources(spark, source_dir, config)
-    root = warehouse_path(spark, source_dir, out_dir)
-    return root, load_tables(spark, source_dir, root, config, write_loaded)
+    return load_tables(spark, warehouse_sources(spark, source_dir, config), warehouse_path(spark, source_dir, out_dir, config), write_loaded)
+
 
+def rejects(name: str) -> str:
+    """The stored table of the rows that a warehouse table rejected."""
+    return f"{name}_rejects"
 
-def load_tables(spark: SparkSession, source_dir: str, root: str, config: PipelineConfig,
-                write_loaded: bool = True) -> list[tuple]:
-    """Write the warehouse tables and rejects of sources that passed their gates; rows read, loaded and rejected per table."""
-    stamp = _now()
-    tasks, seen, kept = [], [], []
-    for name, src in warehouse_sources(spark, source_dir, config).items():
+
+def load_tables(spark: SparkSession, sources: Mapping[str, DataFrame], root: str, write_loaded: bool = True,
+                publish: bool = True) -> tuple[versions.Version, list[tuple]]:
+    """Write warehouse tables and rejects from sources that passed their gates, as one version.
+
+    Returns the version, and rows read, loaded and rejected per table.  Rejects alone are no version to publish.
+    """
+    stamp, version = load_time(), versions.following(root, versions.latest(spark, root))
+    tasks, seen, kept, schemas = [], [], [], {}
+    for name, src in sources.items():
         spec = WAREHOUSE[name]
         rows = conform(src, spec, stamp)
         if write_loaded:  # written in two parts, parsed once
             kept.append(rows.persist(StorageLevel.DISK_ONLY))
         conformed, obs = observe(rows, {"read": F.count(F.lit(1))})
         seen.append((name, obs))
-        tasks.append((rejected_rows(conformed, spec), f"{root}/_rejects/{name}", "parquet", None))
+        bad, good = rejected_rows(conformed, spec), loaded_rows(rows)
+        schemas |= {rejects(name): bad.schema, name: good.schema}
+        tasks.append((bad, f"{version.folder}/{rejects(name)}/{versions.PART}={versions.WHOLE}", "parquet", None))
         if write_loaded:
-            tasks.append((loaded_rows(rows), f"{root}/{name}", "parquet", None))
+            tasks.append((versions.parted(good, part_of(name)), f"{version.folder}/{name}", "parquet", [versions.PART]))
     try:
         written = iter(write_tables(tasks))
     finally:
@@ -143,15 +165,16 @@ def load_tables(spark: SparkSession, source_dir: str, root: str, config: Pipelin
         loaded = int(next(written)["rows"]) if write_loaded else None
         read = int(obs.get["read"])
         counts.append((name, read, loaded if loaded is not None else read - rejected, rejected))
-    return counts
+    version = versions.assembled(spark, version, schemas)
+    return versions.publish(spark, version) if write_loaded and publish else version, counts
 
 
 def load_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                    config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Load the five typed warehouse tables, diverting bad rows, and report counts.
 
-    Each table replaces its earlier copy, so a restart after a stop gives the
-    same tables.  Rejected rows go to ``_rejects/<Table>`` with every reason.
+    All tables come into force together as a new version; until then, and if the job stops
+    halfway, readers get the version before.  Rejected rows are stored with every reason.
     """
     started = time.perf_counter()
     _, counts = _load(spark, source_dir, out_dir, config)
@@ -164,8 +187,8 @@ def load_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = N
 def load_rejects(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                  config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every row the load rejects, once per constraint it breaks."""
-    root, _ = _load(spark, source_dir, out_dir, config, write_loaded=False)
-    parts = [reject_reasons(spark.read.parquet(f"{root}/_rejects/{n}")) for n in WAREHOUSE_ORDER]
+    version, _ = _load(spark, source_dir, out_dir, config, write_loaded=False)
+    parts = [reject_reasons(version.read(spark, rejects(n))) for n in WAREHOUSE_ORDER]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -183,14 +206,13 @@ def load_conversion_errors(spark: SparkSession, source_dir: str, out_dir: str |
 def reconcile_load(spark: SparkSession, source_dir: str, out_dir: str | None = None,
                    config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Source, loaded and rejected rows per warehouse table, counted independently."""
-    root, _ = _load(spark, source_dir, out_dir, config)
+    version, _ = _load(spark, source_dir, out_dir, config)
     sources = warehouse_sources(spark, source_dir, config)
     parts = []
     for name in WAREHOUSE_ORDER:
         src = sources[name].agg(F.count(F.lit(1)).alias("source_rows"))
-        loaded = spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("loaded_rows"))
-        rejected = spark.read.parquet(f"{root}/_rejects/{name}").agg(
-            F.count(F.lit(1)).alias("rejected_rows"))
+        loaded = version.read(spark, name).agg(F.count(F.lit(1)).alias("loaded_rows"))
+        rejected = version.read(spark, rejects(name)).agg(F.count(F.lit(1)).alias("rejected_rows"))
         counts = (src.select(F.lit(name).alias("table_name"), "source_rows")
                   .join(loaded.select(F.lit(name).alias("table_name"), "loaded_rows"), "table_name")
                   .join(rejected.select(F.lit(name).alias("table_name"), "rejected_rows"), "table_name"))
@@ -215,7 +237,7 @@ def audit_warehouse(spark: SparkSession, source_dir: str, config: PipelineConfig
 
     Reads ``warehouse_dir``, or without it the source's own warehouse.
     """
-    return audit_ops.audit(_stored(spark, source_dir, config, warehouse_dir), _now())
+    return audit_ops.audit(stored_warehouse(spark, source_dir, config, warehouse_dir), load_time())
 
 
 def audit_summary(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
@@ -227,7 +249,7 @@ def audit_summary(spark: SparkSession, source_dir: str, config: PipelineConfig =
 def check_keys(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG,
                warehouse_dir: str | None = None) -> DataFrame:
     """Null keys and unresolved foreign keys in the stored warehouse tables."""
-    return audit_ops.check_keys(_stored(spark, source_dir, config, warehouse_dir))
+    return audit_ops.check_keys(stored_warehouse(spark, source_dir, config, warehouse_dir))
 
 
 def orphan_rows(spark: SparkSession, source_dir: str,

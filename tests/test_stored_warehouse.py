@@ -11,13 +11,15 @@ from rawdata import copy_tables
 from carelake.config import DEFAULT_CONFIG
 from carelake.operators.cleaning import clean_conditions
 from carelake.plans import view_jobs, warehouse_jobs
+from carelake.sources import versions
 
 
 def test_dashboard_reads_the_stored_tables_and_damage_shows(spark, data_dir, out_dir):
     source = f"{data_dir}/sf0.001"
     first = {r.view_name: r for r in view_jobs.refresh_dashboard(spark, source, out_dir).collect()}
     root = warehouse_jobs.warehouse_path(spark, source, out_dir)
-    claims = spark.read.parquet(f"{root}/Claims")
+    stored = versions.latest(spark, root)
+    claims = stored.read(spark, "Claims")
     stamps = {r[0] for r in claims.select("LoadedAt").distinct().collect()}
     shown = spark.table("vw_ClaimsSummary")
     assert {r[0] for r in shown.select("LoadedAt").distinct().collect()} == stamps and len(stamps) == 1
@@ -26,7 +28,8 @@ def test_dashboard_reads_the_stored_tables_and_damage_shows(spark, data_dir, out
     before = {(r.CheckNumber, r.TableName): r.Status for r in warehouse_jobs.audit_warehouse(spark, source, warehouse_dir=root).collect()}
     assert sum(s == "FAIL" for s in before.values()) == first["vw_ClaimsSummary"].failed_checks
     # Damage made up for the test: one claim twice.
-    claims.limit(1).write.mode("append").parquet(f"{root}/Claims")
+    part = min(stored.parts["Claims"])
+    stored.read(spark, "Claims", [part]).limit(1).write.mode("append").parquet(f"{root}/{stored.parts['Claims'][part]}")
     after = {(r.CheckNumber, r.TableName): r.Status for r in warehouse_jobs.audit_warehouse(spark, source, warehouse_dir=root).collect()}
     assert before[2, "Claims"] == "PASS" and after[2, "Claims"] == "FAIL"
     again = {r.view_name: r for r in view_jobs.refresh_dashboard(spark, source, out_dir).collect()}
