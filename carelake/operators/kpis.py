@@ -360,3 +360,25 @@ def readmissions_by_payer(flags: DataFrame, payers: DataFrame) -> DataFrame:
                                        _ratio(r, n).alias("rate"))
     names = payers.select(F.col("Id").alias("payer_id"), F.col("NAME").alias("payer_name"))
     return g.join(names, "payer_id", "left").select("payer_id", "payer_name", "admissions", "readmitted", "rate")
+
+
+def revenue_leakage(encounters: DataFrame, claims: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Where money is lost between visit and payment, per department and payer of the visit.
+
+    Ledger lines are summed per claim and claims per visit before they meet it, so every visit, claim
+    and line counts once.  Claims and lines that lead to no visit are left out.
+    """
+    money = ["charges", "payments", "adjustments", "open_balance"]
+    lines = ledger.groupBy(F.col("CLAIM_ID").alias("_claim")).agg(
+        F.sum(F.when(F.col("TYPE") == "CHARGE", F.col("AMOUNT"))).alias("charges"), F.sum("PAYMENTS").alias("payments"), F.sum("ADJUSTMENTS").alias("adjustments"))
+    billed = claims.filter(F.col("APPOINTMENTID").isNotNull()).select(
+        F.col("Id").alias("_claim"), F.col("APPOINTMENTID").alias("_visit"), F.col("TOTAL_OUTSTANDING").alias("open_balance"))
+    bills = billed.join(lines, "_claim", "left").groupBy("_visit").agg(*[F.sum(c).alias(c) for c in money])
+    visits = encounters.select(F.col("Id").alias("_id"), F.col("DEPARTMENT_ID").alias("department_id"), F.col("PAYER_ID").alias("payer_id"), "TOTAL_CLAIM_COST")
+    unbilled = F.col("_visit").isNull()
+    totals = {"cost": F.sum("TOTAL_CLAIM_COST"), "unbilled_cost": F.sum(F.when(unbilled, F.col("TOTAL_CLAIM_COST"))), **{c: F.sum(c) for c in money}}
+    g = visits.join(bills, visits["_id"] == bills["_visit"], "left").groupBy("department_id", "payer_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("encounters"), F.count_if(unbilled).cast("bigint").alias("unbilled_encounters"),
+        *[F.coalesce(total, F.lit(0)).cast(SUM_TYPE).alias(name) for name, total in totals.items()])
+    return g.select("department_id", "payer_id", "encounters", "cost", "unbilled_encounters", "unbilled_cost", *money,
+                    _ratio(F.col("payments"), F.col("cost")).alias("collected_share"))

@@ -9,6 +9,7 @@ from carelake.plans import (
     report_jobs,
     star_jobs,
     stream_jobs,
+    summary_jobs,
     view_jobs,
     warehouse_jobs,
 )
@@ -71,6 +72,8 @@ JOBS = {
     "claim_status_mix": report_jobs.claim_status_mix,
     "approx_unique_patients": report_jobs.approx_unique_patients,
     "approx_cost_percentiles": report_jobs.approx_cost_percentiles,
+    "revenue_leakage": report_jobs.revenue_leakage,
+    "shared_patients": summary_jobs.shared_patients,
     "payer_aging": report_jobs.payer_aging,
     "readmissions_by_payer": report_jobs.readmissions_by_payer,
     "collection_curve": report_jobs.collection_curve,
@@ -88,5 +91,6 @@ JOBS = {
     "claims_upsert": stream_jobs.claims_upsert,
     "readmission_risk_model": model_jobs.readmission_risk_model,
     "condition_category_model": model_jobs.condition_category_model,
+    "categorize_diagnosis_catalog": model_jobs.categorize_diagnosis_catalog,
     "claim_nonpayment_model": model_jobs.claim_nonpayment_model,
 }

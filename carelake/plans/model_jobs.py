@@ -1,14 +1,17 @@
-"""Model jobs: readmission risk, condition-category suggestions, claim non-payment."""
+"""Model jobs: readmission risk, clinical categories of conditions and of the diagnosis catalog, claim non-payment."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.config import DEFAULT_CONFIG, PipelineConfig
-from carelake.models import categories, nonpayment, readmission
-from carelake.plans.common import cleaned
+from carelake.functions.clinical import RULE_SETS
+from carelake.functions.parsing import strip_qualifier
+from carelake.models import categories, diagnosis_words, nonpayment, readmission
+from carelake.plans.common import cleaned, raw
 from carelake.session import ensure_utc
 
 # Admissions and claims starting before this instant train the models; later ones are held out.
@@ -60,3 +63,10 @@ def claim_nonpayment_model(spark: SparkSession, source_dir: str, config: Pipelin
         cleaned(spark, source_dir, "claims", config), cleaned(spark, source_dir, "encounters", config),
         cleaned(spark, source_dir, "patients", config))
     return nonpayment.train_and_score(features, split_at)
+
+
+def categorize_diagnosis_catalog(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every code of the diagnosis catalog with a clinical category, suggested by the name's other words where no keyword fits."""
+    names = raw(spark, source_dir, "diagnosis_names").select(F.col("CODE").alias("code"), strip_qualifier("DESCRIPTION").alias("condition_name"))
+    return diagnosis_words.categorize_names(names, RULE_SETS[config.rule_set]).select(
+        "code", "condition_name", "keyword_category", "held_out", "suggested_category", "category")

@@ -967,6 +967,41 @@ SELECT CLAIM_ID AS claim_id, count(*) AS lines,
        CAST(max(OUTSTANDING) FILTER (WHERE rk = 1) AS DECIMAL(15,2)) AS outstanding
 FROM ranked GROUP BY CLAIM_ID"""
 
+REVENUE_LOST_BEFORE_PAYMENT = BASE + """, visits AS (
+  SELECT * FROM encounters_w
+), bills AS (
+  SELECT v.Id, c.Id AS claim, c.TOTAL_OUTSTANDING FROM visits v JOIN claims_clean c ON c.APPOINTMENTID = v.Id
+), balances AS (
+  SELECT Id, sum(TOTAL_OUTSTANDING) AS open_balance FROM bills GROUP BY Id
+), lines AS (
+  SELECT b.Id, sum(t.AMOUNT) FILTER (t.TYPE = 'CHARGE') AS charges, sum(t.PAYMENTS) AS payments, sum(t.ADJUSTMENTS) AS adjustments
+  FROM bills b JOIN claims_transactions_clean t ON t.CLAIM_ID = b.claim GROUP BY b.Id
+)
+SELECT DEPARTMENT_ID AS department_id, PAYER_ID AS payer_id, count(*) AS encounters, COALESCE(sum(TOTAL_CLAIM_COST), 0) AS cost,
+       count(*) FILTER (b.Id IS NULL) AS unbilled_encounters, COALESCE(sum(TOTAL_CLAIM_COST) FILTER (b.Id IS NULL), 0) AS unbilled_cost,
+       COALESCE(sum(charges), 0) AS charges, COALESCE(sum(payments), 0) AS payments, COALESCE(sum(adjustments), 0) AS adjustments,
+       COALESCE(sum(open_balance), 0) AS open_balance,
+       CASE WHEN sum(TOTAL_CLAIM_COST) <> 0 THEN CAST(COALESCE(sum(payments), 0) AS DOUBLE) / CAST(sum(TOTAL_CLAIM_COST) AS DOUBLE) END AS collected_share
+FROM visits v LEFT JOIN balances b ON b.Id = v.Id LEFT JOIN lines l ON l.Id = v.Id GROUP BY ALL"""
+
+# Exact numbers; the job estimates them where more than 4,096 patients were seen.
+PATIENTS_OF_TWO_DEPARTMENTS = BASE + """, periods(period_start, period_end) AS (
+  VALUES (DATE '2020-01-01', DATE '2022-12-31'), (DATE '2021-03-15', DATE '2021-09-10'), (DATE '2022-02-01', DATE '2022-02-28')
+), seen AS (
+  SELECT DISTINCT period_start, period_end, COALESCE(DEPARTMENT_ID, '') AS department, PATIENT_ID
+  FROM encounters_clean JOIN periods ON CAST(START AS DATE) BETWEEN period_start AND period_end
+), sizes AS (
+  SELECT period_start, period_end, department, count(*) AS patients FROM seen GROUP BY ALL
+), both_seen AS (
+  SELECT a.period_start, a.period_end, a.department AS department_a, b.department AS department_b, count(*) AS shared
+  FROM seen a JOIN seen b ON a.period_start = b.period_start AND a.period_end = b.period_end AND a.PATIENT_ID = b.PATIENT_ID
+    AND a.department < b.department GROUP BY ALL
+)
+SELECT a.period_start, a.period_end, nullif(a.department, '') AS department_a, b.department AS department_b,
+       a.patients AS est_patients_a, b.patients AS est_patients_b, COALESCE(s.shared, 0) AS est_shared
+FROM sizes a JOIN sizes b ON a.period_start = b.period_start AND a.period_end = b.period_end AND a.department < b.department
+LEFT JOIN both_seen s ON s.period_start = a.period_start AND s.period_end = a.period_end AND s.department_a = a.department AND s.department_b = b.department"""
+
 PAYER_AGING = BASE + """, aged AS (
   SELECT PAYER_ID, TOTAL_OUTSTANDING, HAS_OUTSTANDING_BALANCE,
          date_diff('day', CAST(SERVICEDATE AS DATE), DATE '2023-01-15') AS d
@@ -1049,6 +1084,8 @@ QUERIES: dict[str, str] = {
     "stream_readmission_alerts": READMISSION_ALERTS,
     "import_csv_exports": COLUMN_CONTENTS,
     "stream_claim_balances": CLAIM_BALANCE_STATE,
+    "revenue_leakage": REVENUE_LOST_BEFORE_PAYMENT,
+    "shared_patients": PATIENTS_OF_TWO_DEPARTMENTS,
     "payer_aging": PAYER_AGING,
     "readmissions_by_payer": READMISSIONS_BY_PAYER,
 }

@@ -187,3 +187,9 @@ def readmissions_by_payer(spark: SparkSession, source_dir: str,
     """Thirty-day readmission rate by the payer of the index admission (full history)."""
     flags = episodes.readmission_flags(cleaned(spark, source_dir, "encounters", config), config.readmission_days, ("PAYER_ID",))
     return kpis.readmissions_by_payer(flags, cleaned(spark, source_dir, "payers", config))
+
+
+def revenue_leakage(spark: SparkSession, source_dir: str, config: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Visits never billed, amounts adjusted and balances left open, per department and payer."""
+    return kpis.revenue_leakage(windowed(spark, source_dir, "encounters", config), cleaned(spark, source_dir, "claims", config),
+                                cleaned(spark, source_dir, "claims_transactions", config))
