@@ -5,9 +5,10 @@ characters from tab to carriage return.  Texts are handled in blocks of a few
 megabytes, so memory stays bounded however many rows an Arrow batch holds; a
 single text longer than that is a block of its own.
 
-Hashes are 64-bit: every byte value has a fixed random weight, and a word's hash
-is the weighted polynomial of its bytes, finished by a bit mixer.  They depend on
-the word alone, so tasks on different machines agree.
+Hashes are 64-bit: every byte value has fixed random weights, and a word's hash joins
+two weighted polynomials of its bytes, each modulo a prime.  (Modulo a power of two,
+regular texts of two letters would have equal hashes whatever the weights.)  Hashes
+depend on the word alone, so tasks on different machines agree.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 
-_BASE = np.uint64(0x9E3779B97F4A7C13)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C13, -1, 1 << 64))
+_PRIMES = tuple(np.uint64(p) for p in (2_147_483_647, 2_147_483_629))
+_BASES = (1_103_515_245, 1_664_525_017)
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_WEIGHTS = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_WEIGHTS = np.random.Generator(np.random.PCG64(20)).integers(1, int(_PRIMES[1]), (2, 256), dtype=np.uint64)
 _LOWER_WEIGHTS = _WEIGHTS.copy()
-_LOWER_WEIGHTS[ord("A"):ord("Z") + 1] = _WEIGHTS[ord("a"):ord("z") + 1]
+_LOWER_WEIGHTS[:, ord("A"):ord("Z") + 1] = _WEIGHTS[:, ord("a"):ord("z") + 1]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -45,11 +46,52 @@ def unmix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def _rest(x: np.ndarray, prime: np.uint64) -> np.ndarray:
+    """``x % prime``, by the faster division."""
+    return x - x // prime * prime
+
+
 @lru_cache(maxsize=1)
-def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _BASE), np.full(size, _BASE_INVERSE)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+def _powers(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each prime, the powers of its base and their inverses."""
+    def powers(base: int, prime: np.uint64) -> np.ndarray:
+        made = np.ones(1, np.uint64)
+        while len(made) < size:
+            made = np.append(made, _rest(made * np.uint64(pow(base, len(made), int(prime))), prime))
+        return made
+
+    return [(powers(b, p), powers(pow(b, -1, int(p)), p)) for b, p in zip(_BASES, _PRIMES)]
+
+
+class Stretches:
+    """Hashes of any stretch of a sequence, joined or with a gap, each in constant time.
+
+    The sequence is given twice, as numbers below each of the two primes.
+    """
+
+    def __init__(self, *values: np.ndarray):
+        self.powers = _powers(max(2 * BLOCK_BYTES, 1 << (len(values[0]) + 1).bit_length()))
+        self.sums = []
+        for value, (up, _), prime in zip(values, self.powers, _PRIMES):
+            sums = np.zeros(len(value) + 1, np.uint64)
+            np.cumsum(_rest(value * up[:len(value)], prime), out=sums[1:])
+            self.sums.append(sums)
+
+    @classmethod
+    def of_numbers(cls, values: np.ndarray) -> Stretches:
+        """Of 64-bit numbers."""
+        return cls(*[_rest(mix(values + np.uint64(i)), prime) for i, prime in enumerate(_PRIMES)])
+
+    def hashes(self, start: np.ndarray, end: np.ndarray, gap: np.ndarray | None = None, gap_end: np.ndarray | None = None) -> np.ndarray:
+        """Hash of the items from start to end, leaving out those from gap to gap_end."""
+        halves = []
+        for sums, (_, down), prime in zip(self.sums, self.powers, _PRIMES):
+            if gap is None:
+                halves.append(_rest(_rest(sums[end] - sums[start], prime) * down[start], prime))
+            else:
+                head = _rest(_rest(sums[gap] - sums[start], prime) * down[start], prime)
+                halves.append(_rest(head + _rest(sums[end] - sums[gap_end], prime) * down[start + gap_end - gap], prime))
+        return mix(halves[0] << np.uint64(32) | halves[1])
 
 
 @dataclass
@@ -70,10 +112,8 @@ class Block:
     def hashes(self, lower: bool, starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> np.ndarray:
         """A 64-bit hash per word, or per given stretch of bytes; ``lower`` folds A-Z to a-z first."""
         starts, ends = (self.starts, self.ends) if starts is None else (starts, ends)
-        up, down = powers(max(BLOCK_BYTES, 1 << (len(self.data)).bit_length()))
-        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum((_LOWER_WEIGHTS if lower else _WEIGHTS)[self.data] * up[:len(self.data)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * down[starts])
+        weights = _LOWER_WEIGHTS if lower else _WEIGHTS
+        return Stretches(*[w[self.data] for w in weights]).hashes(starts, ends)
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -3,8 +3,9 @@
 A line is removed when the same line, or one that differs by a few inserted, deleted
 or replaced characters, stands earlier in the corpus (smaller document id, or higher
 up in the same document).  One edit is allowed, and in longer lines one for every
-``chars_per_edit`` characters of the shorter line.  Lines under ``min_chars`` characters stay, as
-one edit makes unrelated short lines equal.
+``chars_per_edit`` characters of the shorter line.  Lines under ``min_chars`` characters
+only go when they repeat exactly, as one edit makes unrelated short lines equal.  Lines
+of white space stay.
 
 Equal lines meet by hash.  For those one edit apart, every line would have a variant for each
 deleted character; so first each line gets a few keys that leave out a quarter of it.
@@ -13,14 +14,15 @@ emit their deletion variants, equal variants are joined, and the edit distance o
 they propose is verified.  Groups are reduced to their earliest member, so no pairs
 are listed within a group.
 
-With more edits the variants would be too many.  But lines that allow two edits or more
-are so long that some stretch of a known length is the same in both.  The smallest hash
-within each such stretch is a key that both lines have, wherever the stretch stands.
-Lines that share a key and are about equally long are compared in full.
+With more edits the variants would be too many.  But most short stretches of characters are
+the same in both lines.  A line's keys are the smallest hashes of its stretches; lines within
+their edits share one with a probability of over 0.999999.  Most repeats are near the earliest line of
+one of their keys.  The others are compared with all earlier lines that share a key and are about
+equally long, each pair once.
 
 Defined results: null texts stay null and empty ones empty.  Documents whose lines all
 go keep an empty text.  Rows with equal ids count as one document for what is earlier;
-rows with a null id keep their lines.
+rows with a null id keep their lines.  A column named like the count of removed lines is replaced.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from carelake.llm.blocks import mix, powers
+from carelake.llm.blocks import Stretches, mix
 from carelake.llm.staging import number_rows, stage
 from carelake.llm.workers import map_batches
 
@@ -41,21 +43,20 @@ MIN_CHARS = 20
 SEGMENTS = 4
 CHARS_PER_EDIT = 50
 BLOCK_CHARS = 1 << 19
+KEYS = 16
 
 
 class Characters:
-    """Hashes of any stretch of some characters, joined or with a gap, each in constant time."""
+    """The characters of a text, with hashes of any stretch, joined or with a gap."""
 
     def __init__(self, text: str):
         self.points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        up, self.down = powers(max(2 * BLOCK_CHARS, 1 << (len(self.points) + 1).bit_length()))
-        self.sums = np.zeros(len(self.points) + 1, np.uint64)
-        np.cumsum(mix(self.points + np.uint64(1)) * up[:len(self.points)], out=self.sums[1:])
+        self.hashes = Stretches.of_numbers(self.points.astype(np.uint64)).hashes
 
-    def without(self, start: np.ndarray, gap: np.ndarray, gap_end: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hash of the characters from start to end, leaving out those from gap to gap_end."""
-        head = (self.sums[gap] - self.sums[start]) * self.down[start]
-        return mix(head + (self.sums[end] - self.sums[gap_end]) * self.down[start + gap_end - gap])
+    def filled(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which stretches hold more than white space."""
+        solid = np.append(0, np.cumsum((self.points != 0x20) & ((self.points < 0x09) | (self.points > 0x0D))))
+        return solid[ends] > solid[starts]
 
 
 def _text_blocks(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -89,26 +90,27 @@ def _quarter_keys(chars: Characters, starts: np.ndarray, ends: np.ndarray) -> li
         length = ends - starts - longer
         for i in range(SEGMENTS):
             gap, gap_end = starts + length * i // SEGMENTS, starts + length * (i + 1) // SEGMENTS + longer
-            keys.append(chars.without(starts, gap, gap_end, ends) ^ (length * SEGMENTS + i).astype(np.uint64))
+            keys.append(chars.hashes(starts, ends, gap, gap_end) ^ (length * SEGMENTS + i).astype(np.uint64))
     halves = [mix(k) >> np.uint64(32) for k in keys]
     return [(a << np.uint64(32) | b).view(np.int64) for a, b in zip(halves[::2], halves[1::2])]
 
 
 def _distinct_lines(docs: DataFrame, key: str, text: str, min_chars: int) -> DataFrame:
-    """The long lines of every document, each once: hash, document, line number and partner keys."""
+    """The lines of every document, each once: hash, document, line number, and partner keys if it is long enough for near repeats."""
     packed = [f"k{i}" for i in range(SEGMENTS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in _text_blocks(batch.column(1)):
                 chars, starts, ends, doc, number = _lines(texts)
-                hashes = chars.without(starts, starts, starts, ends)
-                long = np.flatnonzero(ends - starts >= min_chars)
-                _, once = np.unique(mix(hashes[long] + doc[long].astype(np.uint64)), return_index=True)
-                pick = np.sort(long[once])
+                hashes = chars.hashes(starts, ends)
+                filled = np.flatnonzero(chars.filled(starts, ends))
+                _, once = np.unique(mix(hashes[filled] + doc[filled].astype(np.uint64)), return_index=True)
+                pick = np.sort(filled[once])
+                length = (ends - starts)[pick]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[pick].view(np.int64)), batch.column(0).take(pa.array(doc[pick] + row)), pa.array(number[pick]),
-                     *[pa.array(k) for k in _quarter_keys(chars, starts[pick], ends[pick])]], names=["line", "doc", "number", *packed])
+                     *[pa.array(k, mask=length < min_chars) for k in _quarter_keys(chars, starts[pick], ends[pick])]], names=["line", "doc", "number", *packed])
 
     kind = docs.schema[key].dataType.simpleString()
     return map_batches(docs.select(key, text).filter(F.col(key).isNotNull()), run,
@@ -155,7 +157,7 @@ def _variants(said: DataFrame) -> DataFrame:
                 owner, at = owner[edited], at[edited]
                 start = (end - length)[owner]
                 gap = start + np.maximum(at, 0)
-                hashes = chars.without(start, gap, gap + (at >= 0), end[owner])
+                hashes = chars.hashes(start, end[owner], gap, gap + (at >= 0))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(owner + row)), pa.array(at), pa.array(hashes.view(np.int64))], names=["place", "at", "variant"])
 
@@ -164,7 +166,7 @@ def _variants(said: DataFrame) -> DataFrame:
 
 def _near_repeats(docs: DataFrame, lines: DataFrame, key: str, text: str) -> DataFrame:
     """Hashes of distinct lines that are one edit away from an earlier line."""
-    numbered = number_rows(_with_partner(lines), ["doc", "number"], "lines-with-partner")
+    numbered = number_rows(_with_partner(lines.filter("k0 is not null")), ["doc", "number"], "lines-with-partner")
     said = stage(_fetch(docs, numbered, key, text), "near-lines")
     variants = stage(_variants(said.repartition("place")), "line-variants")
     cut, whole = variants.filter("at >= 0"), variants.filter("at < 0")
@@ -179,19 +181,9 @@ def _near_repeats(docs: DataFrame, lines: DataFrame, key: str, text: str) -> Dat
     return pairs.join(late, "late").join(early, "early").filter(F.levenshtein("a", "b", 1) >= 0).select("line").distinct()
 
 
-def _stretch(chars_per_edit: int) -> tuple[int, int]:
-    """Characters in a row that lines within two edits or more have in common, and how many hashes are taken from them."""
-    stretch = -(-2 * (chars_per_edit - 1) // 3)
-    return stretch, stretch - stretch * 3 // 5
-
-
-def _stretch_keys(docs: DataFrame, text: str, chars_per_edit: int) -> DataFrame:
-    """Keys of the lines that allow two edits: hash and length of the line, and the smallest hash in each of its stretches.
-
-    ``at`` is where the first stretch with that hash starts, less than ``window`` characters before any other.
-    """
-    stretch, window = _stretch(chars_per_edit)
-    size = stretch - window + 1
+def _line_keys(docs: DataFrame, text: str, chars_per_edit: int) -> DataFrame:
+    """Hash, length and keys of every line that allows two edits: the smallest hashes of its stretches of a third of ``chars_per_edit``."""
+    size = max(1, chars_per_edit // 3)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,45 +193,46 @@ def _stretch_keys(docs: DataFrame, text: str, chars_per_edit: int) -> DataFrame:
                 starts, ends = starts[long], ends[long]
                 if not len(starts):
                     continue
-                lines, once = np.unique(chars.without(starts, starts, starts, ends), return_index=True)
-                starts, length = starts[once], (ends - starts)[once]
+                lines, once = np.unique(chars.hashes(starts, ends), return_index=True)
+                starts, ends = starts[once], ends[once]
                 at = np.arange(len(chars.points) - size + 1)
-                least, span = chars.without(at, at, at, at + size), 1
-                while span < window:
-                    step = min(span, window - span)
-                    least, span = np.minimum(least[:-step], least[step:]), span + step
-                places = length - stretch + 1
-                owner = np.repeat(np.arange(len(starts)), places)
-                offset = np.arange(len(owner)) - np.repeat(np.cumsum(places) - places, places)
-                at, order = starts[owner] + offset, np.arange(len(owner))
-                changed = np.maximum.accumulate(np.where((offset == 0) | (least[at] != least[at - 1]), order, 0))
-                new = (order - changed) % window == 0
-                yield pa.RecordBatch.from_arrays([pa.array(lines[owner[new]].view(np.int64)), pa.array(length[owner[new]].astype(np.int32)),
-                                                  pa.array(offset[new].astype(np.int32)), pa.array(least[at[new]].view(np.int64))],
-                                                 names=["line", "length", "at", "part"])
-
-    return map_batches(docs.select(text), run, "line bigint,length int,at int,part bigint")
+                hashes = chars.hashes(at, at + size)
+                keys = [np.unique(hashes[a:b - size + 1])[:KEYS] for a, b in zip(starts.tolist(), ends.tolist())]
+                count = np.array([len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(lines, count).view(np.int64)), pa.array(np.repeat(ends - starts, count).astype(np.int32)),
+                                                  pa.array(np.concatenate(keys).view(np.int64))], names=["line", "length", "part"])
+
+    return map_batches(docs.select(text), run, "line bigint,length int,part bigint")
 
 
 def _far_repeats(docs: DataFrame, lines: DataFrame, key: str, text: str, chars_per_edit: int) -> DataFrame:
     """Hashes of distinct lines that are within their allowed edits, two or more, of an earlier line."""
-    by_length = Window.partitionBy("part").orderBy("length")
-    closest = F.least(F.col("length") - F.lag("length").over(by_length), F.lead("length").over(by_length) - F.col("length"))
-    keyed = _stretch_keys(docs.filter(F.col(key).isNotNull()), text, chars_per_edit).withColumn("closest", closest)
-    keyed = stage(keyed.filter(F.col("closest") <= F.expr(f"length div {chars_per_edit}")).drop("closest").distinct(), "line-stretches")
-    edits = f"least(x.length, y.length) div {chars_per_edit}"
-    keyed = stage(keyed.alias("x").join(keyed.alias("y"), F.expr(
-        f"x.part = y.part and x.line != y.line and abs(x.length - y.length) <= {edits} and abs(x.at - y.at) < {edits} + {_stretch(chars_per_edit)[1]}"),
-        "left_semi").select("line", "part").distinct(), "shared-stretches")
-    numbered = number_rows(lines.select("line", "doc", "number").join(keyed.select("line").distinct(), "line").withColumn("slots", F.lit(0)),
-                           ["doc", "number"], "lines-with-stretch")
-    said = keyed.join(stage(_fetch(docs, numbered, key, text), "far-lines").drop("slots"), "line")
-    said = said.select("part", "line", "place", "said", F.char_length("said").alias("length"))
-    # The comparison is part of the join: a line is done at its first match, and no pairs are put out.
-    # Both sides use the same columns, so that they are shuffled once.
-    return said.alias("x").join(said.alias("y"), F.expr(
-        f"x.part = y.part and x.line != y.line and y.place < x.place and abs(x.length - y.length) <= {edits} "
-        f"and levenshtein(x.said, y.said, cast({edits} as int)) >= 0"), "left_semi").select("line").distinct()
+    by_length = Window.partitionBy("part").orderBy("length", "line")
+    other = [f(F.struct("length", "line")).over(by_length) for f in (F.lag, F.lead)]
+    closest = F.least(F.col("length") - F.col("before.length"), F.col("after.length") - F.col("length"))
+    keyed = _line_keys(docs.filter(F.col(key).isNotNull()), text, chars_per_edit).distinct().withColumns(dict(zip(("before", "after"), other))) \
+        .filter(closest <= F.expr(f"length div {chars_per_edit}")).select("line", "part")
+    keyed = stage(keyed.groupBy("line").agg(F.sort_array(F.collect_list("part")).alias("parts")), "line-keys")  # 16 at most
+    numbered = number_rows(lines.select("line", "doc", "number").join(keyed.select("line"), "line").withColumn("slots", F.lit(0)),
+                           ["doc", "number"], "lines-with-key")
+    said = stage(_fetch(docs, numbered, key, text).drop("slots").join(keyed, "line").withColumn("length", F.char_length("said")), "far-lines")
+    near = F.expr(f"abs(length - _length) <= least(length, _length) div {chars_per_edit} "
+                  f"AND levenshtein(said, _said, cast(least(length, _length) div {chars_per_edit} AS int)) >= 0")
+
+    # First every line and the earliest lines with its keys.
+    parts = said.select("place", F.explode("parts").alias("part"))
+    hubs = parts.join(parts.groupBy("part").agg(F.min("place").alias("_place")), "part").filter("_place < place").select("place", "_place").distinct()
+    earliest = said.select(F.col("place").alias("_place"), F.col("said").alias("_said"), F.col("length").alias("_length"))
+    found = stage(hubs.join(said.select("place", "line", "said", "length"), "place").join(earliest, "_place").filter(near).select("place", "line").distinct(), "far-repeats")
+
+    # Then whoever is left and all earlier lines, at the first key that both have.  The comparison is part of the join,
+    # so a line is done at its first match and no pairs are put out.  Few bytes can mean much work, so tasks aren't merged.
+    tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = said.join(found, "place", "left_anti").select("place", "line", "said", "length", "parts", F.explode("parts").alias("part")).repartition(tasks, "part")
+    all_lines = said.select(*[F.col(c).alias(f"_{c}") for c in ("place", "said", "length", "parts")], F.explode("parts").alias("part")).repartition(tasks, "part")
+    rest = left.join(all_lines, (left["part"] == all_lines["part"]) & (F.col("_place") < F.col("place"))
+                     & (F.array_min(F.array_intersect("parts", "_parts")) == left["part"]) & near, "left_semi").select("line")
+    return found.select("line").union(rest).distinct()
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
@@ -257,34 +250,36 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
-                        chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
-    """The documents without repeated lines, in their own columns, and ``n_removed``, the number of lines taken out."""
+                        chars_per_edit: int = CHARS_PER_EDIT, count: str = "n_removed") -> DataFrame:
+    """The documents without repeated lines, in their own columns, and ``count``, the number of lines taken out."""
+    docs = docs.drop(count)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place, drop = batch.schema.get_field_index(text), batch.schema.get_field_index("_drop")
+            place, drop, named = batch.schema.get_field_index(text), batch.schema.get_field_index("_drop"), batch.column(key).is_valid().to_pylist()
             bodies, removed = batch.column(place).to_pylist(), np.zeros(len(batch), np.int64)
             for row, texts in _text_blocks(batch.column(place)):
                 chars, starts, ends, doc, _ = _lines(texts)
-                hashes = chars.without(starts, starts, starts, ends).view(np.int64)
+                hashes = chars.hashes(starts, ends).view(np.int64)
                 first = np.searchsorted(doc, np.arange(len(texts) + 1))
-                long = ends - starts >= min_chars
-                for i in range(len(texts)):
+                blank = ~chars.filled(starts, ends)
+                for i in (i for i in range(len(texts)) if named[row + i]):
                     own = slice(first[i], first[i + 1])
-                    stay = np.ones(own.stop - own.start, bool)
-                    stay[np.unique(hashes[own], return_index=True)[1]] = False
-                    stay = ~stay | ~long[own]
+                    stay = np.zeros(own.stop - own.start, bool)
+                    stay[np.unique(hashes[own], return_index=True)[1]] = True
                     gone = batch.column(drop)[row + i].values
                     if gone is not None:
-                        stay &= ~np.isin(hashes[own], gone.to_numpy()) | ~long[own]
+                        stay &= ~np.isin(hashes[own], gone.to_numpy())
+                    stay |= blank[own]
                     if not stay.all():
                         said = texts[i].split("\n")
                         bodies[row + i] = "\n".join([said[j] for j in np.flatnonzero(stay)])
                         removed[row + i] = len(stay) - stay.sum()
             columns = list(batch.columns)
             columns[place], columns[drop] = pa.array(bodies, batch.schema.field(place).type), pa.array(removed)
-            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:drop], "n_removed"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names[:drop], count])
 
     gone = repeated_lines(docs, key, text, min_chars, chars_per_edit).select(F.col("doc").alias("_doc"), F.col("lines").alias("_drop"))
     joined = docs.join(gone, docs[key] == F.col("_doc"), "left").drop("_doc")
     schema = ",".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_batches(joined, run, f"{schema},n_removed bigint")
+    return map_batches(joined, run, f"{schema},`{count}` bigint")

@@ -52,8 +52,10 @@ def shingle_sets(block: Block, size: int) -> Iterator[np.ndarray]:
         if b - a >= size:
             yield np.unique(rolled[a:b - size + 1])
         else:
-            own = words[a:b]
-            yield mix(own[:1] + np.uint64(7) * own[-1:] + np.uint64(b - a) + mix(own).sum(dtype=np.uint64)) if b > a else own
+            whole = words[a:min(a + 1, b)]
+            for i in range(a + 1, b):
+                whole = mix(whole * np.uint64(5) + words[i:i + 1])
+            yield whole
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:

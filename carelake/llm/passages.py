@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.blocks import Block, blocks, mix, powers
+from carelake.llm.blocks import Block, Stretches, blocks, mix
 from carelake.llm.staging import stage
 from carelake.llm.workers import map_batches
 
@@ -41,11 +41,7 @@ class Windows:
     def __init__(self, block: Block):
         self.words = block.hashes(lower=False)
         self.doc = np.repeat(np.arange(len(block.first) - 1), np.diff(block.first))
-        up, self.down = powers(1 << (len(self.words) + 1).bit_length())
-        self.sums = np.append(np.uint64(0), np.cumsum(self.words * up[:len(self.words)], dtype=np.uint64))
-
-    def run(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+        self.run = Stretches.of_numbers(self.words).hashes
 
 
 def _paths(block: Block, length: int) -> tuple[np.ndarray, ...]:
