@@ -95,8 +95,8 @@ def _quarter_keys(chars: Characters, starts: np.ndarray, ends: np.ndarray) -> li
     return [(a << np.uint64(32) | b).view(np.int64) for a, b in zip(halves[::2], halves[1::2])]
 
 
-def _distinct_lines(docs: DataFrame, key: str, text: str, min_chars: int) -> DataFrame:
-    """The lines of every document, each once: hash, document, line number, and partner keys if it is long enough for near repeats."""
+def _distinct_lines(docs: DataFrame, key: str, text: str, min_chars: int, max_chars: int) -> DataFrame:
+    """The lines of every document, each once: hash, document, line number, and partner keys if it may have one edit."""
     packed = [f"k{i}" for i in range(SEGMENTS)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,7 @@ def _distinct_lines(docs: DataFrame, key: str, text: str, min_chars: int) -> Dat
                 length = (ends - starts)[pick]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes[pick].view(np.int64)), batch.column(0).take(pa.array(doc[pick] + row)), pa.array(number[pick]),
-                     *[pa.array(k, mask=length < min_chars) for k in _quarter_keys(chars, starts[pick], ends[pick])]], names=["line", "doc", "number", *packed])
+                     *[pa.array(k, mask=(length < min_chars) | (length > max_chars)) for k in _quarter_keys(chars, starts[pick], ends[pick])]], names=["line", "doc", "number", *packed])
 
     kind = docs.schema[key].dataType.simpleString()
     return map_batches(docs.select(key, text).filter(F.col(key).isNotNull()), run,
@@ -118,21 +118,22 @@ def _distinct_lines(docs: DataFrame, key: str, text: str, min_chars: int) -> Dat
 
 
 def _with_partner(lines: DataFrame) -> DataFrame:
-    """The lines that share a partner key with another line, and which of their keys do, as bits."""
+    """The lines that share a partner key with another line, and which of their keys do, as bits in ``slots``."""
     halves = [f(F.col(f"k{i}")) for i in range(SEGMENTS) for f in (lambda k: F.shiftright(k, 32), lambda k: k.bitwiseAND(0xFFFFFFFF))]
     keyed = lines.select("line", F.posexplode(F.array(*halves)).alias("slot", "part"))
     shared = keyed.groupBy("part").agg(F.min("line").alias("low"), F.max("line").alias("high")) \
         .filter("low < high").select("part")
     found = keyed.join(shared, "part", "left_semi").groupBy("line").agg(F.bit_or(F.expr("shiftleft(1, slot)")).alias("slots"))
-    return lines.select("line", "doc", "number").join(found, "line")
+    return found
 
 
 def _fetch(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
-    """The text of numbered lines: wanted holds doc, number and position."""
-    by_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("number", "position", "line", "slots")).alias("wanted"))
+    """Wanted lines (doc, number, position and more columns) with their place in the corpus and what they say."""
+    more = [c for c in wanted.columns if c not in ("doc", "number", "position")]
+    by_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("number", "position", *more)).alias("wanted"))
     return docs.select(F.col(key).alias("doc"), F.split(text, "\n").alias("lines")).join(by_doc, "doc").select(
         "lines", F.explode("wanted").alias("w")).select(
-        F.col("w.position").alias("place"), F.col("w.line").alias("line"), "w.slots", F.get("lines", F.col("w.number").cast("int")).alias("said")) \
+        F.col("w.position").alias("place"), *[f"w.{c}" for c in more], F.get("lines", F.col("w.number").cast("int")).alias("said")) \
         .dropDuplicates(["place"])
 
 
@@ -164,10 +165,8 @@ def _variants(said: DataFrame) -> DataFrame:
     return map_batches(said.select("place", "said", "slots"), run, "place bigint,at bigint,variant bigint")
 
 
-def _near_repeats(docs: DataFrame, lines: DataFrame, key: str, text: str) -> DataFrame:
+def _near_repeats(said: DataFrame) -> DataFrame:
     """Hashes of distinct lines that are one edit away from an earlier line."""
-    numbered = number_rows(_with_partner(lines.filter("k0 is not null")), ["doc", "number"], "lines-with-partner")
-    said = stage(_fetch(docs, numbered, key, text), "near-lines")
     variants = stage(_variants(said.repartition("place")), "line-variants")
     cut, whole = variants.filter("at >= 0"), variants.filter("at < 0")
     earliest = cut.groupBy("variant", "at").agg(F.min("place").alias("early"), F.max("place").alias("late")) \
@@ -186,6 +185,7 @@ def _line_keys(docs: DataFrame, text: str, chars_per_edit: int) -> DataFrame:
     size = max(1, chars_per_edit // 3)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()  # a line that many documents hold leaves a task once
         for batch in batches:
             for _, texts in _text_blocks(batch.column(0)):
                 chars, starts, ends, _, _ = _lines(texts)
@@ -194,7 +194,11 @@ def _line_keys(docs: DataFrame, text: str, chars_per_edit: int) -> DataFrame:
                 if not len(starts):
                     continue
                 lines, once = np.unique(chars.hashes(starts, ends), return_index=True)
-                starts, ends = starts[once], ends[once]
+                new = np.array([line not in seen for line in lines.tolist()])
+                lines, starts, ends = lines[new], starts[once[new]], ends[once[new]]
+                seen.update(lines.tolist())
+                if not len(lines):
+                    continue
                 at = np.arange(len(chars.points) - size + 1)
                 hashes = chars.hashes(at, at + size)
                 keys = [np.unique(hashes[a:b - size + 1])[:KEYS] for a, b in zip(starts.tolist(), ends.tolist())]
@@ -205,17 +209,18 @@ def _line_keys(docs: DataFrame, text: str, chars_per_edit: int) -> DataFrame:
     return map_batches(docs.select(text), run, "line bigint,length int,part bigint")
 
 
-def _far_repeats(docs: DataFrame, lines: DataFrame, key: str, text: str, chars_per_edit: int) -> DataFrame:
-    """Hashes of distinct lines that are within their allowed edits, two or more, of an earlier line."""
+def _with_far_partner(docs: DataFrame, text: str, chars_per_edit: int) -> DataFrame:
+    """The lines that share a key with another line of about their length, and those keys as ``parts``."""
     by_length = Window.partitionBy("part").orderBy("length", "line")
-    other = [f(F.struct("length", "line")).over(by_length) for f in (F.lag, F.lead)]
-    closest = F.least(F.col("length") - F.col("before.length"), F.col("after.length") - F.col("length"))
-    keyed = _line_keys(docs.filter(F.col(key).isNotNull()), text, chars_per_edit).distinct().withColumns(dict(zip(("before", "after"), other))) \
-        .filter(closest <= F.expr(f"length div {chars_per_edit}")).select("line", "part")
-    keyed = stage(keyed.groupBy("line").agg(F.sort_array(F.collect_list("part")).alias("parts")), "line-keys")  # 16 at most
-    numbered = number_rows(lines.select("line", "doc", "number").join(keyed.select("line"), "line").withColumn("slots", F.lit(0)),
-                           ["doc", "number"], "lines-with-key")
-    said = stage(_fetch(docs, numbered, key, text).drop("slots").join(keyed, "line").withColumn("length", F.char_length("said")), "far-lines")
+    keyed = _line_keys(docs, text, chars_per_edit).withColumns({n: f(F.struct("length", "line")).over(by_length) for n, f in (("before", F.lag), ("after", F.lead))})
+    # Copies of a line stand together; the first and the last of them see other lines.
+    close = " OR ".join(f"({n}.line != line AND abs({n}.length - length) <= length div {chars_per_edit})" for n in ("before", "after"))
+    return keyed.filter(close).groupBy("line").agg(F.array_sort(F.collect_set("part")).alias("parts"))  # 16 at most
+
+
+def _far_repeats(said: DataFrame, chars_per_edit: int) -> DataFrame:
+    """Hashes of distinct lines that are within their allowed edits, two or more, of an earlier line."""
+    said = said.withColumn("length", F.char_length("said"))
     near = F.expr(f"abs(length - _length) <= least(length, _length) div {chars_per_edit} "
                   f"AND levenshtein(said, _said, cast(least(length, _length) div {chars_per_edit} AS int)) >= 0")
 
@@ -227,7 +232,7 @@ def _far_repeats(docs: DataFrame, lines: DataFrame, key: str, text: str, chars_p
 
     # Then whoever is left and all earlier lines, at the first key that both have.  The comparison is part of the join,
     # so a line is done at its first match and no pairs are put out.  Few bytes can mean much work, so tasks aren't merged.
-    tasks = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = 4 * int(said.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = said.join(found, "place", "left_anti").select("place", "line", "said", "length", "parts", F.explode("parts").alias("part")).repartition(tasks, "part")
     all_lines = said.select(*[F.col(c).alias(f"_{c}") for c in ("place", "said", "length", "parts")], F.explode("parts").alias("part")).repartition(tasks, "part")
     rest = left.join(all_lines, (left["part"] == all_lines["part"]) & (F.col("_place") < F.col("place"))
@@ -238,11 +243,15 @@ def _far_repeats(docs: DataFrame, lines: DataFrame, key: str, text: str, chars_p
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = MIN_CHARS,
                    chars_per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """Per document, the hashes of its lines that stand earlier in another document or are near an earlier line."""
-    lines = stage(_distinct_lines(docs, key, text, min_chars), "document-lines")
+    lines = stage(_distinct_lines(docs, key, text, min_chars, 2 * chars_per_edit), "document-lines")
     first = stage(lines.groupBy("line").agg(
         F.min("doc").alias("doc"), F.min_by("number", "doc").alias("number"), F.count(F.lit(1)).alias("documents"),
         *[F.min(f"k{i}").alias(f"k{i}") for i in range(SEGMENTS)]), "distinct-lines")
-    near = _near_repeats(docs, first, key, text).union(_far_repeats(docs, first, key, text, chars_per_edit)).distinct().withColumn("near", F.lit(True))
+    partners = _with_partner(first.filter("k0 is not null")).join(_with_far_partner(docs.filter(F.col(key).isNotNull()), text, chars_per_edit), "line", "full")
+    wanted = number_rows(first.select("line", "doc", "number").join(partners, "line"), ["doc", "number"], "lines-with-partner")
+    said = stage(_fetch(docs, wanted, key, text), "near-lines")
+    near = _near_repeats(said.filter("slots is not null")).union(_far_repeats(said.filter("parts is not null"), chars_per_edit)) \
+        .distinct().withColumn("near", F.lit(True))
     repeats = first.join(near, "line", "left").filter("near or documents > 1").select(
         "line", F.when(F.col("near").isNull(), F.col("doc")).alias("keeper"))
     return lines.select("line", "doc").join(repeats, "line").filter("keeper is null or doc != keeper") \
