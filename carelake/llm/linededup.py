@@ -123,8 +123,7 @@ def _with_partner(lines: DataFrame) -> DataFrame:
     keyed = lines.select("line", F.posexplode(F.array(*halves)).alias("slot", "part"))
     shared = keyed.groupBy("part").agg(F.min("line").alias("low"), F.max("line").alias("high")) \
         .filter("low < high").select("part")
-    found = keyed.join(shared, "part", "left_semi").groupBy("line").agg(F.bit_or(F.expr("shiftleft(1, slot)")).alias("slots"))
-    return found
+    return keyed.join(shared, "part", "left_semi").groupBy("line").agg(F.bit_or(F.expr("shiftleft(1, slot)")).alias("slots"))
 
 
 def _fetch(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
@@ -225,18 +224,22 @@ def _far_repeats(said: DataFrame, chars_per_edit: int) -> DataFrame:
                   f"AND levenshtein(said, _said, cast(least(length, _length) div {chars_per_edit} AS int)) >= 0")
 
     # First every line and the earliest lines with its keys.
-    parts = said.select("place", F.explode("parts").alias("part"))
-    hubs = parts.join(parts.groupBy("part").agg(F.min("place").alias("_place")), "part").filter("_place < place").select("place", "_place").distinct()
+    by_place = Window.partitionBy("part").orderBy("place")
+    parts = stage(said.select("place", F.explode("parts").alias("part")).select(
+        "*", F.row_number().over(by_place).alias("nth"), F.first("place").over(by_place).alias("_place")), "key-places")
     earliest = said.select(F.col("place").alias("_place"), F.col("said").alias("_said"), F.col("length").alias("_length"))
-    found = stage(hubs.join(said.select("place", "line", "said", "length"), "place").join(earliest, "_place").filter(near).select("place", "line").distinct(), "far-repeats")
+    found = stage(parts.filter("nth > 1").select("place", "_place").distinct().join(said.select("place", "line", "said", "length"), "place")
+                  .join(earliest, "_place").filter(near).select("place", "line").distinct(), "far-repeats")
 
-    # Then whoever is left and all earlier lines, at the first key that both have.  The comparison is part of the join,
+    # Then whoever is left and the earlier lines between, at the first key that both have.  The comparison is part of the join,
     # so a line is done at its first match and no pairs are put out.  Few bytes can mean much work, so tasks aren't merged.
     tasks = 4 * int(said.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = said.join(found, "place", "left_anti").select("place", "line", "said", "length", "parts", F.explode("parts").alias("part")).repartition(tasks, "part")
-    all_lines = said.select(*[F.col(c).alias(f"_{c}") for c in ("place", "said", "length", "parts")], F.explode("parts").alias("part")).repartition(tasks, "part")
-    rest = left.join(all_lines, (left["part"] == all_lines["part"]) & (F.col("_place") < F.col("place"))
-                     & (F.array_min(F.array_intersect("parts", "_parts")) == left["part"]) & near, "left_semi").select("line")
+    left = parts.filter("nth > 2").select("place", "part").join(found, "place", "left_anti")
+    between = parts.filter("nth > 1").select("place", "part").join(left.select("part").distinct(), "part", "left_semi")
+    late, early = (rows.join(said.select("place", "line", "said", "length", "parts"), "place").repartition(tasks, "part") for rows in (left, between))
+    early = early.select(*[F.col(c).alias(f"_{c}") for c in early.columns])
+    rest = late.join(early, (F.col("part") == F.col("_part")) & (F.col("_place") < F.col("place"))
+                     & (F.array_min(F.array_intersect("parts", "_parts")) == F.col("part")) & near, "left_semi").select("line")
     return found.select("line").union(rest).distinct()
 
 
@@ -247,7 +250,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min
     first = stage(lines.groupBy("line").agg(
         F.min("doc").alias("doc"), F.min_by("number", "doc").alias("number"), F.count(F.lit(1)).alias("documents"),
         *[F.min(f"k{i}").alias(f"k{i}") for i in range(SEGMENTS)]), "distinct-lines")
-    partners = _with_partner(first.filter("k0 is not null")).join(_with_far_partner(docs.filter(F.col(key).isNotNull()), text, chars_per_edit), "line", "full")
+    far = _with_far_partner(docs.filter(F.col(key).isNotNull()), text, chars_per_edit)
+    partners = stage(_with_partner(first.filter("k0 is not null")).join(far, "line", "full"), "line-partners")
     wanted = number_rows(first.select("line", "doc", "number").join(partners, "line"), ["doc", "number"], "lines-with-partner")
     said = stage(_fetch(docs, wanted, key, text), "near-lines")
     near = _near_repeats(said.filter("slots is not null")).union(_far_repeats(said.filter("parts is not null"), chars_per_edit)) \
