@@ -18,9 +18,11 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.staging import stage, stage_path
 from carelake.llm.workers import map_batches
 
 Layout = tuple[tuple[str, str], ...]
+PART_ROWS = 1 << 20
 
 
 def part_of(keys: np.ndarray, bits: int) -> np.ndarray:
@@ -64,6 +66,14 @@ def store_rows(rows: DataFrame, folder: str, bits: int, layout: Layout) -> None:
     map_batches(rows.repartition(part_column("key", bits)), run, "rows bigint").agg(F.sum("rows")).collect()
 
 
+def stored(rows: DataFrame, name: str, layout: Layout) -> tuple[str, int, Layout]:
+    """Distinct keys (``key``) with the layout's values as sorted arrays in a new folder, and what opens them."""
+    rows = stage(rows, f"{name}-rows")
+    table = stage_path(rows.sparkSession, name), (rows.count() // PART_ROWS).bit_length(), layout
+    store_rows(rows, *table)
+    return table
+
+
 class HashTable:
     """Looks up keys in all parts.  Parts on storage that can't be mapped are copied once per worker."""
 

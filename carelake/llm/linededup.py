@@ -41,9 +41,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from carelake.llm.arrays import Layout, find_each, opened, store_rows
+from carelake.llm.arrays import find_each, opened, stored
 from carelake.llm.blocks import Stretches, mix, residues
-from carelake.llm.staging import number_rows, stage, stage_path
+from carelake.llm.staging import number_rows, stage
 from carelake.llm.workers import map_batches
 
 MIN_CHARS = 20
@@ -53,7 +53,6 @@ BLOCK_CHARS = 1 << 19
 KEYS = 16
 PLACES = 250
 AT_ONCE = 1 << 16
-PART_LINES = 1 << 20
 ENTRY = np.dtype([("key", "u4"), ("line", "u8"), ("length", "u2"), ("place", "u1")])
 WANTED = (("first", "i8"), ("position", "i8"), ("slots", "i8"))
 REPEATS = (("keeper", "i8"), ("state", "u1"))  # state 1: only the keeper's document has the line, 2: none has
@@ -145,17 +144,9 @@ def _with_partner(lines: DataFrame) -> DataFrame:
     return keyed.join(shared, "part", "left_semi").groupBy("line").agg(F.bit_or(F.expr("shiftleft(1, slot)")).alias("slots"))
 
 
-def _stored(rows: DataFrame, name: str, layout: Layout) -> tuple[str, int, Layout]:
-    """Lines (``key``) with the layout's values as sorted arrays in the shared folder, and what opens them."""
-    rows = stage(rows, f"{name}-rows")
-    table = stage_path(rows.sparkSession, name), (rows.count() // PART_LINES).bit_length(), layout
-    store_rows(rows, *table)
-    return table
-
-
 def _fetch(docs: DataFrame, wanted: DataFrame, key: str, text: str) -> DataFrame:
     """What wanted lines (line, doc, position, slots) say, from the document where each stands first."""
-    table = _stored(wanted.select(F.col("line").alias("key"), F.xxhash64("doc").alias("first"), "position", F.coalesce("slots", F.lit(0)).alias("slots")),
+    table = stored(wanted.select(F.col("line").alias("key"), F.xxhash64("doc").alias("first"), "position", F.coalesce("slots", F.lit(0)).alias("slots")),
                     "wanted-lines", WANTED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -380,7 +371,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
                         chars_per_edit: int = CHARS_PER_EDIT, count: str = "n_removed") -> DataFrame:
     """The documents without repeated lines, in their own columns, and ``count``, the number of lines taken out."""
     docs = docs.drop(count)
-    table = _stored(repeated_lines(docs, key, text, min_chars, chars_per_edit).select(
+    table = stored(repeated_lines(docs, key, text, min_chars, chars_per_edit).select(
         F.col("line").alias("key"), F.xxhash64("keeper").alias("keeper"), F.when(F.col("keeper").isNull(), 2).otherwise(1).alias("state")), "repeated-lines", REPEATS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

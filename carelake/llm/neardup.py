@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.arrays import find_each, opened, stored
 from carelake.llm.blocks import Block, blocks, mix
 from carelake.llm.components import components
 from carelake.llm.staging import stage
@@ -34,6 +35,7 @@ from carelake.llm.workers import map_batches
 BANDS, BAND_ROWS, BITS = 32, 4, 4
 MINIMA = BANDS * BAND_ROWS
 SLACK = 0.2  # how far below the threshold an estimate may lie: over five standard deviations
+WANTED = (("wanted", "u1"),)
 
 _RANDOM = np.random.Generator(np.random.PCG64(8))
 _FLIPS = _RANDOM.integers(0, 1 << 32, MINIMA, dtype=np.uint32)[:, None]
@@ -101,9 +103,12 @@ def estimated_similarity(a: str, b: str) -> Column:
 
 
 def _sets(docs: DataFrame, ids: DataFrame, size: int, key: str, text: str) -> DataFrame:
-    """The full shingle sets of some documents."""
+    """The full shingle sets of some documents, which tasks pick out where they read them, so no texts are shuffled."""
+    table = stored(ids.select(F.xxhash64("id").alias("key")).distinct().withColumn("wanted", F.lit(1)), "wanted-documents", WANTED)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(find_each(opened(*table), batch.column(2).to_numpy().view(np.uint64))["wanted"] > 0))
             for block in blocks(batch.column(1)):
                 sets = list(shingle_sets(block, size))
                 at = np.append(0, np.cumsum([len(s) for s in sets]))
@@ -111,7 +116,7 @@ def _sets(docs: DataFrame, ids: DataFrame, size: int, key: str, text: str) -> Da
                     [batch.column(0).slice(block.rows.start, len(sets)),
                      pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))], names=["id", "shingles"])
 
-    rows = docs.select(F.col(key).alias("id"), text).join(ids, "id", "left_semi")
+    rows = docs.select(F.col(key).alias("id"), text, F.xxhash64(key).alias("hash"))
     return stage(map_batches(rows, run, f"id {docs.schema[key].dataType.simpleString()},shingles array<bigint>"), "shingle-sets")
 
 
