@@ -8,7 +8,7 @@ the possible free lengths finds that sequence in logarithmic time.
 
 Tokenizing works on the distinct stretches between white space, each encoded once
 and remembered by the worker, since the tokenizer never merges across the start of
-white space.
+white space.  New stretches are encoded many at a time, as one text.
 
 Defined results: null and empty texts consist of the closing id.  Equal rows are
 packed like any others.  No id is lost, repeated or reordered within its piece.
@@ -19,6 +19,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ from carelake.llm.blocks import SPACE, Block, blocks
 from carelake.llm.workers import map_batches
 
 REMEMBERED = 1_000_000
+TOGETHER = 64
 
 
 class CachedTokenizer:
@@ -38,6 +40,9 @@ class CachedTokenizer:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.width = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)  # bytes of text in a token
+        self.width[list(vocabulary.values())] = list(map(len, vocabulary))
         self.forget()
 
     def forget(self) -> None:
@@ -58,10 +63,15 @@ class CachedTokenizer:
         ends = np.append(starts[1:], len(data))
         unique, first, which = np.unique(block.hashes(False, starts, ends), return_index=True, return_inverse=True)
         place = np.searchsorted(self.known, unique)
-        place[place == len(self.known)] = 0
-        new = self.known[place] != unique if len(self.known) else np.ones(len(unique), bool)
+        new = np.append(self.known, np.uint64(0))[place] != unique
+        new[place == len(self.known)] = True
         if new.any():
-            self._learn(unique[new], data.tobytes(), starts[first[new]], ends[first[new]])
+            begin, end = starts[first[new]], ends[first[new]]
+            raw = data.tobytes()
+            # What begins with white space and isn't the end of its text has letters before and white space after it.
+            last = np.zeros(len(data) + 1, bool)
+            last[bounds] = True
+            self._learn(unique[new], place[new], [raw[a:b] for a, b in zip(begin.tolist(), end.tolist())], space[begin] & ~last[end])
             place = np.searchsorted(self.known, unique)
         lengths, where = self.length[place][which], self.where[place][which]
         after = np.cumsum(lengths)
@@ -72,17 +82,30 @@ class CachedTokenizer:
             self.forget()
         return ids, per_text
 
-    def _learn(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, ends: np.ndarray) -> None:
-        texts = [data[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-        coded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        length = np.fromiter(map(len, coded), np.int64, len(coded))
-        where = len(self.ids) + np.cumsum(length) - length
-        self.ids = np.concatenate([self.ids, np.fromiter((i for c in coded for i in c), np.uint32, int(length.sum()))])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.where = np.concatenate([self.where, where])[order]
-        self.length = np.concatenate([self.length, length])[order]
+    def _learn(self, hashes: np.ndarray, place: np.ndarray, stretches: list[bytes], inner: np.ndarray) -> None:
+        """Remember the ids of new stretches at their places among the known ones; ``inner`` ones may be encoded as one text."""
+        length, where = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
+        for which, encode in ((np.flatnonzero(inner), self._together), (np.flatnonzero(~inner), self._each)):
+            ids, length[which] = encode([stretches[i] for i in which.tolist()])
+            where[which] = len(self.ids) + np.cumsum(length[which]) - length[which]
+            self.ids = np.concatenate([self.ids, ids])
+        self.known, self.where, self.length = (
+            np.insert(old, place, new) for old, new in ((self.known, hashes), (self.where, where), (self.length, length)))
+
+    def _each(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each has."""
+        coded = [e.ids for e in self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(coded), np.uint32), np.fromiter(map(len, coded), np.int64, len(coded))
+
+    def _together(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for stretches that may follow each other.  Their tokens are told apart by the bytes that each token stands for."""
+        ids, _ = self._each([b"".join(stretches[i:i + TOGETHER]) for i in range(0, len(stretches), TOGETHER)])
+        reached = np.append(0, np.cumsum(self.width[ids]))
+        ends = np.cumsum(np.fromiter(map(len, stretches), np.int64, len(stretches)))
+        tokens = np.minimum(np.searchsorted(reached, ends), len(ids))
+        if reached[-1] != (ends[-1] if len(ends) else 0) or (reached[tokens] != ends).any():
+            return self._each(stretches)  # a tokenizer that changes the text, or whose tokens cross white space
+        return ids, np.diff(tokens, prepend=0)
 
 
 @lru_cache(maxsize=2)
